@@ -11,6 +11,7 @@ from sendlane.plans import reports as R
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (L.read_logs, L.LOG_POSITIONS_SQL),
     (L.parse_topic_log, L.TOPIC_DELIVERIES_SQL),
     (L.parse_queue_log, L.QUEUE_DELIVERIES_SQL),
     (L.parse_concurrency, L.ANNOUNCEMENTS_SQL),
