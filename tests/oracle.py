@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -21,6 +22,8 @@ def duckdb_rows(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -46,6 +49,10 @@ def assert_same_rows(df, data_dir: str, sql: str, rel_tol: float = 1e-9):
     for g, e in zip(norm_got, norm_exp):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, (float, int)):
-                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), (g, e)
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-9), _show(g, e)
             else:
-                assert a == b, (g, e)
+                assert a == b, _show(g, e)
+
+
+def _show(got, expected, width=300):
+    return repr(got)[:width], repr(expected)[:width]
