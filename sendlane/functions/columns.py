@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sendlane.functions.patterns import WS
+from sendlane.functions.patterns import WS_CHARS
 
 
 def strip_ws(col: Column) -> Column:
     """Trim leading and trailing white space, tabs and CR included."""
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
+
+
+def after_first(col: Column, sep: str) -> Column:
+    """The text after the first ``sep`` (the whole text when absent)."""
+    return F.substr(col, F.instr(col, sep) + F.lit(1))
 
 
 def two_decimals(value: Column) -> Column:
@@ -37,3 +42,17 @@ def mean_ms(total_ms: Column, count: Column) -> Column:
 def contains_ci(col: Column, token: str) -> Column:
     """Case-insensitive substring test."""
     return F.lower(col).contains(token.lower())
+
+
+def evaluate_once(expr: Column) -> Column:
+    """Pin a costly expression (a regex search, a JSON parse) to the
+    projection that computes it.
+
+    Catalyst copies aliased expressions into pushed-down filters and into
+    every later projection that uses them, so a parse referenced by several
+    derived columns can run several times per row, and before a repartition
+    meant to spread it.  The condition below is always true, but
+    ``spark_partition_id`` is nondeterministic, so Catalyst evaluates the
+    column exactly once, where it is defined.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), expr)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sendlane.functions.columns import evaluate_once
+
 # Variant type names of integral JSON numbers.
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -44,14 +46,24 @@ def _string_field(obj: Column, name: str) -> tuple[Column, Column]:
     return value, F.coalesce(is_string, F.lit(False))
 
 
-def decode_value(value: Column, now_ms: Column) -> DecodedFields:
+def parse_value(value: Column) -> Column:
+    """Parse a record value once, wrapped in ``[...]``.
+
+    Spark's parser stops after the first JSON value, so wrapping turns
+    trailing content into either a syntax error or a second array element,
+    both rejected by :func:`decode_value`.  Stage the result as a column
+    before decoding so the parse runs once per record.
+    """
+    return evaluate_once(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
+
+
+def decode_value(value: Column, now_ms: Column, parsed: Column | None = None) -> DecodedFields:
     """Decode a JSON record value into message fields and a reject reason.
 
-    The value is parsed once, wrapped in ``[...]``: Spark's parser stops after
-    the first JSON value, so wrapping turns trailing content into either a
-    syntax error or a second array element, both rejected.
+    ``parsed`` is the staged result of :func:`parse_value`; without it the
+    value is parsed inline.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    wrapped = parsed if parsed is not None else F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     starts_object = value.rlike(r"^[ \t\n\r]*\{")

@@ -10,6 +10,13 @@ for tabs, carriage returns and the Unicode spaces.
 # the separators \x1c-\x1f, NEL, NBSP and the Unicode space characters.
 WS = r"[\s\x0b\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
+# The same characters as a plain string, for trimming with btrim.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Topic-flavour delivery line:
 #   Topic: <topic> | Consumer: <consumer> | Sent to: <rcpt> | Created: <ms> | Sent: <ms>
 # Groups: 1 topic, 2 consumer, 3 created, 4 sent.  Case-sensitive.
@@ -21,8 +28,12 @@ TOPIC_DELIVERY = (
     rf"Sent:{WS}*([0-9]+)"
 )
 
-# Literal every topic delivery line contains; a cheap pre-filter before the regex.
+# Literals every matching line contains (the queue ones in lower case); a
+# cheap pre-filter before the regex.  None of their letters has a non-ASCII
+# case variant, so lower-casing cannot hide a match.
 TOPIC_DELIVERY_MARKER = "Created:"
+QUEUE_DELIVERY_MARKER = "lag:"
+ANNOUNCEMENT_MARKER = "concurrency range:"
 
 # Queue-flavour delivery line, any case:
 #   ... | Subject: <subject> | HTTP: 200 OK | Lag: <n>ms

@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendlane.functions.columns import strip_ws
+from sendlane.functions.columns import after_first, evaluate_once, strip_ws
 from sendlane.functions.patterns import (
+    ANNOUNCEMENT_MARKER,
     CONCURRENCY_ANNOUNCEMENT,
     QUEUE_DELIVERY,
+    QUEUE_DELIVERY_MARKER,
     QUEUE_ERROR_TOKEN,
     TOPIC_DELIVERY,
     TOPIC_DELIVERY_MARKER,
     TOPIC_ERROR_TOKEN,
+    WS_CHARS,
 )
 from sendlane.functions.priority import subject_class
 
@@ -27,21 +30,29 @@ CLASSES = ("High", "Low")
 UNKNOWN_RANGE = "Unknown"
 
 
-def topic_delivery_fields(line: Column) -> dict[str, Column]:
-    """Parsed fields of a topic delivery line; all null when the line is not one.
+def topic_delivery_match(line: Column) -> Column:
+    """The matched delivery text of a line ('' or null when there is none),
+    computed once per line (see :func:`evaluate_once`)."""
+    return evaluate_once(F.when(line.contains(TOPIC_DELIVERY_MARKER), F.regexp_extract(line, TOPIC_DELIVERY, 0)))
 
-    A line whose creation or send time does not fit in 64 bits is dropped.
+
+def topic_delivery_fields(match: Column) -> dict[str, Column]:
+    """Fields of a matched topic delivery text; all null when there is none.
+
+    The matched text splits on ``|`` into exactly five labelled parts
+    (captures cannot contain ``|``); each value is the part after its
+    label's colon, trimmed.  A line whose creation or send time does not fit
+    in 64 bits is dropped.
     """
-    candidate = line.contains(TOPIC_DELIVERY_MARKER)
-    created_text = F.when(candidate, F.regexp_extract(line, TOPIC_DELIVERY, 3))
-    created = F.when(created_text != "", created_text.try_cast("bigint"))
-    sent = F.when(created.isNotNull(), F.regexp_extract(line, TOPIC_DELIVERY, 4).try_cast("bigint"))
-    matched = sent.isNotNull()
+    parts = F.split(match, r"\|")
+    created = strip_ws(after_first(parts[3], ":")).try_cast("bigint")
+    sent = strip_ws(after_first(parts[4], ":")).try_cast("bigint")
+    ok = (match != "") & created.isNotNull() & sent.isNotNull()
     return {
-        "topic": F.when(matched, strip_ws(F.regexp_extract(line, TOPIC_DELIVERY, 1))),
-        "consumer": F.when(matched, strip_ws(F.regexp_extract(line, TOPIC_DELIVERY, 2))),
-        "created_ms": F.when(matched, created),
-        "sent_ms": sent,
+        "topic": F.when(ok, strip_ws(after_first(parts[0], ":"))),
+        "consumer": F.when(ok, strip_ws(after_first(parts[1], ":"))),
+        "created_ms": F.when(ok, created),
+        "sent_ms": F.when(ok, sent),
     }
 
 
@@ -51,37 +62,63 @@ def parse_topic_log(lines: DataFrame) -> DataFrame:
     Latency is sent minus created in milliseconds; negative values are kept.
     Repeated lines stay repeated; every other line is dropped.
     """
-    f = topic_delivery_fields(F.col("line"))
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    parsed = lines.select(*keep, *(expr.alias(name) for name, expr in f.items()))
+    staged = lines.select(*keep, topic_delivery_match(F.col("line")).alias("__match"))
+    f = topic_delivery_fields(F.col("__match"))
+    parsed = staged.select(*keep, *(expr.alias(name) for name, expr in f.items()))
     return parsed.where(F.col("sent_ms").isNotNull()).withColumn(
         "latency_ms", F.col("sent_ms") - F.col("created_ms")
     )
 
 
-def queue_delivery_fields(line: Column) -> dict[str, Column]:
-    """Parsed subject and lag of a queue delivery line; null when not one."""
-    lag_text = F.regexp_extract(line, QUEUE_DELIVERY, 2)
-    lag = F.when(lag_text != "", lag_text.try_cast("bigint"))
-    return {
-        "subject": F.when(lag.isNotNull(), strip_ws(F.regexp_extract(line, QUEUE_DELIVERY, 1))),
-        "lag_ms": lag,
-    }
+def queue_delivery_match(line: Column) -> Column:
+    """The matched queue delivery text of a line, computed once per line."""
+    return evaluate_once(F.when(F.lower(line).contains(QUEUE_DELIVERY_MARKER), F.regexp_extract(line, QUEUE_DELIVERY, 0)))
+
+
+def queue_delivery_fields(match: Column) -> dict[str, Column]:
+    """Subject and lag of a matched queue delivery text; null when none.
+
+    The matched text starts with ``Subject:`` and ends with ``Lag: <n>ms``:
+    the subject is the text between the first colon and the first ``|``,
+    the lag the digits after the last colon.
+    """
+    tail = F.substring_index(match, ":", -1)
+    lag = strip_ws(F.substr(tail, F.lit(1), F.length(tail) - F.lit(2))).try_cast("bigint")
+    ok = (match != "") & lag.isNotNull()
+    subject = strip_ws(after_first(F.substring_index(match, "|", 1), ":"))
+    return {"subject": F.when(ok, subject), "lag_ms": F.when(ok, lag)}
 
 
 def parse_queue_log(lines: DataFrame) -> DataFrame:
     """Queue delivery lines with trimmed subject (case kept) and lag in ms."""
-    f = queue_delivery_fields(F.col("line"))
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    parsed = lines.select(*keep, f["subject"].alias("subject"), f["lag_ms"].alias("lag_ms"))
+    staged = lines.select(*keep, queue_delivery_match(F.col("line")).alias("__match"))
+    f = queue_delivery_fields(F.col("__match"))
+    parsed = staged.select(*keep, f["subject"].alias("subject"), f["lag_ms"].alias("lag_ms"))
     return parsed.where(F.col("lag_ms").isNotNull())
 
 
-def announcement_fields(line: Column) -> dict[str, Column]:
-    cls = F.regexp_extract(line, CONCURRENCY_ANNOUNCEMENT, 1)
+def announcement_match(line: Column) -> Column:
+    """The matched announcement text of a line, computed once per line."""
+    return evaluate_once(
+        F.when(F.lower(line).contains(ANNOUNCEMENT_MARKER), F.regexp_extract(line, CONCURRENCY_ANNOUNCEMENT, 0)))
+
+
+def announcement_fields(match: Column) -> dict[str, Column]:
+    """Class word (as written) and range of a matched announcement text.
+
+    The matched text is ``Starting`` + white space + the class word +
+    ``Consumers`` ... ``Concurrency range:`` + range: the class word follows
+    the leading white space and the range follows the last colon.
+    """
+    ok = F.coalesce(match != "", F.lit(False))
+    word = F.ltrim(F.substr(match, F.lit(len("Starting") + 1)), F.lit(WS_CHARS))
+    cls = F.when(F.lower(word).startswith("high"), F.substr(word, F.lit(1), F.lit(4))).otherwise(
+        F.substr(word, F.lit(1), F.lit(3)))
     return {
-        "class": F.when(cls != "", cls),
-        "range": F.when(cls != "", F.regexp_extract(line, CONCURRENCY_ANNOUNCEMENT, 2)),
+        "class": F.when(ok, cls),
+        "range": F.when(ok, strip_ws(F.substring_index(match, ":", -1))),
     }
 
 
@@ -90,9 +127,10 @@ def parse_concurrency(lines: DataFrame) -> DataFrame:
 
     ``class`` is the word as written in the line (``High``, ``high``, ...).
     """
-    f = announcement_fields(F.col("line"))
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    return lines.select(*keep, f["class"].alias("class"), f["range"].alias("range")).where(
+    staged = lines.select(*keep, announcement_match(F.col("line")).alias("__match"))
+    f = announcement_fields(F.col("__match"))
+    return staged.select(*keep, f["class"].alias("class"), f["range"].alias("range")).where(
         F.col("class").isNotNull()
     )
 
@@ -115,8 +153,9 @@ def count_errors(lines: DataFrame, flavour: str) -> DataFrame:
 
 def grand_total(lines: DataFrame) -> DataFrame:
     """One row: the number of topic delivery lines, every topic included."""
-    sent = topic_delivery_fields(F.col("line"))["sent_ms"]
-    return lines.agg(F.count_if(sent.isNotNull()).cast("bigint").alias("grand_total_mails"))
+    staged = lines.select(topic_delivery_match(F.col("line")).alias("__match"))
+    sent = topic_delivery_fields(F.col("__match"))["sent_ms"]
+    return staged.agg(F.count_if(sent.isNotNull()).cast("bigint").alias("grand_total_mails"))
 
 
 def latest_concurrency(announcements: DataFrame) -> DataFrame:

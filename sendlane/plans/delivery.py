@@ -284,7 +284,7 @@ def retry_rounds(
 
 
 def message_intake_job(
-    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 1000,
+    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Stream the topic records, write valid messages and quarantine the rest
@@ -299,7 +299,7 @@ def message_intake_job(
 
 
 def intake_stream_counts(
-    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 1000,
+    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Running valid/rejected counts per topic while the records stream in."""
@@ -312,7 +312,7 @@ def intake_stream_counts(
 
 
 def report_stream_job(
-    spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 5000, out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 20000, out_dir: str | None = None,
 ) -> DataFrame:
     """Keep the consumer report current while the topic log streams in; the
     final report equals the batch report of the same lines."""

@@ -105,7 +105,7 @@ FROM l FULL OUTER JOIN r ON l.topic = r.topic AND l.consumer = r.consumer
 
 def decode_messages(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS) -> DataFrame:
     """Every topic record decoded, with a validity flag."""
-    decoded = msg.decode_messages(load(spark, data_dir, "topic_records"), now_ms)
+    decoded = msg.decode_messages(load(spark, data_dir, "topic_records", cpu_heavy=True), now_ms)
     return decoded.select("message_id", "topic", "to", "subject", "body", "created_ms", "valid")
 
 
@@ -115,7 +115,7 @@ def split_invalid(
     """Write valid messages and a quarantine of rejected records, then return
     every record's side and reason from the two written tables."""
     out_dir = out_dir or new_run_dir(spark, "intake-split")
-    decoded = msg.decode_messages(load(spark, data_dir, "topic_records"), now_ms)
+    decoded = msg.decode_messages(load(spark, data_dir, "topic_records", cpu_heavy=True), now_ms)
     valid, rejected = msg.split_invalid(decoded)
     valid.drop("reject_reason", "valid").write.mode("overwrite").parquet(f"{out_dir}/messages")
     rejected.select("message_id", "topic", "partition", "offset", "reject_reason").write.mode("overwrite").parquet(
@@ -152,7 +152,7 @@ def with_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS) -> DataFrame:
     published = att.published_messages(
-        load(spark, data_dir, "topic_records"), load(spark, data_dir, "queue_records"), now_ms
+        load(spark, data_dir, "topic_records", cpu_heavy=True), load(spark, data_dir, "queue_records"), now_ms
     )
     return att.reconcile(published, load(spark, data_dir, "attempts"))
 
@@ -182,5 +182,5 @@ def retry_candidates(spark: SparkSession, data_dir: str, max_attempts: int = 3)
 
 
 def log_attempt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = log_ops.parse_topic_log(load(spark, data_dir, "topic_log"))
+    deliveries = log_ops.parse_topic_log(load(spark, data_dir, "topic_log", cpu_heavy=True))
     return att.log_attempt_reconcile(deliveries, load(spark, data_dir, "attempts"))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlane.functions.messages import decode_value, form_encode
+from sendlane.functions.messages import decode_value, form_encode, parse_value
 from sendlane.operators import messages as msg
 from sendlane.operators.delivery import send_attempts
 
@@ -54,15 +54,20 @@ def spread(df: DataFrame, partitions: int, key: str = "key") -> DataFrame:
     return df.repartition(partitions, route).withColumn("consumer", F.spark_partition_id().cast("string"))
 
 
-def topic_requests(batch: DataFrame, now_ms: int) -> tuple[DataFrame, DataFrame]:
-    """Decode a batch of topic records into send requests and rejects."""
-    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"))
-    decoded = batch.select(
+def decode_batch(batch: DataFrame, now_ms: int) -> DataFrame:
+    """Decode a batch of topic records, keeping their keys."""
+    staged = batch.withColumn("__parsed", parse_value(F.col("value")))
+    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed"))
+    return staged.select(
         msg.record_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("message_id"),
         "topic", "partition", "offset", "key",
         d.to.alias("to"), d.subject.alias("subject"), d.body.alias("body"), d.created_ms.alias("created_ms"),
         d.reject_reason.alias("reject_reason"),
     )
+
+
+def topic_requests(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Send requests and rejects from a decoded batch."""
     valid, rejected = msg.split_invalid(decoded)
     requests = valid.select(
         "message_id", "topic", "key",
@@ -106,12 +111,17 @@ def topic_batch_handler(
     """``foreachBatch`` function delivering one lane's micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests, rejected = topic_requests(batch, now_ms)
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/lane={lane.name}/batch_id={batch_id}")
-        routed = spread(with_form(requests), lane.partitions)
-        sent = send_attempts(routed, transport, lane.max_in_flight)
-        target = f"{out_dir}/outcomes/lane={lane.name}/batch_id={batch_id}"
-        as_attempts(sent, "topic", batch_id, lane.name).drop("batch_id").write.mode("overwrite").parquet(target)
+        # Rejects and requests come from one decode of the batch.
+        decoded = decode_batch(batch, now_ms).persist()
+        try:
+            requests, rejected = topic_requests(decoded)
+            rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/lane={lane.name}/batch_id={batch_id}")
+            routed = spread(with_form(requests), lane.partitions)
+            sent = send_attempts(routed, transport, lane.max_in_flight)
+            target = f"{out_dir}/outcomes/lane={lane.name}/batch_id={batch_id}"
+            as_attempts(sent, "topic", batch_id, lane.name).drop("batch_id").write.mode("overwrite").parquet(target)
+        finally:
+            decoded.unpersist()
         if on_outcomes is not None:
             written = batch.sparkSession.read.parquet(target).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             on_outcomes(written, batch_id)

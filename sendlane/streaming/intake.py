@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendlane.functions.messages import decode_value
+from sendlane.functions.messages import decode_value, parse_value
 from sendlane.operators.messages import record_message_id
 
 INTAKE_COLUMNS = [
@@ -23,8 +23,9 @@ INTAKE_COLUMNS = [
 
 def decode_records(records: DataFrame, now_ms: int) -> DataFrame:
     """Typed records decoded into the intake layout (works on streams)."""
-    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"))
-    return records.select(
+    staged = records.withColumn("__parsed", parse_value(F.col("value")))
+    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed"))
+    return staged.select(
         record_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("message_id"),
         "topic", "partition", "offset",
         d.to.alias("to"), d.subject.alias("subject"), d.body.alias("body"), d.created_ms.alias("created_ms"),
@@ -37,12 +38,17 @@ def message_intake(records: DataFrame, out_dir: str, checkpoint_dir: str, now_ms
     decoded = decode_records(records, now_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(
-            f"{out_dir}/messages/batch_id={batch_id}"
-        )
-        batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}"
-        )
+        # Both sides come from one decode of the batch.
+        batch.persist()
+        try:
+            batch.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(
+                f"{out_dir}/messages/batch_id={batch_id}"
+            )
+            batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
+                f"{out_dir}/quarantine/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     writer = decoded.writeStream.queryName("message_intake").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
