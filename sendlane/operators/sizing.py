@@ -1,0 +1,21 @@
+"""Size-checked broadcast for small sides whose size grows with the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow (key, number) table that broadcast comfortably: about
+# 5 million rows of a short string and a long stay within a few hundred MB.
+DEFAULT_BROADCAST_ROWS = 5_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Persist ``df``, count it, and mark it for broadcast when it has at most
+    ``max_rows`` rows; a larger table is left to a shuffle join.
+
+    Meant for one-row-per-file or one-row-per-split tables: small in
+    practice, but not bounded by a constant.
+    """
+    df = df.persist()
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,22 +12,8 @@ restart neither loses nor double-counts lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sendlane.functions.columns import mean_ms, ms_to_report_seconds
-from sendlane.operators.reports import CONSUMER_REPORT_COLUMNS, attach_run_totals, run_totals, topic_groups
-
-
-def report_from_groups(groups: DataFrame, report_id: int) -> DataFrame:
-    """The consumer report from aggregated groups (batch or stream state)."""
-    per_consumer = groups.where(F.col("total_mails") > 0).select(
-        F.lit(report_id).cast("bigint").alias("report_id"),
-        "topic", "consumer",
-        F.col("total_mails").cast("bigint").alias("total_mails"),
-        ms_to_report_seconds(mean_ms(F.col("sum_ms"), F.col("total_mails"))).alias("avg_s"),
-        ms_to_report_seconds(F.col("max_ms")).alias("max_s"),
-    )
-    return attach_run_totals(per_consumer, run_totals(groups, report_id)).select(*CONSUMER_REPORT_COLUMNS)
+from sendlane.operators.reports import consumer_rows, topic_groups
 
 
 def report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir: str, available_now: bool = True):
@@ -35,7 +21,7 @@ def report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir
     groups = topic_groups(lines.select("line"))
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        report_from_groups(state, report_id).write.mode("overwrite").parquet(f"{out_dir}/current_report")
+        consumer_rows(state, report_id).write.mode("overwrite").parquet(f"{out_dir}/current_report")
 
     writer = groups.writeStream.queryName("report_stream").outputMode("complete").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir

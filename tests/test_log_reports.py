@@ -136,3 +136,25 @@ def test_rerun_replaces_only_its_run(spark, sf_small, tmp_path):
     assert sorted(tuple(r)[1:] for r in first) == sorted(tuple(r)[1:] for r in second)
     csv_runs = spark.read.option("header", True).csv(f"{out_dir}/consumer_report_csv")
     assert csv_runs.count() == 2 * len(first)
+
+
+def test_text_logs_number_lines_across_splits(spark, sf_small, tmp_path):
+    from sendlane.sources.logs import read_text_logs
+
+    table = spark.read.parquet(f"{sf_small}/topic_log.parquet").collect()
+    files = {}
+    for r in table:
+        files.setdefault(r.log_file, {})[r.line_no] = r.line.replace("\r", "")
+    expected = []
+    for i, (name, lines) in enumerate(sorted(files.items())[:3]):
+        path = tmp_path / f"node-{i}.log"
+        ordered = [lines[k] for k in sorted(lines)]
+        path.write_text("\n".join(ordered) + "\n", encoding="utf-8")
+        expected += [(f"node-{i}.log", n + 1, text) for n, text in enumerate(ordered)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_logs(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.log_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in got) == sorted(expected)
