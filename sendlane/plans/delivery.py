@@ -285,13 +285,17 @@ def retry_rounds(
 
 def message_intake_job(
     spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
-    out_dir: str | None = None,
+    out_dir: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the topic records, write valid messages and quarantine the rest
-    with a reason; returns both written tables as one."""
+    with a reason; returns both written tables as one.
+
+    Records are staged in files of ``max_rows``; each micro-batch reads up to
+    ``files_per_batch`` files (default: one per core), in parallel."""
     out_dir = out_dir or new_run_dir(spark, "intake")
     location = stage_topics(spark, data_dir, out_dir, max_rows)
-    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(location)
+    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
+        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
     intake.message_intake(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
     kept = spark.read.parquet(f"{out_dir}/messages").select(*intake.INTAKE_COLUMNS)
     quarantined = spark.read.parquet(f"{out_dir}/quarantine").select(*intake.INTAKE_COLUMNS)
@@ -300,12 +304,13 @@ def message_intake_job(
 
 def intake_stream_counts(
     spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
-    out_dir: str | None = None,
+    out_dir: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running valid/rejected counts per topic while the records stream in."""
     out_dir = out_dir or new_run_dir(spark, "intake-counts")
     location = stage_topics(spark, data_dir, out_dir, max_rows)
-    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(location)
+    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
+        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
     intake.intake_counts(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
     return spark.read.parquet(f"{out_dir}/counts").select(
         "topic", F.col("records").cast("bigint"), F.col("valid").cast("bigint"), F.col("rejected").cast("bigint"))
@@ -313,6 +318,7 @@ def intake_stream_counts(
 
 def report_stream_job(
     spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 20000, out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the consumer report current while the topic log streams in; the
     final report equals the batch report of the same lines."""
@@ -320,7 +326,7 @@ def report_stream_job(
     lines = f"{out_dir}/log_lines"
     load(spark, data_dir, "topic_log").write.option("maxRecordsPerFile", max_rows).parquet(lines)
     stream = spark.readStream.schema("log_file string, line_no bigint, line string").option(
-        "maxFilesPerTrigger", 1).parquet(lines)
+        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(lines)
     stream_reports.report_stream(stream, report_id, out_dir, f"{out_dir}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out_dir}/current_report")
 

@@ -59,14 +59,14 @@ def test_render_then_parse_gives_deliveries(spark, sf_medium):
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_stream_report_equals_batch_report(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    streamed = D.report_stream_job(spark, data_dir, max_rows=500, out_dir=str(tmp_path / "s"))
+    streamed = D.report_stream_job(spark, data_dir, max_rows=500, out_dir=str(tmp_path / "s"), files_per_batch=2)
     assert_same_rows(streamed, data_dir, R.CONSUMER_REPORT_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_intake_stream_equals_batch(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    intake = {r.message_id: r for r in D.message_intake_job(spark, data_dir, max_rows=300,
+    intake = {r.message_id: r for r in D.message_intake_job(spark, data_dir, max_rows=300, files_per_batch=2,
                                                              out_dir=str(tmp_path / "i")).collect()}
     batch = {r.message_id: r for r in M.decode_messages(spark, data_dir).collect()}
     assert set(intake) == set(batch)
@@ -74,7 +74,7 @@ def test_intake_stream_equals_batch(spark, request, folder, tmp_path):
         s = intake[mid]
         assert (s.reject_reason is None) == b.valid
         assert (s.to, s.subject, s.body, s.created_ms) == (b.to, b.subject, b.body, b.created_ms)
-    counts = {r.topic: r for r in D.intake_stream_counts(spark, data_dir, max_rows=300,
+    counts = {r.topic: r for r in D.intake_stream_counts(spark, data_dir, max_rows=300, files_per_batch=2,
                                                          out_dir=str(tmp_path / "c")).collect()}
     for topic, c in counts.items():
         mine = [b for b in batch.values() if b.topic == topic]
