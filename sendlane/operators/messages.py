@@ -88,12 +88,18 @@ def split_invalid(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded.where(F.col("reject_reason").isNull()), decoded.where(F.col("reject_reason").isNotNull())
 
 
-def apply_defaults(queue_records: DataFrame, flavour: str = "queue", default_from: str = DEFAULT_FROM) -> DataFrame:
+def apply_defaults(
+    queue_records: DataFrame,
+    flavour: str = "queue",
+    default_from: str = DEFAULT_FROM,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Sender and field defaults before sending.
 
     Queue: an absent, null or empty sender becomes ``default_from``; absent
     or null ``to``, ``subject`` and ``body`` become ''.  White space and case
-    are kept.  Topic: the sender is always ``default_from``.
+    are kept.  Topic: the sender is always ``default_from``.  ``keep`` names
+    extra input columns to carry along.
     """
     obj = F.try_parse_json(F.col("value"))
     given_from = F.try_variant_get(obj, "$.from", "string")
@@ -103,6 +109,7 @@ def apply_defaults(queue_records: DataFrame, flavour: str = "queue", default_fro
         sender = F.when(given_from.isNull() | (given_from == ""), F.lit(default_from)).otherwise(given_from)
     return queue_records.select(
         "message_id",
+        *keep,
         sender.alias("sender"),
         msg.string_or_empty(obj, "to").alias("to"),
         msg.string_or_empty(obj, "subject").alias("subject"),

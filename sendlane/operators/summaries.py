@@ -124,3 +124,23 @@ def combine_reports(consumer_reports: DataFrame, subject_reports: DataFrame) ->
     a = consumer_reports.withColumn("kind", F.lit("consumer"))
     b = subject_reports.withColumn("kind", F.lit("subject"))
     return a.unionByName(b, allowMissingColumns=True).select(*COMBINED_COLUMNS)
+
+
+def consumer_skew(report: DataFrame) -> DataFrame:
+    """Per run and topic: consumers with mail, total mails, the largest
+    consumer's share and the skew factor (largest share × consumers; 1.0 is
+    an even spread), from per-consumer volumes with repeated rows averaged."""
+    per_consumer = report.groupBy("experiment", "report_id", "topic", "consumer").agg(
+        F.avg("total_mails").alias("mails")
+    )
+    per_run = per_consumer.groupBy("experiment", "report_id", "topic").agg(
+        F.count(F.lit(1)).cast("bigint").alias("consumers"),
+        F.sum("mails").alias("total_mails"),
+        F.max("mails").alias("__largest"),
+    )
+    share = F.when(F.col("total_mails") > 0, F.col("__largest") / F.col("total_mails"))
+    return per_run.select(
+        "experiment", "report_id", "topic", "consumers", "total_mails",
+        share.alias("max_share"),
+        (share * F.col("consumers")).alias("skew"),
+    )

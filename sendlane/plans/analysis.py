@@ -163,6 +163,17 @@ SELECT *, avg_s / first_value(avg_s) OVER (PARTITION BY config, priority ORDER B
 FROM per
 """
 
+CONSUMER_SKEW_SQL = """
+WITH c AS (SELECT experiment, report_id, topic, consumer, avg(total_mails) AS mails
+           FROM consumer_reports GROUP BY ALL),
+r AS (SELECT experiment, report_id, topic, count(*) AS consumers, sum(mails) AS total_mails,
+             max(mails) AS largest FROM c GROUP BY ALL)
+SELECT experiment, report_id, topic, consumers, total_mails,
+       CASE WHEN total_mails > 0 THEN largest / total_mails END AS max_share,
+       CASE WHEN total_mails > 0 THEN largest / total_mails END * consumers AS skew
+FROM r
+"""
+
 
 def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.topic_summary(load(spark, data_dir, "consumer_reports"))
@@ -222,3 +233,7 @@ def load_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.load_scaling(
         load(spark, data_dir, "consumer_reports"), load(spark, data_dir, "arms"), load(spark, data_dir, "scenarios")
     )
+
+
+def consumer_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summ.consumer_skew(load(spark, data_dir, "consumer_reports"))

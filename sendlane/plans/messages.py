@@ -102,6 +102,16 @@ SELECT coalesce(l.topic, r.topic) AS topic, coalesce(l.consumer, r.consumer) AS
 FROM l FULL OUTER JOIN r ON l.topic = r.topic AND l.consumer = r.consumer
 """
 
+HOURLY_PROFILE_SQL = """
+SELECT flavour, topic, date_trunc('hour', make_timestamp(coalesce(sent_ms, created_ms) * 1000)) AS hour,
+       count(*) AS attempts, count(*) FILTER (WHERE status = 200) AS deliveries,
+       count(*) FILTER (WHERE status = 429) AS throttled,
+       count(*) FILTER (WHERE status IS NULL OR (status <> 200 AND status <> 429)) AS other_failures,
+       avg(sent_ms - created_ms) FILTER (WHERE status = 200) AS mean_latency_ms,
+       max(sent_ms - created_ms) FILTER (WHERE status = 200) AS max_latency_ms
+FROM attempts GROUP BY ALL
+"""
+
 
 def decode_messages(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS) -> DataFrame:
     """Every topic record decoded, with a validity flag."""
@@ -184,3 +194,7 @@ def retry_candidates(spark: SparkSession, data_dir: str, max_attempts: int = 3)
 def log_attempt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = log_ops.parse_topic_log(load(spark, data_dir, "topic_log", cpu_heavy=True))
     return att.log_attempt_reconcile(deliveries, load(spark, data_dir, "attempts"))
+
+
+def hourly_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.hourly_delivery_profile(load(spark, data_dir, "attempts"))

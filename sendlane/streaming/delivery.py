@@ -190,17 +190,18 @@ def await_all(queries: list) -> None:
 
 def queue_requests(batch: DataFrame, default_from: str = msg.DEFAULT_FROM) -> DataFrame:
     """First-attempt send requests for a batch of queue records (typed form),
-    with sender and field defaults applied."""
-    obj = F.try_parse_json(F.col("value"))
-    filled = msg.apply_defaults(batch.select("message_id", "value"), "queue", default_from)
+    with sender and field defaults applied, in one projection."""
     created = F.coalesce(
-        F.try_variant_get(obj, "$.createdAt", "bigint"), F.unix_millis(F.col("timestamp"))
-    ).alias("created_ms")
-    meta = batch.select("message_id", "topic", "key", created)
-    return filled.join(meta, "message_id").select(
+        F.try_variant_get(F.try_parse_json(F.col("value")), "$.createdAt", "bigint"),
+        F.unix_millis(F.col("timestamp")),
+    )
+    filled = msg.apply_defaults(batch.withColumn("__created", created), "queue", default_from,
+                                keep=("topic", "key", "__created"))
+    return filled.select(
         "message_id", "topic", "key", "sender",
         F.col("to").alias("recipient"),
-        "subject", "body", "created_ms",
+        "subject", "body",
+        F.col("__created").alias("created_ms"),
         F.lit(1).alias("attempt"),
     )
 

@@ -21,6 +21,7 @@ CASES = [
     (A.rank_scenarios, A.ARM_RANKING_SQL),
     (A.check_capacity, A.CAPACITY_CHECK_SQL),
     (A.load_scaling, A.LOAD_SCALING_SQL),
+    (A.consumer_skew_report, A.CONSUMER_SKEW_SQL),
 ]
 
 

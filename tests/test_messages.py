@@ -155,6 +155,7 @@ CASES = [
     (M.error_breakdown, M.ERROR_BREAKDOWN_SQL),
     (M.retry_candidates, M.RETRY_CANDIDATES_SQL),
     (M.log_attempt_reconcile, M.LOG_ATTEMPT_RECONCILE_SQL),
+    (M.hourly_delivery_profile, M.HOURLY_PROFILE_SQL),
 ]
 
 
