@@ -90,18 +90,24 @@ class ReplayTransport:
 
 class SeededFlakyTransport:
     """A provider that fails a fixed share of attempts, decided by a hash of
-    (message id, attempt), so every run answers the same way."""
+    (message id, attempt), so every run answers the same way.
 
-    def __init__(self, failure_share: float = 0.3, seed: int = 7, status: int = 503):
+    Failures answer ``status`` with ``error`` as body; ``status=None`` makes
+    them network errors (no response).
+    """
+
+    def __init__(self, failure_share: float = 0.3, seed: int = 7, status: int | None = 503,
+                 error: str = "unavailable"):
         self.failure_share = failure_share
         self.seed = seed
         self.status = status
+        self.error = error
 
     def __call__(self, request: dict) -> tuple[int | None, str | None]:
         key = f"{request.get('message_id')}|{request.get('attempt')}"
         draw = xxhash.xxh64_intdigest(key, seed=self.seed) / 2**64
         if draw < self.failure_share:
-            return self.status, "unavailable"
+            return self.status, self.error
         return 200, None
 
 

@@ -158,3 +158,18 @@ def test_text_logs_number_lines_across_splits(spark, sf_small, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r.log_file.rsplit("/", 1)[-1], r.line_no, r.line) for r in got) == sorted(expected)
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf_medium):
+    lines = spark.read.parquet(f"{sf_medium}/topic_log.parquet")
+    # A hot consumer: repeat one consumer's delivery lines until it holds
+    # about a third of all lines.
+    hot = lines.where(F.col("line").contains("Consumer: 1 |"))
+    copies = max(1, int(lines.count() / 2 / max(hot.count(), 1)))
+    repeated = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")).drop("copy")
+    skewed = lines.unionByName(repeated)
+    reference = sorted(rep.consumer_report(skewed.coalesce(1), 0).collect())
+    for layout in (skewed.repartition(7), skewed.repartition(16, "line"), skewed.repartition(3, "log_file")):
+        assert sorted(rep.consumer_report(layout, 0).collect()) == reference
+    totals = {r.grand_total_mails for r in reference}
+    assert len(totals) == 1

@@ -128,3 +128,18 @@ def test_queue_delivery_retries_until_limit(spark, sf_small, tmp_path):
         assert sorted(r.attempt for r in rows) == list(range(1, len(rows) + 1))
         assert rows[0].delivered == bool(ok)
         assert rows[0].exhausted == (not ok and len(rows) == 2)
+
+
+@pytest.mark.parametrize("status,outcome", [(202, "http_failure"), (429, "http_failure"), (None, "network_failure")])
+def test_failed_sends_are_recorded_and_the_stream_advances(spark, sf_small, tmp_path, status, outcome):
+    out_dir = str(tmp_path / "f")
+    lane = Lane("high", "high-priority-mails", partitions=2, max_rows=50)
+    transport = dlv.SeededFlakyTransport(failure_share=1.0, status=status, error="request timed out")
+    first = D.delivery_stream(spark, sf_small, transport=transport, lane=lane, out_dir=out_dir).collect()
+    assert first and {r.status for r in first} == {status}
+    assert all((r.sent_ms is None) == (status is None) for r in first)
+    classified = spark.createDataFrame([(r.attempt_id, r.status) for r in first], "attempt_id long, status int")
+    from sendlane.operators.messages import classify_outcomes
+    assert {r.outcome for r in classify_outcomes(classified).collect()} == {outcome}
+    again = D.delivery_stream(spark, sf_small, transport=transport, lane=lane, out_dir=out_dir, stage=False)
+    assert again.count() == len(first)
