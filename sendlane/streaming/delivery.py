@@ -142,7 +142,7 @@ def delivery_stream(
     """Start delivering a stream of topic records; returns the query handle."""
     spark = records.sparkSession
     spark.sparkContext.setLocalProperty("spark.scheduler.pool", lane.name)
-    writer = records.writeStream.queryName(f"deliver_{lane.name}").foreachBatch(
+    writer = records.writeStream.foreachBatch(
         topic_batch_handler(lane, transport, out_dir, now_ms, on_outcomes)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -233,7 +233,7 @@ def queue_delivery_stream(records: DataFrame, lane: Lane, transport, out_dir: st
     """Start delivering a stream of queue records (typed form) for one lane."""
     spark = records.sparkSession
     spark.sparkContext.setLocalProperty("spark.scheduler.pool", lane.name)
-    writer = records.writeStream.queryName(f"queue_{lane.name}").foreachBatch(
+    writer = records.writeStream.foreachBatch(
         queue_batch_handler(lane, transport, out_dir, max_attempts)
     ).option("checkpointLocation", f"{out_dir}/checkpoints/{lane.name}")
     writer = writer.trigger(availableNow=True) if available_now else writer

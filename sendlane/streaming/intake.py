@@ -50,7 +50,7 @@ def message_intake(records: DataFrame, out_dir: str, checkpoint_dir: str, now_ms
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.queryName("message_intake").foreachBatch(handle).option(
+    writer = decoded.writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -69,7 +69,7 @@ def intake_counts(records: DataFrame, out_dir: str, checkpoint_dir: str, now_ms:
             "topic", "records", "valid", (F.col("records") - F.col("valid")).alias("rejected")
         ).write.mode("overwrite").parquet(f"{out_dir}/counts")
 
-    writer = counts.writeStream.queryName("intake_counts").outputMode("complete").foreachBatch(handle).option(
+    writer = counts.writeStream.outputMode("complete").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()

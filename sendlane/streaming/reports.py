@@ -23,7 +23,7 @@ def report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir
     def handle(state: DataFrame, batch_id: int) -> None:
         consumer_rows(state, report_id).write.mode("overwrite").parquet(f"{out_dir}/current_report")
 
-    writer = groups.writeStream.queryName("report_stream").outputMode("complete").foreachBatch(handle).option(
+    writer = groups.writeStream.outputMode("complete").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -168,8 +168,8 @@ def test_reports_do_not_depend_on_partitioning(spark, sf_medium):
     copies = max(1, int(lines.count() / 2 / max(hot.count(), 1)))
     repeated = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")).drop("copy")
     skewed = lines.unionByName(repeated)
-    reference = sorted(rep.consumer_report(skewed.coalesce(1), 0).collect())
+    expected = sorted(rep.consumer_report(skewed.coalesce(1), 0).collect())
     for layout in (skewed.repartition(7), skewed.repartition(16, "line"), skewed.repartition(3, "log_file")):
-        assert sorted(rep.consumer_report(layout, 0).collect()) == reference
-    totals = {r.grand_total_mails for r in reference}
+        assert sorted(rep.consumer_report(layout, 0).collect()) == expected
+    totals = {r.grand_total_mails for r in expected}
     assert len(totals) == 1
