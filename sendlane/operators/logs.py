@@ -195,7 +195,10 @@ def order_report(deliveries: DataFrame) -> DataFrame:
     """Number (topic, consumer) groups by their first line in the log."""
     from sendlane.operators.ordering import number_rows
 
-    firsts = deliveries.groupBy("topic", "consumer").agg(F.min(F.struct(*POSITION_COLUMNS)).alias("__first"))
+    # First line per file (a hash aggregation over all deliveries), then the
+    # first file over those few rows.
+    per_file = deliveries.groupBy("topic", "consumer", "log_file").agg(F.min("line_no").alias("line_no"))
+    firsts = per_file.groupBy("topic", "consumer").agg(F.min(F.struct(*POSITION_COLUMNS)).alias("__first"))
     firsts = firsts.select(
         "topic",
         "consumer",

@@ -67,8 +67,7 @@ def due_messages(content: DataFrame, history: DataFrame, max_attempts: int) -> D
 def delivery_status(history: DataFrame, max_attempts: int) -> DataFrame:
     """Per message: attempts made, delivered, and exhausted (never delivered
     within ``max_attempts``)."""
-    per = history.groupBy("message_id").agg(
-        F.min("topic").alias("topic"),
+    per = history.groupBy("message_id", "topic").agg(
         F.max("attempt").cast("int").alias("attempts_made"),
         (F.count_if(F.col("status") == 200) > 0).alias("delivered"),
     )
