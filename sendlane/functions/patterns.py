@@ -6,9 +6,10 @@ the reports are defined by.  ``WS`` is the set of characters Python's
 for tabs, carriage returns and the Unicode spaces.
 """
 
-# White space as understood by str.isspace(): ASCII \t\n\x0b\f\r and space,
-# the separators \x1c-\x1f, NEL, NBSP and the Unicode space characters.
-WS = r"[\s\x0b\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# White space as understood by str.isspace(): with the (?U) flag \s is the
+# Unicode White_Space property, which leaves out only the separators
+# \x1c-\x1f.  (A class listing every character is about twice as slow.)
+WS = r"[\s\x1c-\x1f]"
 
 # The same characters as a plain string, for trimming with btrim.
 WS_CHARS = (
@@ -21,7 +22,7 @@ WS_CHARS = (
 #   Topic: <topic> | Consumer: <consumer> | Sent to: <rcpt> | Created: <ms> | Sent: <ms>
 # Groups: 1 topic, 2 consumer, 3 created, 4 sent.  Case-sensitive.
 TOPIC_DELIVERY = (
-    rf"Topic:{WS}*([^|]+){WS}*\|{WS}*"
+    rf"(?U)Topic:{WS}*([^|]+){WS}*\|{WS}*"
     rf"Consumer:{WS}*([^|]+){WS}*\|{WS}*"
     rf"Sent to:{WS}*[^|]+{WS}*\|{WS}*"
     rf"Created:{WS}*([0-9]+){WS}*\|{WS}*"
@@ -38,11 +39,11 @@ ANNOUNCEMENT_MARKER = "concurrency range:"
 # Queue-flavour delivery line, any case:
 #   ... | Subject: <subject> | HTTP: 200 OK | Lag: <n>ms
 # Groups: 1 subject, 2 lag digits.  A negative lag does not match.
-QUEUE_DELIVERY = rf"(?iu)Subject:{WS}*([^|]+){WS}*\|.*?Lag:{WS}*([0-9]+)ms"
+QUEUE_DELIVERY = rf"(?iU)Subject:{WS}*([^|]+){WS}*\|.*?Lag:{WS}*([0-9]+)ms"
 
 # Worker announcement, any case:  Starting HighConsumers. Concurrency range: 5-10
 # Groups: 1 class word as written, 2 range.
-CONCURRENCY_ANNOUNCEMENT = rf"(?iu)Starting{WS}+(High|Low)Consumers.*?Concurrency range:{WS}*([0-9-]+)"
+CONCURRENCY_ANNOUNCEMENT = rf"(?iU)Starting{WS}+(High|Low)Consumers.*?Concurrency range:{WS}*([0-9-]+)"
 
 # Error rules: the topic analysis counts lines containing ERROR (case-sensitive),
 # the queue analysis lines containing "error" in any case.

@@ -36,24 +36,38 @@ def topic_delivery_match(line: Column) -> Column:
     return evaluate_once(F.when(line.contains(TOPIC_DELIVERY_MARKER), F.regexp_extract(line, TOPIC_DELIVERY, 0)))
 
 
-def topic_delivery_fields(match: Column) -> dict[str, Column]:
-    """Fields of a matched topic delivery text; all null when there is none.
+def topic_delivery_record(match: Column) -> Column:
+    """The fields of a matched topic delivery text as one struct (topic,
+    consumer, created_ms, sent_ms), computed once per line; null when the
+    line has no match.
 
     The matched text splits on ``|`` into exactly five labelled parts
     (captures cannot contain ``|``); each value is the part after its
-    label's colon, trimmed.  A line whose creation or send time does not fit
-    in 64 bits is dropped.
+    label's colon, trimmed.
     """
     parts = F.split(match, r"\|")
-    created = strip_ws(after_first(parts[3], ":")).try_cast("bigint")
-    sent = strip_ws(after_first(parts[4], ":")).try_cast("bigint")
-    ok = (match != "") & created.isNotNull() & sent.isNotNull()
-    return {
-        "topic": F.when(ok, strip_ws(after_first(parts[0], ":"))),
-        "consumer": F.when(ok, strip_ws(after_first(parts[1], ":"))),
-        "created_ms": F.when(ok, created),
-        "sent_ms": F.when(ok, sent),
-    }
+    return evaluate_once(F.when(match != "", F.struct(
+        strip_ws(after_first(parts[0], ":")).alias("topic"),
+        strip_ws(after_first(parts[1], ":")).alias("consumer"),
+        strip_ws(after_first(parts[3], ":")).try_cast("bigint").alias("created_ms"),
+        strip_ws(after_first(parts[4], ":")).try_cast("bigint").alias("sent_ms"),
+    )))
+
+
+def topic_delivery_fields(record: Column) -> dict[str, Column]:
+    """Columns of a staged delivery record; all null when the line is not a
+    delivery.  A line whose creation or send time does not fit in 64 bits
+    is dropped."""
+    ok = record.getField("created_ms").isNotNull() & record.getField("sent_ms").isNotNull()
+    return {name: F.when(ok, record.getField(name)) for name in ("topic", "consumer", "created_ms", "sent_ms")}
+
+
+def stage_topic_records(lines: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep`` columns plus ``__record``: the regex runs in one projection,
+    the field cutting in the next, each once per line."""
+    staged = lines.select(*keep, topic_delivery_match(F.col("line")).alias("__match"))
+    names = [c for c in staged.columns if c != "__match"]
+    return staged.select(*names, topic_delivery_record(F.col("__match")).alias("__record"))
 
 
 def parse_topic_log(lines: DataFrame) -> DataFrame:
@@ -63,8 +77,8 @@ def parse_topic_log(lines: DataFrame) -> DataFrame:
     Repeated lines stay repeated; every other line is dropped.
     """
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    staged = lines.select(*keep, topic_delivery_match(F.col("line")).alias("__match"))
-    f = topic_delivery_fields(F.col("__match"))
+    staged = stage_topic_records(lines, *keep)
+    f = topic_delivery_fields(F.col("__record"))
     parsed = staged.select(*keep, *(expr.alias(name) for name, expr in f.items()))
     return parsed.where(F.col("sent_ms").isNotNull()).withColumn(
         "latency_ms", F.col("sent_ms") - F.col("created_ms")
@@ -76,25 +90,33 @@ def queue_delivery_match(line: Column) -> Column:
     return evaluate_once(F.when(F.lower(line).contains(QUEUE_DELIVERY_MARKER), F.regexp_extract(line, QUEUE_DELIVERY, 0)))
 
 
-def queue_delivery_fields(match: Column) -> dict[str, Column]:
-    """Subject and lag of a matched queue delivery text; null when none.
+def queue_delivery_record(match: Column) -> Column:
+    """Subject and lag of a matched queue delivery text as one struct,
+    computed once per line; null when the line has no match.
 
     The matched text starts with ``Subject:`` and ends with ``Lag: <n>ms``:
     the subject is the text between the first colon and the first ``|``,
     the lag the digits after the last colon.
     """
     tail = F.substring_index(match, ":", -1)
-    lag = strip_ws(F.substr(tail, F.lit(1), F.length(tail) - F.lit(2))).try_cast("bigint")
-    ok = (match != "") & lag.isNotNull()
-    subject = strip_ws(after_first(F.substring_index(match, "|", 1), ":"))
-    return {"subject": F.when(ok, subject), "lag_ms": F.when(ok, lag)}
+    return evaluate_once(F.when(match != "", F.struct(
+        strip_ws(after_first(F.substring_index(match, "|", 1), ":")).alias("subject"),
+        strip_ws(F.substr(tail, F.lit(1), F.length(tail) - F.lit(2))).try_cast("bigint").alias("lag_ms"),
+    )))
+
+
+def queue_delivery_fields(record: Column) -> dict[str, Column]:
+    """Subject and lag of a staged queue delivery record; null when none."""
+    ok = record.getField("lag_ms").isNotNull()
+    return {"subject": F.when(ok, record.getField("subject")), "lag_ms": record.getField("lag_ms")}
 
 
 def parse_queue_log(lines: DataFrame) -> DataFrame:
     """Queue delivery lines with trimmed subject (case kept) and lag in ms."""
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
     staged = lines.select(*keep, queue_delivery_match(F.col("line")).alias("__match"))
-    f = queue_delivery_fields(F.col("__match"))
+    staged = staged.select(*keep, queue_delivery_record(F.col("__match")).alias("__record"))
+    f = queue_delivery_fields(F.col("__record"))
     parsed = staged.select(*keep, f["subject"].alias("subject"), f["lag_ms"].alias("lag_ms"))
     return parsed.where(F.col("lag_ms").isNotNull())
 
@@ -105,21 +127,26 @@ def announcement_match(line: Column) -> Column:
         F.when(F.lower(line).contains(ANNOUNCEMENT_MARKER), F.regexp_extract(line, CONCURRENCY_ANNOUNCEMENT, 0)))
 
 
-def announcement_fields(match: Column) -> dict[str, Column]:
-    """Class word (as written) and range of a matched announcement text.
+def announcement_record(match: Column) -> Column:
+    """Class word (as written) and range of a matched announcement text as
+    one struct, computed once per line; null when the line has no match.
 
     The matched text is ``Starting`` + white space + the class word +
     ``Consumers`` ... ``Concurrency range:`` + range: the class word follows
     the leading white space and the range follows the last colon.
     """
-    ok = F.coalesce(match != "", F.lit(False))
     word = F.ltrim(F.substr(match, F.lit(len("Starting") + 1)), F.lit(WS_CHARS))
     cls = F.when(F.lower(word).startswith("high"), F.substr(word, F.lit(1), F.lit(4))).otherwise(
         F.substr(word, F.lit(1), F.lit(3)))
-    return {
-        "class": F.when(ok, cls),
-        "range": F.when(ok, strip_ws(F.substring_index(match, ":", -1))),
-    }
+    return evaluate_once(F.when(match != "", F.struct(
+        cls.alias("class"),
+        strip_ws(F.substring_index(match, ":", -1)).alias("range"),
+    )))
+
+
+def announcement_fields(record: Column) -> dict[str, Column]:
+    """Class and range of a staged announcement record; null when none."""
+    return {"class": record.getField("class"), "range": record.getField("range")}
 
 
 def parse_concurrency(lines: DataFrame) -> DataFrame:
@@ -129,7 +156,8 @@ def parse_concurrency(lines: DataFrame) -> DataFrame:
     """
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
     staged = lines.select(*keep, announcement_match(F.col("line")).alias("__match"))
-    f = announcement_fields(F.col("__match"))
+    staged = staged.select(*keep, announcement_record(F.col("__match")).alias("__record"))
+    f = announcement_fields(F.col("__record"))
     return staged.select(*keep, f["class"].alias("class"), f["range"].alias("range")).where(
         F.col("class").isNotNull()
     )
@@ -153,8 +181,8 @@ def count_errors(lines: DataFrame, flavour: str) -> DataFrame:
 
 def grand_total(lines: DataFrame) -> DataFrame:
     """One row: the number of topic delivery lines, every topic included."""
-    staged = lines.select(topic_delivery_match(F.col("line")).alias("__match"))
-    sent = topic_delivery_fields(F.col("__match"))["sent_ms"]
+    staged = stage_topic_records(lines)
+    sent = topic_delivery_fields(F.col("__record"))["sent_ms"]
     return staged.agg(F.count_if(sent.isNotNull()).cast("bigint").alias("grand_total_mails"))
 
 

@@ -122,22 +122,19 @@ def decode_messages(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLO
 def split_invalid(
     spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, out_dir: str | None = None
 ) -> DataFrame:
-    """Write valid messages and a quarantine of rejected records, then return
-    every record's side and reason from the two written tables."""
+    """Write valid messages and a quarantine of rejected records in one pass
+    (``side=messages`` and ``side=quarantine`` folders), then return every
+    record's side and reason from what was written."""
     out_dir = out_dir or new_run_dir(spark, "intake-split")
     decoded = msg.decode_messages(load(spark, data_dir, "topic_records", cpu_heavy=True), now_ms)
-    valid, rejected = msg.split_invalid(decoded)
-    valid.drop("reject_reason", "valid").write.mode("overwrite").parquet(f"{out_dir}/messages")
-    rejected.select("message_id", "topic", "partition", "offset", "reject_reason").write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
+    sides = decoded.withColumn(
+        "side", F.when(F.col("reject_reason").isNull(), F.lit("messages")).otherwise(F.lit("quarantine"))
+    ).drop("valid")
+    sides.write.mode("overwrite").partitionBy("side").parquet(out_dir)
+    written = spark.read.parquet(out_dir)
+    return written.select(
+        "message_id", (F.col("side") == "messages").alias("is_valid"), "reject_reason"
     )
-    kept = spark.read.parquet(f"{out_dir}/messages").select(
-        "message_id", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reject_reason")
-    )
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine").select(
-        "message_id", F.lit(False).alias("is_valid"), "reject_reason"
-    )
-    return kept.unionByName(quarantined)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str, default_from: str = msg.DEFAULT_FROM) -> DataFrame:

@@ -88,7 +88,7 @@ def test_split_invalid_sides_add_up(spark, request, folder, tmp_path):
     assert len(out) == n == len({r.message_id for r in out})
     assert all((r.reject_reason is None) == r.is_valid for r in out)
     assert all(r.reject_reason for r in out if not r.is_valid)
-    quarantine = spark.read.parquet(str(tmp_path / "split" / "quarantine")).count()
+    quarantine = spark.read.parquet(str(tmp_path / "split" / "side=quarantine")).count()
     assert quarantine == sum(1 for r in out if not r.is_valid)
 
 
