@@ -39,10 +39,11 @@ class DecodedFields:
     reject_reason: Column
 
 
-def _string_field(obj: Column, name: str) -> tuple[Column, Column]:
-    node = F.try_variant_get(obj, f"$.{name}", "variant")
+def _string_field(parsed: Column, path: str) -> tuple[Column, Column]:
+    """(value, is a JSON string) of the field at ``path``."""
+    node = F.try_variant_get(parsed, path, "variant")
     is_string = F.schema_of_variant(node) == F.lit("STRING")
-    value = F.when(is_string, F.try_variant_get(obj, f"$.{name}", "string"))
+    value = F.when(is_string, F.try_variant_get(parsed, path, "string"))
     return value, F.coalesce(is_string, F.lit(False))
 
 
@@ -61,18 +62,55 @@ def decode_value(value: Column, now_ms: Column, parsed: Column | None = None) ->
     """Decode a JSON record value into message fields and a reject reason.
 
     ``parsed`` is the staged result of :func:`parse_value`; without it the
-    value is parsed inline.
+    value is parsed inline.  Rejected records have null fields.
     """
+    raw = _decode_raw(value, now_ms, parsed)
+    valid = raw["reject_reason"].isNull()
+    return DecodedFields(
+        to=F.when(valid, raw["to"]),
+        subject=F.when(valid, raw["subject"]),
+        body=F.when(valid, raw["body"]),
+        created_ms=F.when(valid, raw["created_ms"]),
+        reject_reason=raw["reject_reason"],
+    )
+
+
+def decode_record(value: Column, now_ms: Column, parsed: Column) -> Column:
+    """The decoded fields and reject reason as one struct, computed once per
+    record; stage it as a column and read it with :func:`decoded_fields`.
+
+    Reading five output columns straight from :func:`decode_value` makes
+    Catalyst evaluate the reason checks once per column.
+    """
+    raw = _decode_raw(value, now_ms, parsed)
+    return evaluate_once(F.struct(*(expr.alias(name) for name, expr in raw.items())))
+
+
+def decoded_fields(record: Column) -> DecodedFields:
+    """Fields of a staged :func:`decode_record` struct; null when rejected."""
+    valid = record.getField("reject_reason").isNull()
+    return DecodedFields(
+        to=F.when(valid, record.getField("to")),
+        subject=F.when(valid, record.getField("subject")),
+        body=F.when(valid, record.getField("body")),
+        created_ms=F.when(valid, record.getField("created_ms")),
+        reject_reason=record.getField("reject_reason"),
+    )
+
+
+def _decode_raw(value: Column, now_ms: Column, parsed: Column | None) -> dict[str, Column]:
+    """Unmasked field values and the reject reason (null when valid)."""
     wrapped = parsed if parsed is not None else F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     starts_object = value.rlike(r"^[ \t\n\r]*\{")
 
-    to, to_ok = _string_field(obj, "to")
-    subject, subject_ok = _string_field(obj, "subject")
-    body, body_ok = _string_field(obj, "body")
+    # Fields are read by path from the parsed value, never by first copying
+    # the whole object out of the wrapping array.
+    to, to_ok = _string_field(wrapped, "$[0].to")
+    subject, subject_ok = _string_field(wrapped, "$[0].subject")
+    body, body_ok = _string_field(wrapped, "$[0].body")
 
-    created = F.try_variant_get(obj, "$.createdAt", "variant")
+    created = F.try_variant_get(wrapped, "$[0].createdAt", "variant")
     created_type = F.schema_of_variant(created)
     created_text = F.try_variant_get(created, "$", "string")
     exact = F.try_variant_get(created, "$", "decimal(38,18)")
@@ -98,14 +136,7 @@ def decode_value(value: Column, now_ms: Column, parsed: Column | None = None) ->
         .when(created_value.isNull(), F.lit(REASON_CREATED))
         .otherwise(F.lit(None).cast("string"))
     )
-    valid = reason.isNull()
-    return DecodedFields(
-        to=F.when(valid, to),
-        subject=F.when(valid, subject),
-        body=F.when(valid, body),
-        created_ms=F.when(valid, created_value),
-        reject_reason=reason,
-    )
+    return {"to": to, "subject": subject, "body": body, "created_ms": created_value, "reject_reason": reason}
 
 
 def string_or_empty(obj: Column, name: str) -> Column:

@@ -68,8 +68,9 @@ def encode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def decode_messages(records: DataFrame, now_ms: int) -> DataFrame:
     """Decode topic records into message fields with a validity flag and a
     reject reason.  An absent ``createdAt`` takes ``now_ms``."""
-    staged = records.withColumn("__parsed", msg.parse_value(F.col("value")))
-    d = msg.decode_value(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed"))
+    staged = records.withColumn("__parsed", msg.parse_value(F.col("value"))).withColumn(
+        "__decoded", msg.decode_record(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed")))
+    d = msg.decoded_fields(F.col("__decoded"))
     return staged.select(
         record_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("message_id"),
         "topic",

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlane.functions.messages import decode_value, form_encode, parse_value
+from sendlane.functions.messages import decode_record, decoded_fields, form_encode, parse_value
 from sendlane.operators import messages as msg
 from sendlane.operators.delivery import send_attempts
 
@@ -56,8 +56,9 @@ def spread(df: DataFrame, partitions: int, key: str = "key") -> DataFrame:
 
 def decode_batch(batch: DataFrame, now_ms: int) -> DataFrame:
     """Decode a batch of topic records, keeping their keys."""
-    staged = batch.withColumn("__parsed", parse_value(F.col("value")))
-    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed"))
+    staged = batch.withColumn("__parsed", parse_value(F.col("value"))).withColumn(
+        "__decoded", decode_record(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed")))
+    d = decoded_fields(F.col("__decoded"))
     return staged.select(
         msg.record_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("message_id"),
         "topic", "partition", "offset", "key",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendlane.functions.messages import decode_value, parse_value
+from sendlane.functions.messages import decode_record, decoded_fields, parse_value
 from sendlane.operators.messages import record_message_id
 
 INTAKE_COLUMNS = [
@@ -23,8 +23,9 @@ INTAKE_COLUMNS = [
 
 def decode_records(records: DataFrame, now_ms: int) -> DataFrame:
     """Typed records decoded into the intake layout (works on streams)."""
-    staged = records.withColumn("__parsed", parse_value(F.col("value")))
-    d = decode_value(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed"))
+    staged = records.withColumn("__parsed", parse_value(F.col("value"))).withColumn(
+        "__decoded", decode_record(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed")))
+    d = decoded_fields(F.col("__decoded"))
     return staged.select(
         record_message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("message_id"),
         "topic", "partition", "offset",
