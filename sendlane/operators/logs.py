@@ -49,11 +49,18 @@ def topic_delivery_record(match: Column) -> Column:
     return evaluate_once(F.when(match != "", F.struct(
         strip_ws(after_first(parts[0], ":")).alias("topic"),
         strip_ws(after_first(parts[1], ":")).alias("consumer"),
-        strip_ws(after_first(parts[3], ":")).try_cast("bigint").alias("created_ms"),
-        strip_ws(after_first(parts[4], ":")).try_cast("bigint").alias("sent_ms"),
+        _digits(after_first(parts[3], ":")).alias("created_ms"),
+        _digits(after_first(parts[4], ":")).alias("sent_ms"),
     )))
 
 
+def _digits(text: Column) -> Column:
+    """A run of digits padded with white space as a 64-bit number (null when
+    it does not fit).  The cast trims ASCII white space itself; full
+    trimming is only needed when another space character pads the digits."""
+    return F.coalesce(text.try_cast("bigint"), strip_ws(text).try_cast("bigint"))
+
+
 def topic_delivery_fields(record: Column) -> dict[str, Column]:
     """Columns of a staged delivery record; all null when the line is not a
     delivery.  A line whose creation or send time does not fit in 64 bits
