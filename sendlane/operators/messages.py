@@ -118,11 +118,11 @@ def apply_defaults(
     )
 
 
-def build_requests(attempts: DataFrame, body: str | Column = "") -> DataFrame:
+def build_requests(attempts: DataFrame, body: str | Column = "", keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """Form-encoded request body: from, to, subject, text in that order.
 
     The authorisation header is added by the transport at send time and is
-    never stored with the request.
+    never stored with the request.  ``keep`` adds input columns to carry.
     """
     text = body if isinstance(body, Column) else F.lit(body)
     form = F.concat(
@@ -131,7 +131,7 @@ def build_requests(attempts: DataFrame, body: str | Column = "") -> DataFrame:
         F.lit("&subject="), msg.form_encode(F.col("subject")),
         F.lit("&text="), msg.form_encode(text),
     )
-    return attempts.select("attempt_id", form.alias("form"))
+    return attempts.select("attempt_id", *keep, form.alias("form"))
 
 
 def outcome(status: Column) -> Column:

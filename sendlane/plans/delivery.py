@@ -133,9 +133,8 @@ def deliver(spark: SparkSession, data_dir: str, max_in_flight: int = 50, out_dir
     provider's recorded answers, and return the outcomes."""
     out_dir = out_dir or new_run_dir(spark, "deliver")
     attempts = load(spark, data_dir, "attempts")
-    requests = msg.build_requests(attempts).join(
-        attempts.select("attempt_id", "message_id", F.col("status").alias("replay_status"),
-                        F.col("error").alias("replay_error")), "attempt_id")
+    requests = msg.build_requests(attempts, keep=(
+        "message_id", F.col("status").alias("replay_status"), F.col("error").alias("replay_error")))
     sent = dlv.send_attempts(requests, dlv.ReplayTransport(), max_in_flight)
     sent.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     return spark.read.parquet(f"{out_dir}/outcomes").select(
