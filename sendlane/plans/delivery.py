@@ -174,19 +174,35 @@ def run_lanes(
     data_dir: str,
     transport=None,
     lanes: list[stream_delivery.Lane] | None = None,
+    queue_lanes: list[stream_delivery.Lane] | None = None,
     now_ms: int = REPORT_CLOCK_MS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Deliver the high and low priority topics as independent lanes and
-    return every outcome with its lane and consumer."""
+    """Deliver the high and low priority topics and queues as independent
+    streaming lanes (four queries, each with its own parallelism, batch size
+    and checkpoint) and return every outcome with its flavour, lane and
+    consumer.  Keyed topic records keep their key on one consumer; keyless
+    queue records are spread evenly."""
     out_dir = out_dir or new_run_dir(spark, "lanes")
     lanes = lanes or DEFAULT_LANES
-    location = stage_topics(spark, data_dir, out_dir, min(lane.max_rows for lane in lanes))
+    queue_lanes = queue_lanes or QUEUE_LANES
+    transport = transport or dlv.SeededFlakyTransport()
+    topic_dir, queue_dir = f"{out_dir}/topic", f"{out_dir}/queue"
+    topics = stage_topics(spark, data_dir, topic_dir, min(lane.max_rows for lane in lanes))
+    queues = stage_queues(spark, data_dir, queue_dir, min(lane.max_rows for lane in queue_lanes))
     queries = stream_delivery.run_lanes(
-        spark, lambda lane: src.read_messages(spark, "topic", location, lane.topic, lane.max_rows), lanes,
-        transport or dlv.SeededFlakyTransport(), out_dir, now_ms)
+        spark, lambda lane: src.read_messages(spark, "topic", topics, lane.topic, lane.max_rows), lanes,
+        transport, topic_dir, now_ms)
+    queries += [
+        stream_delivery.queue_delivery_stream(
+            src.read_messages(spark, "queue", queues, lane.topic, lane.max_rows), lane, transport, queue_dir,
+            max_attempts=1)
+        for lane in queue_lanes
+    ]
     stream_delivery.await_all(queries)
-    return _topic_outcomes(spark, out_dir)
+    columns = [*stream_delivery.ATTEMPT_COLUMNS, "lane"]
+    return _topic_outcomes(spark, topic_dir).select(*columns).unionByName(
+        spark.read.parquet(f"{queue_dir}/outcomes").select(*columns))
 
 
 def topic_delivery_job(

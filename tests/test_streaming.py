@@ -96,7 +96,11 @@ def test_delivery_resumes_without_loss_or_repeats(spark, sf_small, tmp_path):
 
 
 def test_lanes_keep_a_key_on_one_consumer(spark, sf_medium, tmp_path):
-    out = D.run_lanes(spark, sf_medium, out_dir=str(tmp_path / "lanes"))
+    both = D.run_lanes(spark, sf_medium, out_dir=str(tmp_path / "lanes"))
+    assert {r.flavour for r in both.select("flavour").distinct().collect()} == {"topic", "queue"}
+    queue_ids = {r.message_id for r in both.where("flavour = 'queue'").collect()}
+    assert queue_ids == {r.message_id for r in spark.read.parquet(f"{sf_medium}/queue_records.parquet").collect()}
+    out = both.where("flavour = 'topic'")
     keys = spark.read.parquet(f"{sf_medium}/topic_records.parquet").select(
         F.concat_ws("-", "topic", "partition", "offset").alias("message_id"), "key")
     per_key = out.join(keys, "message_id").where("key IS NOT NULL").groupBy("lane", "batch_id", "key").agg(
