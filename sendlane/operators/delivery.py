@@ -1,4 +1,4 @@
-"""Sending requests to the mail provider and retrying failures.
+"""Sending requests to the mail provider (retries: :mod:`sendlane.operators.retries`).
 
 ``deliver`` is the one place where Python runs on executors: a
 ``mapInPandas`` task sends its partition's requests with at most

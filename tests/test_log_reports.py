@@ -173,3 +173,14 @@ def test_reports_do_not_depend_on_partitioning(spark, sf_medium):
         assert sorted(rep.consumer_report(layout, 0).collect()) == expected
     totals = {r.grand_total_mails for r in expected}
     assert len(totals) == 1
+
+
+def test_totals_attach_to_every_row_of_their_run(spark):
+    groups = spark.createDataFrame(
+        [("high", "0", 3, 1), ("low", "1", 2, 0), (None, None, 0, 4)],
+        "topic string, consumer string, total_mails long, error_lines long")
+    totals = rep.run_totals(groups, 5)
+    assert [tuple(r) for r in totals.collect()] == [(5, 5, 5)]
+    report = groups.where("total_mails > 0").select(F.lit(5).cast("bigint").alias("report_id"), "topic")
+    rows = rep.attach_run_totals(report, totals).collect()
+    assert sorted((r.topic, r.grand_total_mails, r.total_errors) for r in rows) == [("high", 5, 5), ("low", 5, 5)]
