@@ -35,6 +35,11 @@ DEFAULT_LANES = [
     stream_delivery.Lane("high", HIGH_TOPIC, partitions=6, max_rows=2000, max_in_flight=50),
     stream_delivery.Lane("low", LOW_TOPIC, partitions=2, max_rows=10000, max_in_flight=200),
 ]
+# Queue lanes: worker counts as the upper bounds of the concurrency ranges.
+QUEUE_LANES = [
+    stream_delivery.Lane("high", HIGH_TOPIC, partitions=10, max_rows=1000, max_in_flight=20),
+    stream_delivery.Lane("low", LOW_TOPIC, partitions=5, max_rows=5000, max_in_flight=10),
+]
 
 TOPIC_RECORDS_SQL = f"""
 SELECT topic || '-' || partition || '-' || "offset" AS message_id, topic, key, value, partition, "offset",
@@ -219,13 +224,10 @@ def topic_delivery_job(
     lanes = lanes or DEFAULT_LANES
     location = stage_topics(spark, data_dir, out_dir, min(lane.max_rows for lane in lanes))
 
-    def log_batch(outcomes: DataFrame, batch_id: int) -> None:
-        lane = outcomes.select("topic").first()
-        if lane is None:
-            return
+    def log_batch(outcomes: DataFrame, lane: str, batch_id: int) -> None:
+        # One folder per lane and batch, overwritten if the batch is replayed.
         lines = delivery_log.render_delivery_log(outcomes)
-        lines.select("line").write.mode("overwrite").text(
-            f"{out_dir}/logs/topic={lane['topic']}/batch_id={batch_id}")
+        lines.select("line").write.mode("overwrite").text(f"{out_dir}/logs/lane={lane}/batch_id={batch_id}")
 
     queries = stream_delivery.run_lanes(
         spark, lambda lane: src.read_messages(spark, "topic", location, lane.topic, lane.max_rows), lanes,
@@ -234,12 +236,6 @@ def topic_delivery_job(
     return _topic_outcomes(spark, out_dir).select(*stream_delivery.ATTEMPT_COLUMNS, "lane")
 
 
-QUEUE_LANES = [
-    stream_delivery.Lane("high", HIGH_TOPIC, partitions=10, max_rows=1000, max_in_flight=20),
-    stream_delivery.Lane("low", LOW_TOPIC, partitions=5, max_rows=5000, max_in_flight=10),
-]
-
-
 def queue_delivery_job(
     spark: SparkSession,
     data_dir: str,

@@ -107,7 +107,7 @@ def as_attempts(sent: DataFrame, flavour: str, batch_id: int | None, lane: str)
 
 
 def topic_batch_handler(
-    lane: Lane, transport, out_dir: str, now_ms: int, on_outcomes: Callable[[DataFrame, int], None] | None = None
+    lane: Lane, transport, out_dir: str, now_ms: int, on_outcomes: Callable[[DataFrame, str, int], None] | None = None
 ):
     """``foreachBatch`` function delivering one lane's micro-batch."""
 
@@ -125,7 +125,7 @@ def topic_batch_handler(
             decoded.unpersist()
         if on_outcomes is not None:
             written = batch.sparkSession.read.parquet(target).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            on_outcomes(written, batch_id)
+            on_outcomes(written, lane.name, batch_id)
 
     return handle
 
@@ -138,7 +138,7 @@ def delivery_stream(
     checkpoint_dir: str,
     now_ms: int,
     available_now: bool = True,
-    on_outcomes: Callable[[DataFrame, int], None] | None = None,
+    on_outcomes: Callable[[DataFrame, str, int], None] | None = None,
 ):
     """Start delivering a stream of topic records; returns the query handle."""
     spark = records.sparkSession
@@ -160,7 +160,7 @@ def run_lanes(
     out_dir: str,
     now_ms: int,
     available_now: bool = True,
-    on_outcomes: Callable[[DataFrame, int], None] | None = None,
+    on_outcomes: Callable[[DataFrame, str, int], None] | None = None,
 ) -> list:
     """Start one independent delivery query per lane and return the handles.
 

@@ -147,3 +147,15 @@ def test_failed_sends_are_recorded_and_the_stream_advances(spark, sf_small, tmp_
     assert {r.outcome for r in classify_outcomes(classified).collect()} == {outcome}
     again = D.delivery_stream(spark, sf_small, transport=transport, lane=lane, out_dir=out_dir, stage=False)
     assert again.count() == len(first)
+
+
+def test_topic_delivery_job_logs_every_outcome(spark, sf_small, tmp_path):
+    out_dir = str(tmp_path / "t")
+    outcomes = D.topic_delivery_job(spark, sf_small, out_dir=out_dir).collect()
+    logs = spark.read.text(f"{out_dir}/logs").select(
+        F.lit("delivery.log").alias("log_file"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"))
+    assert logs.count() == len(outcomes)
+    parsed = log_ops.parse_topic_log(logs).select("topic", "consumer", "created_ms", "sent_ms").collect()
+    sent = [(r.topic, r.consumer, r.created_ms, r.sent_ms) for r in outcomes if r.status == 200]
+    assert sorted(tuple(r) for r in parsed) == sorted(sent)
