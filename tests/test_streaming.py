@@ -159,3 +159,42 @@ def test_topic_delivery_job_logs_every_outcome(spark, sf_small, tmp_path):
     parsed = log_ops.parse_topic_log(logs).select("topic", "consumer", "created_ms", "sent_ms").collect()
     sent = [(r.topic, r.consumer, r.created_ms, r.sent_ms) for r in outcomes if r.status == 200]
     assert sorted(tuple(r) for r in parsed) == sorted(sent)
+
+
+def test_report_stream_resumes_without_double_counting(spark, sf_medium, tmp_path):
+    from sendlane.streaming.reports import report_stream
+
+    lines = spark.read.parquet(f"{sf_medium}/topic_log.parquet")
+    staged, out_dir, checkpoint = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first, second = lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1")
+    first.write.option("maxRecordsPerFile", 500).mode("append").parquet(staged)
+
+    def run():
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(staged)
+        report_stream(stream, 0, out_dir, checkpoint).awaitTermination()
+
+    run()
+    second.write.option("maxRecordsPerFile", 500).mode("append").parquet(staged)
+    run()
+    assert_same_rows(spark.read.parquet(f"{out_dir}/current_report"), sf_medium, R.CONSUMER_REPORT_SQL)
+
+
+def test_intake_counts_resume_without_loss_or_repeats(spark, sf_medium, tmp_path):
+    from sendlane.streaming.intake import intake_counts
+
+    records = spark.read.parquet(f"{sf_medium}/topic_records.parquet")
+    staged, out_dir, checkpoint = str(tmp_path / "recs"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first, second = records.where("partition % 2 = 0"), records.where("partition % 2 = 1")
+    src.publish_messages(first, staged, "topic", 400)
+
+    def run():
+        stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option("maxFilesPerTrigger", 2).parquet(staged)
+        intake_counts(stream, out_dir, checkpoint, M.REPORT_CLOCK_MS).awaitTermination()
+
+    run()
+    src.publish_messages(second, staged, "topic", 400)
+    run()
+    got = {r.topic: (r.records, r.valid, r.rejected) for r in spark.read.parquet(f"{out_dir}/counts").collect()}
+    batch = M.decode_messages(spark, sf_medium).groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v")).collect()
+    assert got == {r.topic: (r.n, r.v, r.n - r.v) for r in batch}
