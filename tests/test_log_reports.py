@@ -40,6 +40,7 @@ def _lines(spark, texts, log_file="a.log"):
     )
 
 
+# Log lines made up for the tests, one per tricky case.
 TOPIC_LINES = [
     "2024-01-01 09:00:00 INFO  x.Consumer - Started Consumer 2 | Topic: high-priority-mails | Batch: 50 | Wait: 5ms",
     "2024-01-01 09:00:01 INFO  x.Sender - Topic: high-priority-mails | Consumer: 2 | Sent to: a@example.com | Created: 1000 | Sent: 1125",
@@ -75,6 +76,7 @@ def test_consumer_report_rounding_and_totals(spark):
 
 
 def test_priority_report_weights_deliveries(spark):
+    # Made-up delivery lines: one at 10 s, nine at 1 s, one on a topic of neither class.
     lines = [
         f"I - Topic: HIGH-x | Consumer: 0 | Sent to: a | Created: 0 | Sent: {10000}",
     ] + [f"I - Topic: high-y | Consumer: 1 | Sent to: a | Created: 0 | Sent: {1000}"] * 9 + [
@@ -86,11 +88,13 @@ def test_priority_report_weights_deliveries(spark):
 
 
 def test_no_delivery_lines_gives_no_rows(spark):
+    # Made-up error-only log.
     lines = ["ERROR - Failed: a | Status: 500", "ERROR - Skipping bad JSON"]
     assert rep.consumer_report(_lines(spark, lines), 0).count() == 0
     assert rep.subject_report(_lines(spark, lines), 0).count() == 0
 
 
+# Queue log lines made up for the tests.
 QUEUE_LINES = [
     "2024-01-01 09:00:00 INFO  - Starting HighConsumers. Concurrency range: 5-10",
     "2024-01-01 09:00:00 INFO  - Starting LowConsumers. Concurrency range: 1-2",
@@ -117,6 +121,7 @@ def test_subject_report_rules(spark):
 
 
 def test_latest_concurrency_unknown_when_unannounced(spark):
+    # Made-up announcement in a spelling that does not count.
     lines = ["INFO - Starting highconsumers. Concurrency range: 5-10"]
     got = {r["class"]: r["range"] for r in ops.latest_concurrency(ops.parse_concurrency(_lines(spark, lines))).collect()}
     assert got == {"High": "Unknown", "Low": "Unknown"}
