@@ -41,16 +41,19 @@ def topic_delivery_record(match: Column) -> Column:
     consumer, created_ms, sent_ms), computed once per line; null when the
     line has no match.
 
-    The matched text splits on ``|`` into exactly five labelled parts
+    The matched text has exactly five ``|``-separated labelled parts
     (captures cannot contain ``|``); each value is the part after its
-    label's colon, trimmed.
+    label's colon, trimmed.  The two numbers are the text after the last
+    colon of the first four parts and of the whole match.
     """
-    parts = F.split(match, r"\|")
+    def part(n: int) -> Column:
+        return F.substring_index(F.substring_index(match, "|", n), "|", -1)
+
     return evaluate_once(F.when(match != "", F.struct(
-        strip_ws(after_first(parts[0], ":")).alias("topic"),
-        strip_ws(after_first(parts[1], ":")).alias("consumer"),
-        _digits(after_first(parts[3], ":")).alias("created_ms"),
-        _digits(after_first(parts[4], ":")).alias("sent_ms"),
+        strip_ws(after_first(F.substring_index(match, "|", 1), ":")).alias("topic"),
+        strip_ws(after_first(part(2), ":")).alias("consumer"),
+        _digits(F.substring_index(F.substring_index(match, "|", 4), ":", -1)).alias("created_ms"),
+        _digits(F.substring_index(match, ":", -1)).alias("sent_ms"),
     )))
 
 
