@@ -81,6 +81,9 @@ class ReplayTransport:
     """Answers with a response recorded on the request itself
     (``replay_status`` / ``replay_error``); replays recorded traffic."""
 
+    def answer_all(self, requests: list[dict]) -> list[tuple[int | None, str | None]]:
+        return [self(r) for r in requests]
+
     def __call__(self, request: dict) -> tuple[int | None, str | None]:
         status = request.get("replay_status")
         status = None if status is None or pd.isna(status) else int(status)
@@ -103,6 +106,9 @@ class SeededFlakyTransport:
         self.status = status
         self.error = error
 
+    def answer_all(self, requests: list[dict]) -> list[tuple[int | None, str | None]]:
+        return [self(r) for r in requests]
+
     def __call__(self, request: dict) -> tuple[int | None, str | None]:
         key = f"{request.get('message_id')}|{request.get('attempt')}"
         draw = xxhash.xxh64_intdigest(key, seed=self.seed) / 2**64
@@ -112,6 +118,18 @@ class SeededFlakyTransport:
 
 
 def _send_partition(transport, max_in_flight: int):
+    # In-process transports answer a whole chunk at once; network transports
+    # are called from a thread pool with at most ``max_in_flight`` open.
+    answer_all = getattr(transport, "answer_all", None)
+
+    def one(r):
+        status, error = transport(r)
+        return status, error, (int(time.time() * 1000) if status is not None else None)
+
+    def answered(chunk):
+        now = int(time.time() * 1000)
+        return [(status, error, now if status is not None else None) for status, error in answer_all(chunk)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
             for pdf in batches:
@@ -119,12 +137,8 @@ def _send_partition(transport, max_in_flight: int):
                 statuses, errors, sent = [], [], []
                 for start in range(0, len(records), max_in_flight):
                     chunk = records[start:start + max_in_flight]
-
-                    def one(r):
-                        status, error = transport(r)
-                        return status, error, (int(time.time() * 1000) if status is not None else None)
-
-                    for status, error, at in pool.map(one, chunk):
+                    results = answered(chunk) if answer_all is not None else pool.map(one, chunk)
+                    for status, error, at in results:
                         statuses.append(status)
                         errors.append(error)
                         sent.append(at)
