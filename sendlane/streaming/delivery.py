@@ -220,11 +220,15 @@ def queue_batch_handler(lane: Lane, transport, out_dir: str, max_attempts: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         base = f"{out_dir}/outcomes/lane={lane.name}/batch_id={batch_id}"
-        content = queue_requests(batch).drop("attempt")
-        first = f"{base}/round=0"
-        send(content.withColumn("attempt", F.lit(1))).write.mode("overwrite").parquet(first)
-        history = spark.read.parquet(first)
-        retry_rounds(content, history, send, max_attempts, base, start_round=1)
+        # The first send and every retry round read the same decoded batch.
+        content = queue_requests(batch).drop("attempt").persist()
+        try:
+            first = f"{base}/round=0"
+            send(content.withColumn("attempt", F.lit(1))).write.mode("overwrite").parquet(first)
+            history = spark.read.parquet(first)
+            retry_rounds(content, history, send, max_attempts, base, start_round=1)
+        finally:
+            content.unpersist()
 
     return handle
 
