@@ -37,11 +37,15 @@ def retry_rounds(
     hist = history.select(*HISTORY_COLUMNS)
     written: list[str] = []
     for round_no in range(start_round, start_round + max_attempts):
-        requests = due_messages(content, hist, max_attempts).join(content, "message_id")
-        if requests.isEmpty():
-            break
-        path = f"{work_dir}/round={round_no}"
-        send(requests).write.mode("overwrite").parquet(path)
+        # The round's due messages are checked and then sent: compute them once.
+        due = due_messages(content, hist, max_attempts).persist()
+        try:
+            if due.isEmpty():
+                break
+            path = f"{work_dir}/round={round_no}"
+            send(due.join(content, "message_id")).write.mode("overwrite").parquet(path)
+        finally:
+            due.unpersist()
         written.append(path)
         hist = hist.unionByName(spark.read.parquet(path).select(*HISTORY_COLUMNS))
     if not written:
