@@ -48,14 +48,23 @@ def _string_field(parsed: Column, path: str) -> tuple[Column, Column]:
 
 
 def parse_value(value: Column) -> Column:
-    """Parse a record value once, wrapped in ``[...]``.
-
-    Spark's parser stops after the first JSON value, so wrapping turns
-    trailing content into either a syntax error or a second array element,
-    both rejected by :func:`decode_value`.  Stage the result as a column
-    before decoding so the parse runs once per record.
+    """Parse a record value once, as a struct of the parsed value (``v``) and
+    whether nothing follows it (``closed``); stage it as a column before
+    decoding so the parse runs once per record.
     """
-    return evaluate_once(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
+    return evaluate_once(_parse(value))
+
+
+def _parse(value: Column) -> Column:
+    # Spark's parser stops after the first JSON value and ignores what
+    # follows.  The value is parsed inside ``[...]``: trailing content
+    # becomes a syntax error or a second array element, unless it starts
+    # with ``]``.  It is also parsed inside ``{"k": ...}``, where content
+    # starting with ``]`` is a syntax error.  Trailing content cannot start
+    # with both closers, so a value that passes both has none.
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
+    return F.struct(in_array.alias("v"), in_object.isNotNull().alias("closed"))
 
 
 def decode_value(value: Column, now_ms: Column, parsed: Column | None = None) -> DecodedFields:
@@ -100,7 +109,9 @@ def decoded_fields(record: Column) -> DecodedFields:
 
 def _decode_raw(value: Column, now_ms: Column, parsed: Column | None) -> dict[str, Column]:
     """Unmasked field values and the reject reason (null when valid)."""
-    wrapped = parsed if parsed is not None else F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    parsed = parsed if parsed is not None else _parse(value)
+    wrapped = parsed.getField("v")
+    closed = parsed.getField("closed")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     starts_object = value.rlike(r"^[ \t\n\r]*\{")
 
@@ -127,7 +138,7 @@ def _decode_raw(value: Column, now_ms: Column, parsed: Column | None) -> dict[st
 
     reason = (
         F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(wrapped.isNull(), F.lit(REASON_SYNTAX))
+        .when(wrapped.isNull() | ~closed, F.lit(REASON_SYNTAX))
         .when(second.isNotNull(), F.lit(REASON_TRAILING))
         .when(~starts_object, F.lit(REASON_NOT_OBJECT))
         .when(~to_ok, F.lit(REASON_FIELD.format("to")))

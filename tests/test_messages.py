@@ -105,11 +105,14 @@ def test_decode_rules(spark):
         '{"to":"a","subject":"say "hi"","body":"b"}',
         '{"to":"a","subject":"s","body":"b","extra":[1,2]}',
         '{"to":"a","subject":"s","body":"b"} trailing',
+        '{"to":"a","subject":"s","body":"b"}] x}',
+        '{"to":"a","subject":"s","body":"b"}}',
+        ' {"to":"a","subject":"s","body":"b"}\n',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value string")
     d = decode_value(F.col("value"), F.lit(42).cast("bigint"))
     rows = df.select(d.created_ms.alias("c"), d.reject_reason.alias("r")).collect()
-    assert [r.c for r in rows] == [42, None, 12, None, None, None, None, None, 42, None]
+    assert [r.c for r in rows] == [42, None, 12, None, None, None, None, None, 42, None, None, None, 42]
     assert all((r.r is None) == (r.c is not None) for r in rows)
 
 
