@@ -231,3 +231,19 @@ def test_approximate_statistics_within_bounds(spark, request, folder):
             hi = n - values[::-1].index(v)
             slack = max(1, 0.01 * n)
             assert lo - slack <= target <= hi + slack, (r.flavour, r.topic, q, v, target, lo, hi)
+
+
+def test_attempt_statistics_do_not_depend_on_partitioning(spark, sf_medium):
+    attempts = spark.read.parquet(f"{sf_medium}/attempts.parquet")
+    # A hot recipient: repeat the digest recipient's attempts until they are
+    # about a third of all rows (new attempt ids keep the ids unique).
+    hot = attempts.where(F.col("recipient") == "noc-digest@alerts.example.net")
+    copies = max(1, int(attempts.count() / 2 / max(hot.count(), 1)))
+    repeated = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")).withColumn(
+        "attempt_id", F.col("attempt_id") * 1000 + F.col("copy")).drop("copy")
+    skewed = attempts.unionByName(repeated)
+    operators = [att.throughput_report, att.error_breakdown, att.batch_latency, att.retry_candidates]
+    for op in operators:
+        expected = sorted(op(skewed.coalesce(1)).collect())
+        for layout in (skewed.repartition(7), skewed.repartition(5, "recipient"), skewed.repartition(3, "topic")):
+            assert sorted(op(layout).collect()) == expected, op.__name__
