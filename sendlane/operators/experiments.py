@@ -20,9 +20,10 @@ RUN_KEYS = ["experiment", "report_id"]
 def with_arms(report: DataFrame, arms: DataFrame) -> DataFrame:
     """Report rows of runs that belong to an arm (others are dropped).
 
-    ``arms`` has one row per run, so the join never multiplies report rows.
+    ``arms`` has one row per run (repeated rows of a run are copies), so the
+    join never multiplies report rows.
     """
-    return report.join(arms.select(*RUN_KEYS, "arm", "scenario").dropDuplicates(RUN_KEYS), RUN_KEYS)
+    return report.join(arms.select(*RUN_KEYS, "arm", "scenario").distinct(), RUN_KEYS)
 
 
 def _pct_change(value: str, base: str):
@@ -72,9 +73,8 @@ def workload_balance(report: DataFrame, arms: DataFrame, scenarios: DataFrame) -
     rows = with_arms(report, arms).withColumn(
         "priority", F.when(F.lower("topic").startswith("high"), F.lit("high")).otherwise(F.lit("low"))
     )
-    settings = scenarios.select("scenario", "priority", F.col("consumers").alias("__configured")).dropDuplicates(
-        ["scenario", "priority"]
-    )
+    # Rows of a scenario and priority are copies, so distinct keeps one.
+    settings = scenarios.select("scenario", "priority", F.col("consumers").alias("__configured")).distinct()
     runs = rows.select("experiment", "report_id", "topic", "scenario", "priority").distinct().join(
         settings, ["scenario", "priority"], "left"
     )
@@ -159,7 +159,7 @@ def load_scaling(report: DataFrame, arms: DataFrame, scenarios: DataFrame) -> Da
         "scenario", "priority", "num_mails",
         F.concat_ws("/", *(F.col(c).cast("string") for c in
                           ("partitions", "consumers", "threads", "batch", "poll_wait_ms"))).alias("config"),
-    ).dropDuplicates(["scenario", "priority"])
+    ).distinct()
     joined = rows.join(settings, ["scenario", "priority"])
     per_load = joined.groupBy("config", "priority", "num_mails").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("avg_s").alias("avg_s"), F.avg("max_s").alias("max_s")
