@@ -105,7 +105,7 @@ def text_digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
 
 
-def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 13, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every word inside a passage of ``window`` words that also stands in a document with a smaller id.
 
     Words are separated by ASCII white space. Repeats are judged on the input,
@@ -115,14 +115,16 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
 
     Returns ``doc_id, n_words, n_removed, kept``, one row for each input row.
     ``kept`` has the remaining words joined by single spaces, or the unchanged
-    text if nothing was removed; a null text gives an empty one.
+    text if nothing was removed; a null text gives an empty one. The input
+    columns named in ``carry`` follow in the struct ``carried``.
     """
-    texts = documents.select("doc_id", "text", text_digest().alias("digest"))
+    others = [F.struct(*carry).alias("carried")] if carry else []
+    texts = documents.select("doc_id", "text", text_digest().alias("digest"), *others)
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
 
     phrases = lightest_phrases(documents, window)
     shared = phrases.join(in_several(phrases, "phrase"), "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))
-    suspects = stored(suspect_windows(texts.join(firsts.join(shared, "doc_id"), ["digest", "doc_id"]), window), "windows")
+    suspects = stored(suspect_windows(texts.select("doc_id", "text", "digest").join(firsts.join(shared, "doc_id"), ["digest", "doc_id"]), window), "windows")
     repeated = (
         suspects.join(in_several(suspects, "content"), "content").where("doc_id > first")
         .groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
@@ -148,12 +150,12 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
         return {
             "doc_id": batch.column("doc_id"), "n_words": pa.array(n_words, pa.int64()),
             "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.string()),
-        }
+        } | ({"carried": batch.column("carried")} if carry else {})
 
-    return map_batches(
-        texts.join(answers, "digest").select("doc_id", "text", "first", "starts"), cut,
-        "doc_id long, n_words long, n_removed long, kept string",
-    )
+    schema = "doc_id long, n_words long, n_removed long, kept string"
+    if carry:
+        schema += f", carried {texts.schema['carried'].dataType.simpleString()}"
+    return map_batches(texts.join(answers, "digest").drop("digest"), cut, schema)
 
 
 def kept_digest(kept: str = "kept") -> Column:

@@ -221,6 +221,12 @@ def fit(labelled: DataFrame, sample_rows: int = 8_000, landmarks: int = 32) -> T
     return model
 
 
+def scores_of(batch: pa.RecordBatch, model: ToxicityModel) -> list[float]:
+    """Scores of a batch's texts, worked out for some hundred texts at a time to bound memory."""
+    texts = texts_of(batch)
+    return [value for at in range(0, len(texts), 500) for value in model.scores(texts[at : at + 500])]
+
+
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text from 0 to 1; higher is likelier toxic.
 
@@ -229,14 +235,21 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def rate(batch: pa.RecordBatch) -> dict:
-        texts, scores = texts_of(batch), []
-        for at in range(0, len(texts), 500):
-            scores += model.scores(texts[at : at + 500])
-        return {"doc_id": batch.column("doc_id"), "score": pa.array(scores, pa.float64())}
+        return {"doc_id": batch.column("doc_id"), "score": pa.array(scores_of(batch, model), pa.float64())}
 
     return map_batches(documents.select("doc_id", "text"), rate, "doc_id long, score double")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents whose score is below ``threshold``, with all their columns."""
+
+    def keep(batch: pa.RecordBatch) -> dict:
+        clean = batch.filter(pa.array([value < threshold for value in scores_of(batch, model)], pa.bool_()))
+        return dict(zip(clean.schema.names, clean.columns))
+
+    return map_batches(documents, keep, documents.schema)
+
+
 def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled documents that are not held out."""
     known = labels.where(~held_out()).select("doc_id", "toxic")
