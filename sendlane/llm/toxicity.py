@@ -26,6 +26,7 @@ SENTENCE_END = re.compile(r"[.!?\n]+(?:\s|$)|\n+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 EDGE = "^"  # stands before the first letter of a word
 LONGEST = 24
+PORTION = 250  # texts split into words at a time
 SHARPNESS = 3  # similarities are raised to this power, which separates full matches from chance ones
 RELATED = 0.05
 
@@ -105,7 +106,7 @@ class ToxicityModel:
 
         A word that lacks a third of a landmark's letters is unlike it.
         """
-        if len(self._known) > 500_000:
+        if len(self._known) > 300_000:
             self._known.clear()
         new = sorted(words.difference(self._known), key=len)
         for at in range(0, len(new), 4096):
@@ -150,12 +151,15 @@ class ToxicityModel:
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray, most: int) -> list[str]:
     """Beginnings of words, of 4 to 8 letters, in many toxic texts and few clean ones; none begins with another."""
-    counts: tuple[Counter, Counter] = Counter(), Counter()
-    for text, bad in zip(texts, toxic):
-        counts[bool(bad)].update({EDGE + word[:n] for word in set(split_words(text)) for n in range(4, 9) if len(word) >= n})
-    clean, bad = counts
+
+    def marks(text: str) -> set[str]:
+        return {EDGE + word[:n] for word in set(split_words(text)) for n in range(4, 9) if len(word) >= n}
+
+    bad = Counter(mark for text, wrong in zip(texts, toxic) if wrong for mark in marks(text))
+    bad = {mark: n for mark, n in bad.items() if n >= 3 + toxic.sum() / 50}
+    clean = Counter(mark for text, wrong in zip(texts, toxic) if not wrong for mark in marks(text) if mark in bad)
     share = (toxic.sum() + 1) / ((~toxic).sum() + 1)
-    excess = {mark: n - 3 * share * clean[mark] for mark, n in bad.items() if n >= 3 + toxic.sum() / 50 and n > 6 * share * clean[mark]}
+    excess = {mark: n - 3 * share * clean[mark] for mark, n in bad.items() if n > 6 * share * clean[mark]}
     chosen: list[str] = []
     # Of marks in the same texts the longest says most.
     for mark in sorted(excess, key=lambda mark: (-excess[mark], -len(mark), mark)):
@@ -211,7 +215,7 @@ def fit(labelled: DataFrame, sample_rows: int = 8_000, landmarks: int = 32) -> T
     model = ToxicityModel(choose_landmarks(texts, toxic, landmarks))
     if not model.landmarks:
         return model
-    found = model.sentences(texts)
+    found = [rows for at in range(0, len(texts), PORTION) for rows in model.sentences(texts[at : at + PORTION])]
     x = np.concatenate([*found, np.zeros((1, len(model.landmarks)))]) @ model.nystroem
     y = np.append(np.repeat(np.where(toxic, 1, -1), [len(rows) for rows in found]), -1)
     model.weights = train_svm(x, y)[:-1]
@@ -222,9 +226,9 @@ def fit(labelled: DataFrame, sample_rows: int = 8_000, landmarks: int = 32) -> T
 
 
 def scores_of(batch: pa.RecordBatch, model: ToxicityModel) -> list[float]:
-    """Scores of a batch's texts, worked out for some hundred texts at a time to bound memory."""
+    """Scores of a batch's texts."""
     texts = texts_of(batch)
-    return [value for at in range(0, len(texts), 500) for value in model.scores(texts[at : at + 500])]
+    return [value for at in range(0, len(texts), PORTION) for value in model.scores(texts[at : at + PORTION])]
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
