@@ -3,7 +3,7 @@
 A passage of ``window`` words repeats only if its lightest short phrase does,
 by a fixed random order of phrases. So documents first exchange these phrases
 alone. Those in several documents are compiled into Aho-Corasick automata,
-one for each batch of documents that has them, which locate every occurrence
+one for each shard of documents that has them, which locate every occurrence
 in the whole texts. The windows around them are then compared in full.
 """
 
@@ -19,6 +19,7 @@ from sendlane.llm.batches import map_batches, stored, texts_of
 from sendlane.llm.words import mixed, sequence_hashes, word_hashes
 
 PHRASE = 4  # words; four 16-bit word codes make a 64-bit phrase
+SHARD = 16  # documents that share an automaton; its speed falls with the number of different first words
 
 
 def phrase_codes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,18 +74,19 @@ def suspect_windows(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id, at, content``: position and hash of the windows whose lightest phrase is among the text's ``phrases``."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        sought = np.unique(batch.column("phrases").flatten().to_numpy()).view(np.uint64)
-        automaton = compile_phrases(sought)
         places, contents = [], []
-        for words in word_hashes([text.encode() for text in texts_of(batch)]):
-            codes, phrases = phrase_codes(words)
-            weights = mixed(phrases)
-            located = np.full(len(weights), np.iinfo(np.uint64).max, dtype=np.uint64)
-            ends = np.fromiter((end for end, _ in automaton.iter(tuple(codes.tolist()))), dtype=np.int64)
-            located[ends - PHRASE + 1] = weights[ends - PHRASE + 1]
-            at = np.flatnonzero(lightest(weights, window) == lightest(located, window))
-            places.append(at)
-            contents.append(sequence_hashes(words, window)[at])
+        for start in range(0, batch.num_rows, SHARD):
+            shard = batch.slice(start, SHARD)
+            automaton = compile_phrases(np.unique(shard.column("phrases").flatten().to_numpy()).view(np.uint64))
+            for words in word_hashes([text.encode() for text in texts_of(shard)]):
+                codes, phrases = phrase_codes(words)
+                weights = mixed(phrases)
+                located = np.full(len(weights), np.iinfo(np.uint64).max, dtype=np.uint64)
+                firsts = np.fromiter((end for end, _ in automaton.iter(tuple(codes.tolist()))), dtype=np.int64) - PHRASE + 1
+                located[firsts] = weights[firsts]
+                at = np.flatnonzero(lightest(weights, window) == lightest(located, window))
+                places.append(at)
+                contents.append(sequence_hashes(words, window)[at])
         rows = np.repeat(np.arange(len(places)), [len(at) for at in places])
         return {
             "doc_id": batch.column("doc_id").take(pa.array(rows)),
