@@ -130,7 +130,7 @@ def _decode_raw(value: Column, now_ms: Column, parsed: Column | None) -> dict[st
         .when(created_type.isin(*_INTEGRAL_TYPES) | created_type.rlike(r"^DECIMAL\([0-9]+,0\)$"),
               F.try_variant_get(created, "$", "bigint"))
         .when(created_type == F.lit("STRING"),
-              F.when(created_text.rlike(r"^[0-9]+$"), created_text.try_cast("bigint")))
+              F.when(created_text.rlike(r"^[0-9]+\z"), created_text.try_cast("bigint")))
         .when(created_type.startswith("DECIMAL") | created_type.isin("DOUBLE", "FLOAT"),
               F.when(exact == F.floor(exact), exact.try_cast("bigint")))
         .otherwise(F.lit(None).cast("bigint"))

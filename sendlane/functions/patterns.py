@@ -39,11 +39,11 @@ ANNOUNCEMENT_MARKER = "concurrency range:"
 # Queue-flavour delivery line, any case:
 #   ... | Subject: <subject> | HTTP: 200 OK | Lag: <n>ms
 # Groups: 1 subject, 2 lag digits.  A negative lag does not match.
-QUEUE_DELIVERY = rf"(?iU)Subject:{WS}*([^|]+){WS}*\|.*?Lag:{WS}*([0-9]+)ms"
+QUEUE_DELIVERY = rf"(?isU)Subject:{WS}*([^|]+){WS}*\|.*?Lag:{WS}*([0-9]+)ms"
 
 # Worker announcement, any case:  Starting HighConsumers. Concurrency range: 5-10
 # Groups: 1 class word as written, 2 range.
-CONCURRENCY_ANNOUNCEMENT = rf"(?iU)Starting{WS}+(High|Low)Consumers.*?Concurrency range:{WS}*([0-9-]+)"
+CONCURRENCY_ANNOUNCEMENT = rf"(?isU)Starting{WS}+(High|Low)Consumers.*?Concurrency range:{WS}*([0-9-]+)"
 
 # Error rules: the topic analysis counts lines containing ERROR (case-sensitive),
 # the queue analysis lines containing "error" in any case.

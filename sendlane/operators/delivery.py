@@ -17,6 +17,7 @@ in-process and serve tests and replays of recorded traffic.
 from __future__ import annotations
 
 import base64
+import http.client
 import sys
 import time
 import urllib.error
@@ -25,7 +26,6 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ OUTCOME_FIELDS = [
 class HttpTransport:
     """POST a form-encoded request with Basic authorisation.
 
-    Both a connect and a request timeout are always set.
+    The timeout limits each wait for the network. A malformed reply is a network error.
     """
 
     def __init__(self, url: str, api_key: str, timeout_s: float = 10.0):
@@ -73,8 +73,8 @@ class HttpTransport:
                 return resp.status, (None if resp.status == 200 else body)
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
-            return None, str(getattr(exc, "reason", exc))
+        except (http.client.HTTPException, urllib.error.URLError, TimeoutError, OSError) as exc:
+            return None, str(getattr(exc, "reason", exc)) or type(exc).__name__
 
 
 class ReplayTransport:
@@ -91,32 +91,6 @@ class ReplayTransport:
         return status, (None if error is None or (isinstance(error, float) and pd.isna(error)) else error)
 
 
-class SeededFlakyTransport:
-    """A provider that fails a fixed share of attempts, decided by a hash of
-    (message id, attempt), so every run answers the same way.
-
-    Failures answer ``status`` with ``error`` as body; ``status=None`` makes
-    them network errors (no response).
-    """
-
-    def __init__(self, failure_share: float = 0.3, seed: int = 7, status: int | None = 503,
-                 error: str = "unavailable"):
-        self.failure_share = failure_share
-        self.seed = seed
-        self.status = status
-        self.error = error
-
-    def answer_all(self, requests: list[dict]) -> list[tuple[int | None, str | None]]:
-        return [self(r) for r in requests]
-
-    def __call__(self, request: dict) -> tuple[int | None, str | None]:
-        key = f"{request.get('message_id')}|{request.get('attempt')}"
-        draw = xxhash.xxh64_intdigest(key, seed=self.seed) / 2**64
-        if draw < self.failure_share:
-            return self.status, self.error
-        return 200, None
-
-
 def _send_partition(transport, max_in_flight: int):
     # In-process transports answer a whole chunk at once; network transports
     # are called from a thread pool with at most ``max_in_flight`` open.

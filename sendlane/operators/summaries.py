@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sendlane.operators.ordering import number_rows
 
-_RANGE = r"^([0-9]+)-([0-9]+)$"
+_RANGE = r"^([0-9]+)-([0-9]+)\z"
 
 
 def concurrency_bounds(concurrency: Column) -> tuple[Column, Column]:

@@ -3,11 +3,8 @@
 The record tables are first published to file-backed topics and queues in
 a fresh folder under the shared work folder (files of at most ``max_rows``
 records, like broker segments), then consumed as bounded streams with
-``availableNow`` triggers.  Jobs that send mail take a transport; without
-one they use :class:`~sendlane.operators.delivery.SeededFlakyTransport`, an
-in-process provider that fails a fixed, hash-chosen share of attempts, so
-runs are repeatable and no network is touched.  Pass an
-:class:`~sendlane.operators.delivery.HttpTransport` to send for real.
+``availableNow`` triggers.  Jobs that send mail need a transport, such as
+:class:`~sendlane.operators.delivery.HttpTransport`.
 """
 
 from __future__ import annotations
@@ -35,6 +32,7 @@ DEFAULT_LANES = [
     stream_delivery.Lane("high", HIGH_TOPIC, partitions=6, max_rows=2000, max_in_flight=50),
     stream_delivery.Lane("low", LOW_TOPIC, partitions=2, max_rows=10000, max_in_flight=200),
 ]
+ALL_TOPICS = stream_delivery.Lane("all", None, partitions=8, max_rows=10000, max_in_flight=50)
 # Queue lanes: worker counts as the upper bounds of the concurrency ranges.
 QUEUE_LANES = [
     stream_delivery.Lane("high", HIGH_TOPIC, partitions=10, max_rows=1000, max_in_flight=20),
@@ -153,23 +151,23 @@ def _topic_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 def delivery_stream(
     spark: SparkSession,
     data_dir: str,
-    transport=None,
+    transport,
     lane: stream_delivery.Lane | None = None,
     now_ms: int = REPORT_CLOCK_MS,
     out_dir: str | None = None,
     stage: bool = True,
 ) -> DataFrame:
-    """Deliver the high-priority topic as a stream, committing after each
-    batch.  Called again with the same ``out_dir`` and ``stage=False`` it
+    """Deliver every topic, or that of ``lane``, as a stream, committing after
+    each batch.  Called again with the same ``out_dir`` and ``stage=False`` it
     resumes from its checkpoint and only delivers records added since."""
     out_dir = out_dir or new_run_dir(spark, "delivery-stream")
-    lane = lane or DEFAULT_LANES[0]
+    lane = lane or ALL_TOPICS
     location = f"{out_dir}/topics"
     if stage:
         stage_topics(spark, data_dir, out_dir, lane.max_rows)
     stream = src.read_messages(spark, "topic", location, lane.topic, lane.max_rows)
     query = stream_delivery.delivery_stream(
-        stream, lane, transport or dlv.SeededFlakyTransport(), out_dir, f"{out_dir}/checkpoints/{lane.name}", now_ms)
+        stream, lane, transport, out_dir, f"{out_dir}/checkpoints/{lane.name}", now_ms)
     query.awaitTermination()
     return _topic_outcomes(spark, out_dir)
 
@@ -177,7 +175,7 @@ def delivery_stream(
 def run_lanes(
     spark: SparkSession,
     data_dir: str,
-    transport=None,
+    transport,
     lanes: list[stream_delivery.Lane] | None = None,
     queue_lanes: list[stream_delivery.Lane] | None = None,
     now_ms: int = REPORT_CLOCK_MS,
@@ -191,16 +189,16 @@ def run_lanes(
     out_dir = out_dir or new_run_dir(spark, "lanes")
     lanes = lanes or DEFAULT_LANES
     queue_lanes = queue_lanes or QUEUE_LANES
-    transport = transport or dlv.SeededFlakyTransport()
     topic_dir, queue_dir = f"{out_dir}/topic", f"{out_dir}/queue"
-    topics = stage_topics(spark, data_dir, topic_dir, min(lane.max_rows for lane in lanes))
-    queues = stage_queues(spark, data_dir, queue_dir, min(lane.max_rows for lane in queue_lanes))
+    topic_rows, queue_rows = (min(lane.max_rows for lane in some) for some in (lanes, queue_lanes))
+    topics = stage_topics(spark, data_dir, topic_dir, topic_rows)
+    queues = stage_queues(spark, data_dir, queue_dir, queue_rows)
     queries = stream_delivery.run_lanes(
-        spark, lambda lane: src.read_messages(spark, "topic", topics, lane.topic, lane.max_rows), lanes,
+        spark, lambda lane: src.read_messages(spark, "topic", topics, lane.topic, lane.max_rows, rows_per_file=topic_rows), lanes,
         transport, topic_dir, now_ms)
     queries += [
         stream_delivery.queue_delivery_stream(
-            src.read_messages(spark, "queue", queues, lane.topic, lane.max_rows), lane, transport, queue_dir,
+            src.read_messages(spark, "queue", queues, lane.topic, lane.max_rows, rows_per_file=queue_rows), lane, transport, queue_dir,
             max_attempts=1)
         for lane in queue_lanes
     ]
@@ -213,7 +211,7 @@ def run_lanes(
 def topic_delivery_job(
     spark: SparkSession,
     data_dir: str,
-    transport=None,
+    transport,
     lanes: list[stream_delivery.Lane] | None = None,
     now_ms: int = REPORT_CLOCK_MS,
     out_dir: str | None = None,
@@ -222,7 +220,8 @@ def topic_delivery_job(
     log each outcome as a consumer log line and record it; commit per batch."""
     out_dir = out_dir or new_run_dir(spark, "topic-delivery")
     lanes = lanes or DEFAULT_LANES
-    location = stage_topics(spark, data_dir, out_dir, min(lane.max_rows for lane in lanes))
+    file_rows = min(lane.max_rows for lane in lanes)
+    location = stage_topics(spark, data_dir, out_dir, file_rows)
 
     def log_batch(outcomes: DataFrame, lane: str, batch_id: int) -> None:
         # One folder per lane and batch, overwritten if the batch is replayed.
@@ -230,8 +229,8 @@ def topic_delivery_job(
         lines.select("line").write.mode("overwrite").text(f"{out_dir}/logs/lane={lane}/batch_id={batch_id}")
 
     queries = stream_delivery.run_lanes(
-        spark, lambda lane: src.read_messages(spark, "topic", location, lane.topic, lane.max_rows), lanes,
-        transport or dlv.SeededFlakyTransport(), out_dir, now_ms, on_outcomes=log_batch)
+        spark, lambda lane: src.read_messages(spark, "topic", location, lane.topic, lane.max_rows, rows_per_file=file_rows), lanes,
+        transport, out_dir, now_ms, on_outcomes=log_batch)
     stream_delivery.await_all(queries)
     return _topic_outcomes(spark, out_dir).select(*stream_delivery.ATTEMPT_COLUMNS, "lane")
 
@@ -239,7 +238,7 @@ def topic_delivery_job(
 def queue_delivery_job(
     spark: SparkSession,
     data_dir: str,
-    transport=None,
+    transport,
     lanes: list[stream_delivery.Lane] | None = None,
     max_attempts: int = 3,
     out_dir: str | None = None,
@@ -249,11 +248,11 @@ def queue_delivery_job(
     its message's final status."""
     out_dir = out_dir or new_run_dir(spark, "queue-delivery")
     lanes = lanes or QUEUE_LANES
-    location = stage_queues(spark, data_dir, out_dir, min(lane.max_rows for lane in lanes))
-    transport = transport or dlv.SeededFlakyTransport()
+    file_rows = min(lane.max_rows for lane in lanes)
+    location = stage_queues(spark, data_dir, out_dir, file_rows)
     queries = [
         stream_delivery.queue_delivery_stream(
-            src.read_messages(spark, "queue", location, lane.topic, lane.max_rows), lane, transport, out_dir,
+            src.read_messages(spark, "queue", location, lane.topic, lane.max_rows, rows_per_file=file_rows), lane, transport, out_dir,
             max_attempts)
         for lane in lanes
     ]
@@ -267,14 +266,13 @@ def queue_delivery_job(
 def retry_rounds(
     spark: SparkSession,
     data_dir: str,
-    transport=None,
+    transport,
     max_attempts: int = 3,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Resend the undelivered queue messages of the attempts table until each
     succeeds or reaches ``max_attempts``; per message, the final status."""
     out_dir = out_dir or new_run_dir(spark, "retry-rounds")
-    transport = transport or dlv.SeededFlakyTransport()
     records = load(spark, data_dir, "queue_records").withColumnRenamed("queue", "topic").withColumnRenamed(
         "enqueued_at", "timestamp").withColumn("key", F.lit(None).cast("string"))
     content = stream_delivery.queue_requests(records).drop("attempt")

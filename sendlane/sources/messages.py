@@ -7,7 +7,7 @@ Two transports are supported:
   Spark Kafka connector on the classpath and a reachable broker.
 * **File-backed topics and queues** – a folder partitioned by topic (or
   queue) name, each file holding at most ``max_rows`` records.  A stream
-  reads one file per micro-batch, so no batch exceeds ``max_rows``, and the
+  reads as many files per micro-batch as fit in its ``max_rows``, and the
   checkpoint records which files were consumed, like committed offsets.
 
 Whatever the transport, records are returned in one typed form:
@@ -101,21 +101,23 @@ def read_messages(
     spark: SparkSession,
     source: str,
     location: str,
-    name: str,
+    name: str | None,
     max_rows: int,
     kafka_options: dict[str, str] | None = None,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
-    """Stream the records of one topic or queue from the earliest position.
+    """Stream the records of one topic or queue, or of all (``name`` None), from the earliest position.
 
     ``source`` is ``"topic"`` or ``"queue"`` for file-backed folders written
     by :func:`publish_messages`, or ``"kafka"`` for a broker (``location`` is
-    the bootstrap servers).  Each micro-batch holds at most ``max_rows``.
+    the bootstrap servers).  Each micro-batch holds at most ``max_rows``:
+    as many files as fit, if they have up to ``rows_per_file`` records.
     """
     if source == "kafka":
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", location)
-            .option("subscribe", name)
+            .option("subscribePattern" if name is None else "subscribe", name or ".*")
             .option("startingOffsets", "earliest")
             .option("maxOffsetsPerTrigger", int(max_rows))
         )
@@ -130,11 +132,10 @@ def read_messages(
         return _typed_topic(raw)
     column = {"topic": "topic", "queue": "queue"}[source]
     schema = TOPIC_RECORD_SCHEMA if source == "topic" else QUEUE_RECORD_SCHEMA
-    data_schema = T.StructType([f for f in schema.fields if f.name != column])
-    raw = (
-        spark.readStream.schema(data_schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{location.rstrip('/')}/{column}={name}")
-        .withColumn(column, F.lit(name))
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, max_rows // (rows_per_file or max_rows)))
+    if name is None:
+        raw = reader.schema(schema).parquet(location)
+    else:
+        data_schema = T.StructType([f for f in schema.fields if f.name != column])
+        raw = reader.schema(data_schema).parquet(f"{location.rstrip('/')}/{column}={name}").withColumn(column, F.lit(name))
     return _typed_topic(raw) if source == "topic" else _typed_queue(raw)

@@ -21,26 +21,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, base_dir: str, name: str, cpu_heavy: bool = False) -> DataFrame:
-    """Read table ``name`` from ``base_dir``; projections and filters applied
-    later are pushed into the Parquet scan.
-
-    ``cpu_heavy`` marks a table about to go through per-row parsing (regex
-    or JSON); see :func:`spread_for_cpu`.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread_for_cpu(df) if cpu_heavy else df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A small file stored as one row group is read by a single task, leaving
-    the other cores idle during CPU-bound parsing.  Large inputs already
-    arrive in many splits and are returned unchanged, so no shuffle is
-    added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``base_dir``; later projections and filters are pushed into the Parquet scan."""
+    return spark.read.parquet(table_path(base_dir, name))

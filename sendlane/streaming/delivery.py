@@ -32,7 +32,7 @@ class Lane:
     """One priority lane: which topic or queue it consumes and how."""
 
     name: str
-    topic: str
+    topic: str | None  # None: every topic
     partitions: int
     max_rows: int
     max_in_flight: int = 50
@@ -181,6 +181,9 @@ def run_lanes(
 def await_all(queries: list) -> None:
     """Wait for every lane; if one fails, stop the others and re-raise."""
     try:
+        while any([q.isActive for q in queries]):
+            for q in queries:
+                q.awaitTermination(1)  # raises as soon as this lane has failed
         for q in queries:
             q.awaitTermination()
     finally:
@@ -223,9 +226,10 @@ def queue_batch_handler(lane: Lane, transport, out_dir: str, max_attempts: int):
         # The first send and every retry round read the same decoded batch.
         content = queue_requests(batch).drop("attempt").persist()
         try:
-            first = f"{base}/round=0"
-            send(content.withColumn("attempt", F.lit(1))).write.mode("overwrite").parquet(first)
-            history = spark.read.parquet(first)
+            # Overwrites the whole batch, so a replay leaves no round of the abandoned try.
+            first = send(content.withColumn("attempt", F.lit(1))).withColumn("round", F.lit(0))
+            first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("round").parquet(base)
+            history = spark.read.parquet(f"{base}/round=0")
             retry_rounds(content, history, send, max_attempts, base, start_round=1)
         finally:
             content.unpersist()

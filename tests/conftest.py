@@ -11,6 +11,22 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def flaky():
+    """Make transports that fail a share of attempts, chosen by the message and attempt, and answer the rest with 200."""
+
+    def transport(share=0.3, status=503, error="unavailable"):
+        def answer(request):
+            import zlib
+
+            draw = zlib.crc32(f"{request['message_id']}|{request['attempt']}".encode()) / 2**32
+            return (status, error) if draw < share else (200, None)
+
+        return answer
+
+    return transport
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -189,3 +189,18 @@ def test_totals_attach_to_every_row_of_their_run(spark):
     report = groups.where("total_mails > 0").select(F.lit(5).cast("bigint").alias("report_id"), "topic")
     rows = rep.attach_run_totals(report, totals).collect()
     assert sorted((r.topic, r.grand_total_mails, r.total_errors) for r in rows) == [("high", 5, 5), ("low", 5, 5)]
+
+
+def test_ranks_are_complete_on_many_rows(spark):
+    from sendlane.operators.ordering import number_rows
+
+    rows = spark.range(600_000).selectExpr("xxhash64(id) % 1000003 AS a", "repeat('x', int(id % 50)) AS b", "id")
+    ranked = number_rows(rows, [F.col("a"), F.col("id")], name="rank", partitions=8).selectExpr(
+        "*", "rank - lag(rank) OVER (ORDER BY a, id) AS step")
+    assert ranked.selectExpr("count(*)", "min(rank)", "max(rank)", "min(step)", "max(step)").first()[:] == (600_000, 1, 600_000, 1, 1)
+
+
+def test_a_missing_log_uses_no_run_id(spark, tmp_path):
+    with pytest.raises(Exception):
+        R.topic_report_job(spark, str(tmp_path / "none"), out_dir=str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

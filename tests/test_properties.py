@@ -5,19 +5,54 @@ every run sees the same cases).
 """
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from sendlane.functions.columns import ms_to_report_seconds, strip_ws
 from sendlane.operators import logs as ops
 
-# Plain-Python statements of the two delivery-line rules.
-TOPIC_LINE = re.compile(
-    r"Topic:\s*(?P<topic>[^|]+)\s*\|\s*Consumer:\s*(?P<consumer>[^|]+)\s*\|\s*Sent to:\s*[^|]+\s*\|\s*"
-    r"Created:\s*(?P<created>[0-9]+)\s*\|\s*Sent:\s*(?P<sent>[0-9]+)"
-)
-QUEUE_LINE = re.compile(r"Subject:\s*(?P<subject>[^|]+)\s*\|.*?Lag:\s*(?P<lag>[0-9]+)ms", re.IGNORECASE)
+DIGITS = "0123456789"
+
+
+def after(label, part, ignore_case=False):
+    """What follows ``label`` in ``part``, without leading white space, or None."""
+    at = (part.lower().find(label.lower()) if ignore_case else part.find(label))
+    return None if at < 0 else part[at + len(label):].lstrip()
+
+
+def leading_number(text):
+    digits = text[: len(text) - len(text.lstrip(DIGITS))] if text else ""
+    return int(digits) if digits else None
+
+
+def topic_delivery(line):
+    """Topic, consumer, creation and send time of five neighbouring labelled fields, else None."""
+    parts = line.split("|")
+    for i in range(len(parts) - 4):
+        topic = after("Topic:", parts[i])
+        rest = [after(label, part.lstrip()) if part.lstrip().startswith(label) else None
+                for label, part in zip(("Consumer:", "Sent to:", "Created:", "Sent:"), parts[i + 1 : i + 5])]
+        if topic is None or None in rest or not parts[i].split("Topic:", 1)[1]:
+            continue
+        created, sent = leading_number(rest[2]), leading_number(rest[3])
+        if created is not None and sent is not None and rest[2].lstrip(DIGITS).strip() == "":
+            return topic.strip(), rest[0].strip(), created, sent
+    return None
+
+
+def queue_delivery(line):
+    """Subject and lag of a line with a subject field and, after it, a lag in ms."""
+    parts = line.split("|")
+    for i, part in enumerate(parts[:-1]):
+        subject = after("Subject:", part, ignore_case=True)
+        lag = after("Lag:", "|".join(parts[i + 1 :]), ignore_case=True)
+        if subject is not None and part.lower().split("subject:", 1)[1] and lag:
+            number = leading_number(lag)
+            if number is not None and lag.lstrip(DIGITS).lower().startswith("ms"):
+                return subject.strip(), number
+    return None
+
+
 SPACES = [" ", "  ", "\t", "\r", "\u00a0", "\u3000", "\x1f", "\u2009", ""]
 LONG_MAX = 2**63 - 1
 
@@ -63,18 +98,15 @@ def _topic_line(rng):
     return f"2024-03-09 01:48:44 INFO  x.Sender - {body}" + rng.choice(["", "\r", " tail | Sent: 7"])
 
 
-def test_topic_parsing_matches_python_regex(spark):
+def test_topic_parsing_matches_field_by_field_reading(spark):
     rng = random.Random(7)
     lines = [_topic_line(rng) for _ in range(4000)]
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "log_file string, line_no long, line string")
     got = {r.line_no: r for r in ops.parse_topic_log(df).collect()}
     for i, line in enumerate(lines):
-        m = TOPIC_LINE.search(line)
-        expected = None
-        if m:
-            created, sent = int(m["created"]), int(m["sent"])
-            if created <= LONG_MAX and sent <= LONG_MAX:
-                expected = (m["topic"].strip(), m["consumer"].strip(), created, sent)
+        expected = topic_delivery(line)
+        if expected and max(expected[2:]) > LONG_MAX:
+            expected = None
         row = got.get(i)
         actual = (row.topic, row.consumer, row.created_ms, row.sent_ms) if row else None
         assert actual == expected, (line, actual, expected)
@@ -89,20 +121,19 @@ def _queue_line(rng):
     label = rng.choice(["Subject:", "subject:", "SUBJECT:"])
     lag_label = rng.choice(["Lag:", "lag:", "LAG:"])
     unit = rng.choice(["ms", "MS", "s"])
-    return (f"2024-03-04 00:00:01 INFO  - | From: s | To: a | {label}{sp()}{subject}{sp()}| HTTP: 200 OK |"
+    return (f"2024-03-04 00:00:01 INFO  - | From: s | To: a | {label}{sp()}{subject}{sp()}| HTTP: 200{rng.choice([" ", chr(13), chr(0x85)])}OK |"
             f" {lag_label}{sp()}{lag}{unit}")
 
 
-def test_queue_parsing_matches_python_regex(spark):
+def test_queue_parsing_matches_field_by_field_reading(spark):
     rng = random.Random(9)
     lines = [_queue_line(rng) for _ in range(4000)]
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "log_file string, line_no long, line string")
     got = {r.line_no: r for r in ops.parse_queue_log(df).collect()}
     for i, line in enumerate(lines):
-        m = QUEUE_LINE.search(line)
-        expected = None
-        if m and int(m["lag"]) <= LONG_MAX:
-            expected = (m["subject"].strip(), int(m["lag"]))
+        expected = queue_delivery(line)
+        if expected and expected[1] > LONG_MAX:
+            expected = None
         row = got.get(i)
         actual = (row.subject, row.lag_ms) if row else None
         assert actual == expected, (line, actual, expected)

@@ -4,7 +4,6 @@ and delivery records every attempt."""
 import pytest
 from pyspark.sql import functions as F
 
-from sendlane.operators import delivery as dlv
 from sendlane.operators import logs as log_ops
 from sendlane.plans import delivery as D
 from sendlane.plans import messages as M
@@ -82,21 +81,21 @@ def test_intake_stream_equals_batch(spark, request, folder, tmp_path):
                                                     sum(not b.valid for b in mine))
 
 
-def test_delivery_resumes_without_loss_or_repeats(spark, sf_small, tmp_path):
+def test_delivery_resumes_without_loss_or_repeats(spark, sf_small, flaky, tmp_path):
     out_dir = str(tmp_path / "d")
     lane = Lane("high", "high-priority-mails", partitions=3, max_rows=20)
     records = spark.read.parquet(f"{sf_small}/topic_records.parquet").where("topic = 'high-priority-mails'")
     first, second = records.where("offset % 2 = 0"), records.where("offset % 2 = 1")
     src.publish_messages(first, f"{out_dir}/topics", "topic", lane.max_rows)
-    D.delivery_stream(spark, sf_small, lane=lane, out_dir=out_dir, stage=False)
+    D.delivery_stream(spark, sf_small, flaky(), lane=lane, out_dir=out_dir, stage=False)
     src.publish_messages(second, f"{out_dir}/topics", "topic", lane.max_rows)
-    out = D.delivery_stream(spark, sf_small, lane=lane, out_dir=out_dir, stage=False).collect()
+    out = D.delivery_stream(spark, sf_small, flaky(), lane=lane, out_dir=out_dir, stage=False).collect()
     valid = M.decode_messages(spark, sf_small).where("valid AND topic = 'high-priority-mails'")
     assert sorted(r.message_id for r in out) == sorted(r.message_id for r in valid.collect())
 
 
-def test_lanes_keep_a_key_on_one_consumer(spark, sf_medium, tmp_path):
-    both = D.run_lanes(spark, sf_medium, out_dir=str(tmp_path / "lanes"))
+def test_lanes_keep_a_key_on_one_consumer(spark, sf_medium, flaky, tmp_path):
+    both = D.run_lanes(spark, sf_medium, flaky(), out_dir=str(tmp_path / "lanes"))
     assert {r.flavour for r in both.select("flavour").distinct().collect()} == {"topic", "queue"}
     queue_ids = {r.message_id for r in both.where("flavour = 'queue'").collect()}
     assert queue_ids == {r.message_id for r in spark.read.parquet(f"{sf_medium}/queue_records.parquet").collect()}
@@ -117,8 +116,8 @@ def test_replayed_responses_are_recorded(spark, sf_small, tmp_path):
     assert all((r.sent_ms is None) == (r.status is None) for r in out)
 
 
-def test_queue_delivery_retries_until_limit(spark, sf_small, tmp_path):
-    transport = dlv.SeededFlakyTransport(failure_share=0.5, seed=3)
+def test_queue_delivery_retries_until_limit(spark, sf_small, flaky, tmp_path):
+    transport = flaky(0.5)
     out = D.queue_delivery_job(spark, sf_small, transport=transport, max_attempts=2,
                                out_dir=str(tmp_path / "q")).collect()
     per = {}
@@ -135,10 +134,10 @@ def test_queue_delivery_retries_until_limit(spark, sf_small, tmp_path):
 
 
 @pytest.mark.parametrize("status,outcome", [(202, "http_failure"), (429, "http_failure"), (None, "network_failure")])
-def test_failed_sends_are_recorded_and_the_stream_advances(spark, sf_small, tmp_path, status, outcome):
+def test_failed_sends_are_recorded_and_the_stream_advances(spark, sf_small, flaky, tmp_path, status, outcome):
     out_dir = str(tmp_path / "f")
     lane = Lane("high", "high-priority-mails", partitions=2, max_rows=50)
-    transport = dlv.SeededFlakyTransport(failure_share=1.0, status=status, error="request timed out")
+    transport = flaky(1.0, status, "request timed out")
     first = D.delivery_stream(spark, sf_small, transport=transport, lane=lane, out_dir=out_dir).collect()
     assert first and {r.status for r in first} == {status}
     assert all((r.sent_ms is None) == (status is None) for r in first)
@@ -149,9 +148,9 @@ def test_failed_sends_are_recorded_and_the_stream_advances(spark, sf_small, tmp_
     assert again.count() == len(first)
 
 
-def test_topic_delivery_job_logs_every_outcome(spark, sf_small, tmp_path):
+def test_topic_delivery_job_logs_every_outcome(spark, sf_small, flaky, tmp_path):
     out_dir = str(tmp_path / "t")
-    outcomes = D.topic_delivery_job(spark, sf_small, out_dir=out_dir).collect()
+    outcomes = D.topic_delivery_job(spark, sf_small, flaky(), out_dir=out_dir).collect()
     logs = spark.read.text(f"{out_dir}/logs").select(
         F.lit("delivery.log").alias("log_file"), F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"))
@@ -198,3 +197,41 @@ def test_intake_counts_resume_without_loss_or_repeats(spark, sf_medium, tmp_path
     batch = M.decode_messages(spark, sf_medium).groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v")).collect()
     assert got == {r.topic: (r.n, r.v, r.n - r.v) for r in batch}
+
+
+def test_every_topic_is_delivered(spark, sf_small, flaky, tmp_path):
+    out = D.delivery_stream(spark, sf_small, flaky(), out_dir=str(tmp_path / "all"))
+    valid = M.decode_messages(spark, sf_small).where("valid")
+    assert sorted(r.message_id for r in out.collect()) == sorted(r.message_id for r in valid.collect())
+
+
+def test_lanes_have_their_own_batch_size(spark, sf_medium, flaky, tmp_path):
+    lanes = [Lane("high", "high-priority-mails", 2, max_rows=50), Lane("low", "low-priority-mails", 2, max_rows=400)]
+    out = D.topic_delivery_job(spark, sf_medium, flaky(), lanes=lanes, out_dir=str(tmp_path / "sizes"))
+    largest = {r.lane: r.n for r in out.groupBy("lane", "batch_id").count().groupBy("lane").agg(F.max("count").alias("n")).collect()}
+    assert largest["high"] <= 50 < largest["low"] <= 400
+
+
+def test_a_replayed_queue_batch_keeps_no_old_attempt(spark, sf_small, flaky, tmp_path):
+    from sendlane.streaming.delivery import queue_batch_handler
+
+    lane = Lane("high", "high-priority-mails", 2, max_rows=50)
+    records = spark.read.parquet(f"{sf_small}/queue_records.parquet").limit(20).selectExpr(
+        "message_id", "queue as topic", "null as key", "value", "enqueued_at as timestamp").persist()
+    for share in (1.0, 0.0):
+        queue_batch_handler(lane, flaky(share), str(tmp_path), 3)(records, 0)
+    attempts = spark.read.parquet(f"{tmp_path}/outcomes").collect()
+    assert len(attempts) == records.count() and {(r.attempt, r.status) for r in attempts} == {(1, 200)}
+
+
+def test_a_malformed_reply_is_a_network_error(monkeypatch):
+    import http.client
+    import urllib.request
+
+    from sendlane.operators.delivery import HttpTransport
+
+    def reply(*args, **kwargs):
+        raise http.client.BadStatusLine("nonsense")
+
+    monkeypatch.setattr(urllib.request, "urlopen", reply)
+    assert HttpTransport("http://mail.example", "key")({"form": "a=b"}) == (None, "nonsense")
