@@ -16,6 +16,7 @@ import sendlane
 from sendlane.session import new_run_dir
 
 ARCHIVE = "sendlane-workers.zip"
+PORTION = 1000  # rows that Python code works on at a time, which bounds its memory
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -39,12 +40,12 @@ def in_workers(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
-    """Apply ``work`` to every Arrow batch of ``df``. It returns the columns of ``schema`` by name."""
+    """Apply ``work`` to ``df``, up to ``PORTION`` rows at a time. It returns the columns of ``schema`` by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(work(batch))
+            for start in range(0, batch.num_rows, PORTION):
+                yield pa.RecordBatch.from_pydict(work(batch.slice(start, PORTION)))
 
     return in_workers(df, run, schema)
 

@@ -9,7 +9,7 @@ import numpy as np
 
 SPACES = b" \t\n\x0b\x0c\r"
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -37,7 +37,7 @@ def _hashes_of_group(group: list[bytes]) -> Iterator[np.ndarray]:
     codes, space = _tables()
     data = np.frombuffer(b" ".join([b"", *group, b""]), dtype=np.uint8)
     # Each word is a difference of running sums of byte codes times powers, moved to the same power.
-    size = 1 << (len(data)).bit_length()
+    size = max(2 * GROUP_BYTES, 1 << len(data).bit_length())
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[data] * _powers(size, STEP)[: len(data)], dtype=np.uint64)])
     edges = np.flatnonzero(np.diff(space[data]))
     starts, ends = edges[::2] + 1, edges[1::2] + 1
