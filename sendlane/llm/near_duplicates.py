@@ -20,6 +20,7 @@ from sendlane.llm.batches import map_batches, stored, texts_of
 from sendlane.llm.words import mixed, sequence_hashes, word_hashes
 
 TREES, PATH = 16, 8
+PIVOTS = 8
 
 
 def prefix_length(similarity: float, recall: float) -> int:
@@ -148,14 +149,26 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, r
     to_leader = met.where("doc_id > leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(similar(to_leader, classes, least), "links_to_first")
 
-    # A text unlike the first of its group can still be like any other there.
-    apart = met.where("doc_id > leader").join(links.toDF("leader", "doc_id"), ["leader", "doc_id"], "left_anti")
-    others = met.where("doc_id > leader").select("key", F.col("doc_id").alias("other"))
+    # A text unlike the first of its group may still be like others there. Most such texts join it through one of
+    # a few texts that are like the first; only the rest are compared with the whole group.
+    members = met.where("doc_id > leader")
+    first_links = links.toDF("leader", "doc_id")
+    apart = stored(members.join(first_links, ["leader", "doc_id"], "left_anti").select("key", "doc_id"), "apart")
+    chosen = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(PIVOTS)]
+    pivots = members.join(first_links, ["leader", "doc_id"]).groupBy("key").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+    tried = stored(
+        apart.join(pivots, "key").withColumn("pivot", F.explode("pivots"))
+        .select("key", "doc_id", F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")),
+        "tried",
+    )
+    through = stored(similar(tried.select("a", "b").distinct(), classes, least), "links_to_pivots")
+    apart = apart.join(tried.join(through, ["a", "b"]).select("key", "doc_id").distinct(), ["key", "doc_id"], "left_anti")
+    others = members.select("key", F.col("doc_id").alias("other"))
     further = (
         apart.join(others, "key").where("doc_id != other")
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     )
-    links = stored(links.union(similar(further, classes, least)).distinct(), "all_links")
+    links = stored(links.union(through).union(similar(further, classes, least)).distinct(), "all_links")
 
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     connected = smallest_connected(links).withColumnRenamed("doc_id", "first")
