@@ -13,7 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sendlane.llm.batches import map_batches, stored, texts_of
@@ -105,6 +105,39 @@ def similar(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return map_batches(with_column(likely, "shingles"), compare, "a long, b long, alike boolean").where("alike").drop("alike")
 
 
+def rarest_shingles(classes: DataFrame, least: float) -> DataFrame:
+    """``doc_id, size, shingle, at``: each text's rarest shingles among these texts, numbered from 0.
+
+    They are just so many that two texts without a common one are less than ``least`` similar.
+    """
+
+    def work(batch: pa.RecordBatch) -> dict:
+        sets = [np.frombuffer(found, np.int32) for found in batch.column("shingles").to_pylist()]
+        sizes = np.array([len(found) for found in sets])
+        return {
+            "doc_id": batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+            "size": pa.array(np.repeat(sizes, sizes), pa.int32()), "shingle": pa.array(np.concatenate(sets)),
+        }
+
+    rows = map_batches(classes.select("doc_id", "shingles"), work, "doc_id long, size int, shingle int")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("doc_id").orderBy("n", "shingle")
+    ranked = rows.join(counts, "shingle").withColumn("at", F.row_number().over(order) - 1).drop("n")
+    return ranked.where(F.col("at") <= F.col("size") * (1 - least) + 1e-6)
+
+
+def sharing_rarest(rare: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of an ``apart`` text and one of another class that may be similar by their rarest shingles.
+
+    All shingles are in one order, so texts have in common at most what follows their first common one.
+    """
+    x, y = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in rare.columns if c != "shingle")) for side in "xy")
+    needed = (F.col("x_size") + F.col("y_size")) * (least / (1 + least)) - 1e-6
+    enough = (F.col("x_size") - F.col("x_at") >= needed) & (F.col("y_size") - F.col("y_at") >= needed)
+    pairs = x.where("x_apart").join(y, "shingle").where(enough & F.expr("x_class_id != y_class_id"))
+    return pairs.select(F.least("x_doc_id", "y_doc_id").alias("a"), F.greatest("x_doc_id", "y_doc_id").alias("b")).distinct()
+
+
 def smallest_connected(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every end of the links ``a, b``: the smallest id it is connected with.
 
@@ -162,13 +195,18 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, r
         "tried",
     )
     through = stored(similar(tried.select("a", "b").distinct(), classes, least), "links_to_pivots")
-    apart = apart.join(tried.join(through, ["a", "b"]).select("key", "doc_id").distinct(), ["key", "doc_id"], "left_anti")
-    others = members.select("key", F.col("doc_id").alias("other"))
-    further = (
-        apart.join(others, "key").where("doc_id != other")
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    )
-    links = stored(links.union(through).union(similar(further, classes, least)).distinct(), "all_links")
+    links = stored(links.union(through).distinct(), "first_links")
+
+    # Texts that links connect are in one class already. Others in the same groups are compared where they share rare shingles.
+    placed = met.join(smallest_connected(links), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    placed = stored(placed, "placed")
+    main = placed.where("doc_id = leader").select("key", F.col("class_id").alias("main"))
+    outside = stored(placed.join(main, "key").where("class_id != main").select("key", "doc_id"), "outside")
+    mixed_groups = placed.join(outside.select("key").distinct(), "key", "left_semi").select("doc_id", "class_id").distinct()
+    known = mixed_groups.join(outside.select("doc_id", F.lit(True).alias("apart")).distinct(), "doc_id", "left").fillna(False, ["apart"])
+    rare = stored(rarest_shingles(classes.join(known, "doc_id", "left_semi"), least).join(known, "doc_id"), "rare")
+    further = sharing_rarest(rare, least)
+    links = stored(links.union(similar(further, classes, least)).distinct(), "all_links")
 
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     connected = smallest_connected(links).withColumnRenamed("doc_id", "first")
