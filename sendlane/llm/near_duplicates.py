@@ -21,6 +21,7 @@ from sendlane.llm.words import mixed, sequence_hashes, word_hashes
 
 TREES, PATH = 16, 8
 PIVOTS = 8
+BLOCK_TEXTS, BLOCK_BYTES = 256, 4 << 20  # of one class that are compared with as many others at a time
 
 
 def prefix_length(similarity: float, recall: float) -> int:
@@ -160,16 +161,59 @@ def smallest_connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def alike_in_blocks(left: list[np.ndarray], right: list[np.ndarray], least: float) -> np.ndarray:
+    """Whether each shingle set of ``left`` is at least ``least`` similar to each of ``right``."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)))
+    for at in range(0, len(both), 4096):
+        part = both[at : at + 4096]
+        x, y = (np.array([np.isin(part, found, assume_unique=True) for found in side], dtype=np.float32) for side in (left, right))
+        common += x @ y.T
+    sizes = np.add.outer([len(found) for found in left], [len(found) for found in right])
+    return common >= least * (sizes - common)
+
+
+def count_links(members: DataFrame, least: float) -> DataFrame:
+    """``doc_id, n_links``: how many texts of its ``class_id`` each text is at least ``least`` similar to, if any.
+
+    Every two texts of a class are compared. Large classes are dealt into
+    blocks, and each pair of blocks is one piece of work.
+    """
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES))
+    several = members.groupBy("class_id").agg(F.count("*").alias("n"), blocks.alias("blocks")).where("n > 1").drop("n")
+    placed = members.join(several, "class_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = met.groupBy("class_id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
+        F.collect_list("doc_id").alias("ids"), F.collect_list("block").alias("places"), F.collect_list("shingles").alias("sets")
+    )
+
+    def count(batch: pa.RecordBatch) -> dict:
+        doc_ids, counts = [], []
+        for x, y, ids, places, sets in zip(*(batch.column(name) for name in ("x", "y", "ids", "places", "sets"))):
+            ids, first = np.array(ids.as_py()), np.array(places.as_py()) == x.as_py()
+            found = [np.frombuffer(one, np.uint32) for one in sets.as_py()]
+            left = [one for one, inside in zip(found, first) if inside]
+            right = left if x == y else [one for one, inside in zip(found, first) if not inside]
+            if left and right:
+                alike = alike_in_blocks(left, right, least)
+                doc_ids.append(ids[first])
+                counts.append(alike.sum(axis=1) - (x == y))
+                if x != y:
+                    doc_ids.append(ids[~first])
+                    counts.append(alike.sum(axis=0))
+        return {"doc_id": pa.array(np.concatenate([np.zeros(0, np.int64), *doc_ids])), "n": pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))}
+
+    return map_batches(pairs, count, "doc_id long, n long").groupBy("doc_id").agg(F.sum("n").alias("n_links"))
+
+
 def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, recall: float = 0.998) -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of at least ``least``.
 
     A shingle is ``length`` consecutive words in lower case; a shorter text is
     one shingle. Returns ``doc_id, class_id, n_links``, one row for each input
     row. ``class_id`` is the smallest id of the texts that links connect, and
-    ``n_links`` the number of different texts found similar. Texts that are
-    all alike need no comparison with each other once each is like their
-    first, so large groups have a link each and not one for every pair. Null
-    and empty texts are classes of their own.
+    ``n_links`` the number of different texts that the text is similar to.
+    Null and empty texts are classes of their own.
     """
     described = stored(describe(documents, length, prefix_length(least, recall)), "described")
     first = described.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
@@ -208,8 +252,10 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, r
     further = sharing_rarest(rare, least)
     links = stored(links.union(similar(further, classes, least)).distinct(), "all_links")
 
-    counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
-    connected = smallest_connected(links).withColumnRenamed("doc_id", "first")
+    # Connecting a class takes few of its links, so they are counted afterwards.
+    members = stored(smallest_connected(links), "members")
+    counts = count_links(classes.select("doc_id", "shingles").join(members, "doc_id"), least).withColumnRenamed("doc_id", "first")
+    connected = members.withColumnRenamed("doc_id", "first")
     return copies.join(connected, "first", "left").join(counts, "first", "left").select(
         "doc_id", F.coalesce("class_id", "first", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -41,6 +41,18 @@ def test_near_duplicates_share_a_class(table, prose):
     assert near_duplicates(table([])).count() == 0
 
 
+def test_every_link_of_a_large_group_is_counted(table, prose):
+    base = prose("a", 200)
+    texts = [base] + [[*base[:i], f"new{n}", *base[i + 1 :]] for n in range(3) for i in range(0, 200, 2)]
+    apart = [[*base[:at], *prose(f"own{at}_", 14), *base[at + 14 :]] for at in (10, 150)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts + apart)]
+    sets = [{tuple(words[i : i + 5]) for i in range(196)} for words in texts + apart]
+    expected = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    found = near_duplicates(table(rows)).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+    assert {r.class_id for r in found} == {0} and expected[1] >= 300 > expected[302]
+
+
 def test_long_chains_are_connected(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "a long, b long")
     labels = {r.doc_id: r.class_id for r in smallest_connected(links).collect()}
