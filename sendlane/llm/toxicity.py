@@ -2,7 +2,9 @@
 
 The kernel compares a word with a landmark string by their common letter
 subsequences. Gaps only lower the similarity, so an insult with inserted or
-repeated letters stays close to its landmark. Landmarks are the strings that
+repeated letters stays close to its landmark. Words are also read without marks
+and by every second or third letter, so that one with others evenly in between
+is as close as the plain insult. Landmarks are the strings that
 best separate toxic from clean training texts. A sentence is described by its
 words' summed similarities to each landmark, mapped by the Nyström method, and a
 linear support vector machine is trained on these sentences. A text's score
@@ -29,6 +31,7 @@ LONGEST = 24
 PORTION = 250  # texts split into words at a time
 SHARPNESS = 3  # similarities are raised to this power, which separates full matches from chance ones
 RELATED = 0.05
+WIDEST = 3  # a word is also read by every second and by every third of its letters
 
 
 def split_words(sentence: str) -> list[str]:
@@ -37,6 +40,12 @@ def split_words(sentence: str) -> list[str]:
     return [word for piece in joined.split() if (word := piece.strip(".,;:!?*#$%&|'\"()[]<>-_=+~"))]
 
 
+def readings(word: str) -> list[str]:
+    """The word, and what it may hide: its letters without marks between them, or with as many others between any two."""
+    plain = "".join(filter(str.isalnum, word))
+    return [word, *([plain] if plain != word else []), *(word[::step] for step in range(2, WIDEST + 1) if len(word) > 3 * step)]
+
+
 def letters(words: list[str]) -> np.ndarray:
     """Code points of each word after ``EDGE``, one row each, padded with zeros."""
     width = max((len(word) for word in words), default=0) + 1
@@ -112,7 +121,10 @@ class ToxicityModel:
         for at in range(0, len(new), 4096):
             some = new[at : at + 4096]
             self._known.update(dict.fromkeys(some))
-            pieces = [(word, word[i : i + LONGEST]) for word in some for i in range(0, max(len(word) - LONGEST // 2, 1), LONGEST // 2)]
+            pieces = [
+                (word, reading[i : i + LONGEST])
+                for word in some for reading in readings(word) for i in range(0, max(len(reading) - LONGEST // 2, 1), LONGEST // 2)
+            ]
             shared = self._bags(letters([piece for _, piece in pieces])).astype(np.float32) @ self._mark_letters.T.astype(np.float32)
             close = np.flatnonzero((shared >= 0.67 * self._mark_letters.sum(axis=1)).any(axis=1))
             if len(close):

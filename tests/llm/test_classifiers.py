@@ -39,6 +39,13 @@ def test_kernel_tolerates_gaps_and_insertions():
     assert exact == 1 and doubled == 1 and 0 < inserted < 1 and other == 0
 
 
+def test_split_insults_score_like_whole_ones(spark, larger):
+    model = toxicity.fit_on_labels(queries.read(spark, larger, "documents"), queries.read(spark, larger, "labels"))
+    # Sentences made up for this test.
+    whole, *split = model.scores([f"You are such an {word} today." for word in ("idiot", "i-d-i-o-t", "ixdxixoxt", "i--d--i--o--t", "id-iot")])
+    assert whole >= 0.3 and split == pytest.approx([whole] * 4)
+
+
 def test_toxicity_of_odd_texts(spark, table):
     documents = table([(1, None), (2, ""), (3, "x" * 100_000), (4, "plain words")], extra="score")
     scores = [r.score for r in toxicity.score(documents, toxicity.ToxicityModel(["^rascal"], slopes=[1.0, 1.0])).collect()]
