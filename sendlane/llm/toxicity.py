@@ -4,8 +4,8 @@ The kernel compares a word with a landmark string by their common letter
 subsequences. Gaps only lower the similarity, so an insult with inserted or
 repeated letters stays close to its landmark. Words are also read without marks
 and by every second or third letter, so that one with others evenly in between
-is as close as the plain insult. Landmarks are the strings that
-best separate toxic from clean training texts. A sentence is described by its
+is as close as the plain insult. Landmarks are strings that toxic training texts
+have more often than chance explains. A sentence is described by its
 words' summed similarities to each landmark, mapped by the Nyström method, and a
 linear support vector machine is trained on these sentences. A text's score
 rises with its most suspicious sentence and with the sum of all of them.
@@ -32,6 +32,8 @@ PORTION = 250  # texts split into words at a time
 SHARPNESS = 3  # similarities are raised to this power, which separates full matches from chance ones
 RELATED = 0.05
 WIDEST = 3  # a word is also read by every second and by every third of its letters
+FEWEST = 4  # toxic texts that a landmark is in
+CHANCE = 1  # landmarks expected among marks that are as frequent in clean texts
 
 
 def split_words(sentence: str) -> list[str]:
@@ -162,21 +164,45 @@ class ToxicityModel:
 
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray, most: int) -> list[str]:
-    """Beginnings of words, of 4 to 8 letters, in many toxic texts and few clean ones; none begins with another."""
+    """Beginnings of words, of 4 to 8 letters, that are in toxic texts more often than chance explains; none begins with another.
+
+    Those in toxic texts without a landmark come first, so that the insults of
+    a rare language or source get theirs.
+    """
 
     def marks(text: str) -> set[str]:
         return {EDGE + word[:n] for word in set(split_words(text)) for n in range(4, 9) if len(word) >= n}
 
     bad = Counter(mark for text, wrong in zip(texts, toxic) if wrong for mark in marks(text))
-    bad = {mark: n for mark, n in bad.items() if n >= 3 + toxic.sum() / 50}
+    bad = {mark: n for mark, n in bad.items() if n >= FEWEST}
     clean = Counter(mark for text, wrong in zip(texts, toxic) if not wrong for mark in marks(text) if mark in bad)
     share = (toxic.sum() + 1) / ((~toxic).sum() + 1)
-    excess = {mark: n - 3 * share * clean[mark] for mark, n in bad.items() if n > 6 * share * clean[mark]}
+
+    def surprise(n: int, others: int) -> float:
+        """How unlikely so many toxic texts are among all with a mark: minus the logarithm of a bound of the probability."""
+        rate = toxic.mean()
+        return n * math.log(n / (n + others) / rate) + (others and others * math.log(others / (n + others) / (1 - rate)))
+
+    excess = {
+        mark: n - 3 * share * clean[mark] for mark, n in bad.items()
+        if n > 6 * share * clean[mark] and surprise(n, clean[mark]) > math.log(len(bad) / CHANCE)
+    }
+    places: dict[str, list[int]] = {mark: [] for mark in excess}
+    for i in np.flatnonzero(toxic):
+        for mark in marks(texts[i]) & excess.keys():
+            places[mark].append(i)
+    without = toxic.copy()
+
+    def worth(mark: str) -> tuple:
+        """Of marks in the same texts the longest says most."""
+        new = without[places[mark]].sum()
+        return new >= FEWEST and max(new - 3 * share * clean[mark], 0), excess[mark], len(mark), mark
+
     chosen: list[str] = []
-    # Of marks in the same texts the longest says most.
-    for mark in sorted(excess, key=lambda mark: (-excess[mark], -len(mark), mark)):
-        if len(chosen) < most and not any(mark.startswith(other) or other.startswith(mark) for other in chosen):
-            chosen.append(mark)
+    while excess and len(chosen) < most:
+        chosen.append(max(excess, key=worth))
+        without[places[chosen[-1]]] = False
+        excess = {mark: n for mark, n in excess.items() if not (mark.startswith(chosen[-1]) or chosen[-1].startswith(mark))}
     return chosen
 
 

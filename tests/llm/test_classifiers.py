@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from sendlane.llm import language_id, queries, toxicity
@@ -39,6 +40,16 @@ def test_kernel_tolerates_gaps_and_insertions():
     assert exact == 1 and doubled == 1 and 0 < inserted < 1 and other == 0
 
 
+def test_rare_insults_get_a_landmark_beside_many_common_ones():
+    # Insults and sentences are made up for this test.
+    common = ["rascal", "knave", "villain", "scoundrel"]
+    texts = [" ".join(common) + f" a{i}" for i in range(1000)] + [f"halunke b{i}" for i in range(12)] + ["plain words"] * 4000
+    toxic = np.arange(len(texts)) < 1012
+    assert "^halunke" in toxicity.choose_landmarks(texts, toxic, 32)
+    assert "^halunke" in toxicity.choose_landmarks(texts, toxic, 2)
+    assert not any("^plain".startswith(mark) for mark in toxicity.choose_landmarks(texts, toxic, 32))
+
+
 def test_split_insults_score_like_whole_ones(spark, larger):
     model = toxicity.fit_on_labels(queries.read(spark, larger, "documents"), queries.read(spark, larger, "labels"))
     # Sentences made up for this test.
