@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,3 +70,17 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     if share >= 1:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 32)) < int(share * (1 << 32)))
+
+
+def in_shards(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows put together until their ``column`` has ``size`` bytes; a longer value comes with few others."""
+    held, bytes_held = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, PORTION):
+            held.append(batch.slice(start, PORTION))
+            bytes_held += pc.sum(pc.binary_length(held[-1].column(column))).as_py() or 0
+            if bytes_held >= size:
+                yield pa.concat_batches(held)
+                held, bytes_held = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlane.llm.batches import held_out, stored
+from sendlane.llm.collocations import collocations
 from sendlane.llm.decontamination import find_benchmark
 from sendlane.llm.language_id import language_predictions
+from sendlane.llm.license_wording import find_licenses, summarise_licenses
 from sendlane.llm.near_duplicates import near_duplicates
 from sendlane.llm.packing import pack
 from sendlane.llm.repeated_text import kept_digest, remove_repeats
+from sendlane.llm.source_divergence import source_divergence
 from sendlane.llm.token_counts import count_tokens
 from sendlane.llm.token_files import digest_token_files, write_token_files
 from sendlane.llm.top_k import nearest
@@ -73,3 +76,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier document, and a digest of the others."""
     cut = remove_repeats(read(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", kept_digest().alias("kept_sha256"))
+
+
+def license_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license names, notices and texts in every document."""
+    return summarise_licenses(find_licenses(read(spark, data_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations(read(spark, data_dir, "documents"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently the sources of each language use words, and the words typical of each source."""
+    return source_divergence(read(spark, data_dir, "documents"))
