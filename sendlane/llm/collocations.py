@@ -3,7 +3,7 @@
 Frequent phrases are found by partitioning. Each shard of texts is mined
 completely at a support lowered to its share of the language's text: a phrase
 that is frequent overall is frequent in at least one shard. The union of these
-phrases are the candidates, and their counts from all shards are added up.
+phrases are the candidates, which are then counted in all shards.
 """
 
 from __future__ import annotations
@@ -36,34 +36,33 @@ def number_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), pa.array(list(numbers), pa.binary())
 
 
-def count_phrases(texts: list[bytes], longest: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """For each number of words, all distinct phrases and their counts."""
+def count_phrases(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The number of words, and then for each length all distinct phrases and their counts."""
     words, names = number_words(texts)
     ends = np.flatnonzero(words > 0)
-    found, of_word = words, np.where(words > 0, words, 0)
-    phrases = names
+    yield pa.array([b""]), np.array([len(ends)])
+    phrases, of_word = names, words
     for size in range(1, longest + 1):
         if size > 1:
             # A phrase is the number of the phrase before its last word, and that word.
             ends = ends[ends > 0]
-            ends = ends[(of_word[ends - 1] > 0)]
-            found = of_word[ends - 1] * len(names) + words[ends]
-        else:
-            found = words[ends]
+            ends = ends[of_word[ends - 1] > 0]
+        found = words[ends] if size == 1 else of_word[ends - 1] * len(names) + words[ends]
         distinct, place, counts = np.unique(found, return_inverse=True, return_counts=True)
         if size == 1:
             phrases = names.take(pa.array(distinct))
         else:
             phrases = pc.binary_join_element_wise(phrases.take(pa.array(distinct // len(names) - 1)), names.take(pa.array(distinct % len(names))), b" ")
-        yield size, phrases, counts
+        yield phrases, counts
         of_word = np.zeros(len(words), np.int64)
         of_word[ends] = place + 1
 
 
 def mine(documents: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """``lang, size, phrase, n, frequent``: all phrases of each shard, and whether they reach its share of ``min_count``.
+    """``lang, phrase, n``: the phrases of each shard that reach its share of ``min_count``.
 
-    ``documents`` has the total ``bytes`` of its language in each row.
+    ``documents`` has the ``bytes`` of its language's texts in each row, or
+    null to get all phrases. The empty phrase counts all words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,28 +70,36 @@ def mine(documents: DataFrame, min_count: int, longest: int) -> DataFrame:
             langs = shard.column("lang")
             for lang in langs.unique():
                 rows = shard.filter(pc.equal(langs, lang))
-                texts = [text.encode() for text in rows.column("text").to_pylist()]
-                share, total = sum(map(len, texts)), rows.column("bytes")[0].as_py()
-                for size, phrases, counts in count_phrases(texts, longest):
-                    frequent = counts * total >= min_count * share
-                    for at in range(0, len(phrases), ROWS):
-                        part = phrases[at : at + ROWS].cast(pa.string())
+                texts, whole = [text.encode() for text in rows.column("text").to_pylist()], rows.column("bytes")[0].as_py()
+                least = 1 if whole is None else -(-min_count * sum(map(len, texts)) // max(whole, 1))
+                for phrases, counts in count_phrases(texts, longest):
+                    frequent = np.flatnonzero(counts >= least)
+                    for at in range(0, len(frequent), ROWS):
+                        some = frequent[at : at + ROWS]
                         yield pa.RecordBatch.from_pydict({
-                            "lang": pa.repeat(lang, len(part)), "size": pa.repeat(pa.scalar(size, pa.int32()), len(part)), "phrase": part,
-                            "n": pa.array(counts[at : at + ROWS], pa.int64()), "frequent": pa.array(frequent[at : at + ROWS]),
+                            "lang": pa.repeat(lang, len(some)), "phrase": phrases.take(pa.array(some)).cast(pa.string()), "n": pa.array(counts[some], pa.int64()),
                         })
 
-    return in_workers(documents.select("lang", "text", "bytes"), run, "lang string, size int, phrase string, n long, frequent boolean")
+    return in_workers(documents.select("lang", "text", "bytes"), run, "lang string, phrase string, n long")
+
 
+def frequent_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """``lang, phrase, n``: the exact count of every phrase that occurs at least ``min_count`` times, and of all words.
 
-def frequent_phrases(mined: DataFrame, min_count: int) -> DataFrame:
-    """``lang, size, phrase, n``: the exact count of every phrase that occurs at least ``min_count`` times."""
-    keys = ["lang", "size", "phrase"]
-    candidates = mined.where("frequent").groupBy(*keys).agg(F.sum("n").alias("n"))
-    # Shards where a candidate stayed below the local support still add to its count.
-    rest = mined.where("not frequent").groupBy(*keys).agg(F.sum("n").alias("more"))
-    total = F.col("n") + F.coalesce("more", F.lit(0))
-    return candidates.join(rest, keys, "left").select(*keys, total.alias("n")).where(F.col("n") >= min_count)
+    In a language of many shards, the share of ``min_count`` is a single
+    occurrence. Its shards tell all phrases, so their sums are final. In other
+    languages, the shards' frequent phrases are counted in a second pass.
+    """
+    total = F.sum(F.octet_length("text"))
+    sizes = stored(texts.groupBy("lang").agg(F.when(total < min_count * SHARD_BYTES, total).alias("bytes")), "language_sizes")
+    sized = texts.join(sizes, "lang")
+    found = mine(sized, min_count, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).join(sizes, "lang")
+    enough = (F.col("n") >= min_count) | (F.col("phrase") == "")
+    found = stored(found.where(F.col("bytes").isNotNull() | enough), "locally_frequent")
+    few_shards = sized.where("bytes is not null").withColumn("bytes", F.lit(None).cast("long"))
+    candidates = found.where("bytes is not null").select("lang", "phrase")
+    counted = mine(few_shards, min_count, longest).join(candidates, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return found.where("bytes is null").drop("bytes").unionByName(counted.where(enough))
 
 
 def part_of(phrase: str, first: Column | int, size: Column | int) -> Column:
@@ -114,10 +121,9 @@ def collocations(documents: DataFrame, min_count: int = 10, longest: int = 3, to
     without frequent phrases and empty tables give no rows.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sizes = stored(texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")), "language_sizes")
-    mined = stored(mine(texts.join(sizes, "lang"), min_count, longest), "mined_phrases")
-    words = mined.where("size = 1").groupBy("lang").agg(F.sum("n").alias("words"))
-    counts = stored(frequent_phrases(mined, min_count), "frequent_phrases")
+    counts = stored(frequent_phrases(texts, min_count, longest).withColumn("size", F.size(F.split("phrase", " "))), "frequent_phrases")
+    words = counts.where("phrase = ''").select("lang", F.col("n").alias("words"))
+    counts = counts.where("phrase != ''")
 
     # Every cut asks for the counts of its two parts. Words are looked up in salted copies.
     phrases = counts.where("size > 1").select("lang", "size", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

@@ -59,8 +59,8 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, shard_bytes):
 def test_collocation_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     from sendlane.llm import collocations as module
 
-    counts = [("en", 1, "x", 3 * 10**9), ("en", 1, "y", 3 * 10**9 + 1), ("en", 2, "x y", 3 * 10**9)]
-    monkeypatch.setattr(module, "frequent_phrases", lambda mined, least: mined.sparkSession.createDataFrame(counts, "lang string, size int, phrase string, n long"))
+    counts = [("en", "", 10**10), ("en", "x", 3 * 10**9), ("en", "y", 3 * 10**9 + 1), ("en", "x y", 3 * 10**9)]
+    monkeypatch.setattr(module, "frequent_phrases", lambda texts, *_: texts.sparkSession.createDataFrame(counts, "lang string, phrase string, n long"))
     (row,) = collocations(spark.createDataFrame([(1, "x y", "en", "s", 0)], SCHEMA)).collect()
     assert row.score == 10**6 * (3 * 10**9) ** 2 // (3 * 10**9 * (3 * 10**9 + 1))
 
