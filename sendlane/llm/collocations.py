@@ -21,7 +21,7 @@ from sendlane.llm.batches import in_shards, in_workers, stored
 
 BREAK = b"."
 BREAKS = bytes(BREAK[0] if byte in b".,;:!?\n\x0b\x0c\r" else byte for byte in range(256))
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 24 << 20
 ROWS = 100_000  # that a shard hands over at a time
 SALTS = 16  # copies of the word counts, so that phrases with a frequent word are looked up by many tasks
 SCORE_SCALE = 1_000_000
@@ -36,13 +36,14 @@ def number_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), pa.array(list(numbers), pa.binary())
 
 
-def count_phrases(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The number of words, and then for each length all distinct phrases and their counts."""
+def count_phrases(texts: list[bytes], lengths: range) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For each of the ``lengths`` all distinct phrases and their counts; the phrase of no words counts all words."""
     words, names = number_words(texts)
     ends = np.flatnonzero(words > 0)
-    yield pa.array([b""]), np.array([len(ends)])
+    if 0 in lengths:
+        yield pa.array([b""]), np.array([len(ends)])
     phrases, of_word = names, words
-    for size in range(1, longest + 1):
+    for size in range(1, lengths.stop):
         if size > 1:
             # A phrase is the number of the phrase before its last word, and that word.
             ends = ends[ends > 0]
@@ -53,16 +54,17 @@ def count_phrases(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array,
             phrases = names.take(pa.array(distinct))
         else:
             phrases = pc.binary_join_element_wise(phrases.take(pa.array(distinct // len(names) - 1)), names.take(pa.array(distinct % len(names))), b" ")
-        yield phrases, counts
+        if size in lengths:
+            yield phrases, counts
         of_word = np.zeros(len(words), np.int64)
         of_word[ends] = place + 1
 
 
-def mine(documents: DataFrame, min_count: int, longest: int) -> DataFrame:
+def mine(documents: DataFrame, min_count: int, lengths: range) -> DataFrame:
     """``lang, phrase, n``: the phrases of each shard that reach its share of ``min_count``.
 
     ``documents`` has the ``bytes`` of its language's texts in each row, or
-    null to get all phrases. The empty phrase counts all words.
+    null to get all phrases.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +74,7 @@ def mine(documents: DataFrame, min_count: int, longest: int) -> DataFrame:
                 rows = shard.filter(pc.equal(langs, lang))
                 texts, whole = [text.encode() for text in rows.column("text").to_pylist()], rows.column("bytes")[0].as_py()
                 least = 1 if whole is None else -(-min_count * sum(map(len, texts)) // max(whole, 1))
-                for phrases, counts in count_phrases(texts, longest):
+                for phrases, counts in count_phrases(texts, lengths):
                     frequent = np.flatnonzero(counts >= least)
                     for at in range(0, len(frequent), ROWS):
                         some = frequent[at : at + ROWS]
@@ -83,23 +85,28 @@ def mine(documents: DataFrame, min_count: int, longest: int) -> DataFrame:
     return in_workers(documents.select("lang", "text", "bytes"), run, "lang string, phrase string, n long")
 
 
-def frequent_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+def frequent_phrases(texts: DataFrame, min_count: int, lengths: range) -> DataFrame:
     """``lang, phrase, n``: the exact count of every phrase that occurs at least ``min_count`` times, and of all words.
 
-    In a language of many shards, the share of ``min_count`` is a single
-    occurrence. Its shards tell all phrases, so their sums are final. In other
-    languages, the shards' frequent phrases are counted in a second pass.
+    Where a language has so many shards that their share of ``min_count`` is a
+    single occurrence, the shards report all phrases, and the sums are final.
+    In other languages the reported phrases are counted in a second pass.
     """
-    total = F.sum(F.octet_length("text"))
-    sizes = stored(texts.groupBy("lang").agg(F.when(total < min_count * SHARD_BYTES, total).alias("bytes")), "language_sizes")
+    pieces = texts.groupBy("lang", F.spark_partition_id().alias("piece")).agg(F.sum(F.octet_length("text")).alias("bytes"))
+    few_shards = F.when(F.sum("bytes") < min_count * F.max("bytes"), F.sum("bytes"))
+    sizes = stored(pieces.groupBy("lang").agg(few_shards.alias("bytes")), "language_sizes")
     sized = texts.join(sizes, "lang")
-    found = mine(sized, min_count, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).join(sizes, "lang")
+
+    def total(mined: DataFrame) -> DataFrame:
+        return mined.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
     enough = (F.col("n") >= min_count) | (F.col("phrase") == "")
+    found = total(mine(sized, min_count, lengths)).join(sizes, "lang")
     found = stored(found.where(F.col("bytes").isNotNull() | enough), "locally_frequent")
-    few_shards = sized.where("bytes is not null").withColumn("bytes", F.lit(None).cast("long"))
     candidates = found.where("bytes is not null").select("lang", "phrase")
-    counted = mine(few_shards, min_count, longest).join(candidates, ["lang", "phrase"], "left_semi").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return found.where("bytes is null").drop("bytes").unionByName(counted.where(enough))
+    again = mine(sized.where("bytes is not null").withColumn("bytes", F.lit(None).cast("long")), min_count, lengths)
+    counted = total(again.join(candidates, ["lang", "phrase"], "left_semi")).where(enough)
+    return stored(found.where("bytes is null").drop("bytes").unionByName(counted), "frequent_phrases")
 
 
 def part_of(phrase: str, first: Column | int, size: Column | int) -> Column:
@@ -121,7 +128,9 @@ def collocations(documents: DataFrame, min_count: int = 10, longest: int = 3, to
     without frequent phrases and empty tables give no rows.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = stored(frequent_phrases(texts, min_count, longest).withColumn("size", F.size(F.split("phrase", " "))), "frequent_phrases")
+    # Long phrases are counted on their own, which halves what is in the shuffle at a time.
+    counts = frequent_phrases(texts, min_count, range(0, 3)).unionByName(frequent_phrases(texts, min_count, range(3, longest + 1)))
+    counts = counts.withColumn("size", F.size(F.split("phrase", " ")))
     words = counts.where("phrase = ''").select("lang", F.col("n").alias("words"))
     counts = counts.where("phrase != ''")
 

@@ -45,14 +45,14 @@ def expected_collocations(documents, least, top):
             yield lang, rank, phrase.decode(), -a, l, r, total[lang], -score
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])  # one shard for each task, or several
-def test_collocations_equal_plain_counting(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("partitions, shard_bytes", [(3, 1 << 20), (3, 400), (40, 1 << 20)])  # local support of several occurrences, or of one
+def test_collocations_equal_plain_counting(spark, monkeypatch, partitions, shard_bytes):
     monkeypatch.setattr("sendlane.llm.collocations.SHARD_BYTES", shard_bytes)
     monkeypatch.setattr("sendlane.llm.batches.PORTION", 7)
     words = ["the", "The", "of", "straße", "new", "york", "a", "b", "日本", "c", "z'z", "ß"]
     documents = [*random_documents(3, 400, words, ["en", "en", "de", None], ["s"]), *((1000 + i, text, "en", "s", 0) for i, text in enumerate(ODD))]
     documents += [(2000, "deep learning " * 3000, "fr", "s", 0), (2000, "deep learning " * 3000, "fr", "s", 0)]
-    got = collocations(spark.createDataFrame(documents, SCHEMA).repartition(3), min_count=5, top=20)
+    got = collocations(spark.createDataFrame(documents, SCHEMA).repartition(partitions), min_count=5, top=20)
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected_collocations(documents, 5, 20))
 
 
@@ -60,7 +60,8 @@ def test_collocation_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     from sendlane.llm import collocations as module
 
     counts = [("en", "", 10**10), ("en", "x", 3 * 10**9), ("en", "y", 3 * 10**9 + 1), ("en", "x y", 3 * 10**9)]
-    monkeypatch.setattr(module, "frequent_phrases", lambda texts, *_: texts.sparkSession.createDataFrame(counts, "lang string, phrase string, n long"))
+    monkeypatch.setattr(module, "frequent_phrases", lambda texts, least, lengths: texts.sparkSession.createDataFrame(
+        [row for row in counts if len(row[1].split()) in lengths], "lang string, phrase string, n long"))
     (row,) = collocations(spark.createDataFrame([(1, "x y", "en", "s", 0)], SCHEMA)).collect()
     assert row.score == 10**6 * (3 * 10**9) ** 2 // (3 * 10**9 * (3 * 10**9 + 1))
 
