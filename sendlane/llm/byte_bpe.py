@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_RUN = re.compile(r"\s\s")
+LONG_SPACE_RUN = re.compile(r"\s{1000}")  # tiktoken's pattern fails on some hundred thousand spaces in a row
 # Letter classes of other scripts still change between Unicode versions; the tokenizers library encodes their texts.
 OTHER_SCRIPTS = re.compile("[^\x00-ԯ -⁯€]")
 
@@ -58,7 +59,7 @@ class ByteBpe:
         return frozenset(word for word in words if len(self._merger.encode_ordinary(" " + word)) == 1)
 
     def _is_plain(self, text: str) -> bool:
-        return not OTHER_SCRIPTS.search(text) and not any(token in text for token in self._special)
+        return not (OTHER_SCRIPTS.search(text) or LONG_SPACE_RUN.search(text) or any(token in text for token in self._special))
 
     def encode(self, text: str) -> np.ndarray:
         """All token ids of ``text``."""

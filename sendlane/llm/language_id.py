@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from sendlane.llm.batches import bounded_sample, held_out, map_batches, texts_of
 
 BITS = 16
-LETTER = re.compile(r"[^\W\d_]")
+SLOTS_AT_A_TIME = 1 << 16
 UNDETERMINED = "und"
 
 
@@ -34,9 +33,11 @@ class LanguageModel:
     log_probability: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        total = self.prior + self.log_probability.take(gram_slots(text), axis=0).sum(axis=0, dtype=np.float64)
+        slots, total = gram_slots(text), self.prior
+        for at in range(0, len(slots), SLOTS_AT_A_TIME):
+            total = total + self.log_probability.take(slots[at : at + SLOTS_AT_A_TIME], axis=0).sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

@@ -213,12 +213,14 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, r
     one shingle. Returns ``doc_id, class_id, n_links``, one row for each input
     row. ``class_id`` is the smallest id of the texts that links connect, and
     ``n_links`` the number of different texts that the text is similar to.
-    Null and empty texts are classes of their own.
+    Null and empty texts are classes of their own. Repeated rows are the same
+    text, so they add no links.
     """
-    described = stored(describe(documents, length, prefix_length(least, recall)), "described")
+    described = stored(describe(documents, length, prefix_length(least, recall)).withColumn("row", F.monotonically_increasing_id()), "described")
     first = described.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = stored(described.select("doc_id", "same").join(first, "same", "left").select("doc_id", "first"), "copies")
-    classes = described.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
+    copies = stored(described.select("doc_id", "row", "same").join(first, "same", "left").select("doc_id", "row", "first"), "copies")
+    once = copies.where("doc_id = first").groupBy("doc_id").agg(F.min("row").alias("row"))
+    classes = described.join(once.select("row"), "row", "left_semi")
 
     places = classes.select("doc_id", F.explode("keys").alias("key"))
     leaders = places.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")

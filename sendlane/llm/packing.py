@@ -52,8 +52,10 @@ def pack(
         "rounded", F.greatest(F.ceil(F.col("n_tokens") / step), F.lit(1)) * step
     )
     fits = F.col("rounded") <= token_budget
-    # One row for each multiple of step up to the budget.
-    histogram = sorted(sized.where(fits).groupBy("rounded").count().collect())
+    # One row for each multiple of step up to the budget, and one for all longer sequences.
+    counts = dict(sized.groupBy(F.when(fits, F.col("rounded"))).count().collect())
+    total, _ = sum(counts.values()), counts.pop(None, 0)
+    histogram = sorted(counts.items())
     tops = best_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
     bucket, padded_to = F.lit(len(tops)), F.col("n_tokens")
     for k in range(len(tops) - 1, -1, -1):
@@ -61,7 +63,7 @@ def pack(
         bucket, padded_to = F.when(inside, k).otherwise(bucket), F.when(inside, tops[k]).otherwise(padded_to)
 
     # A bucket can hold most of the rows, so they are numbered in chunks that follow each other.
-    chunks = sum(r[1] for r in histogram) // rows_per_chunk + 1
+    chunks = total // rows_per_chunk + 1
     dealt = sized.select(
         "doc_id", "n_tokens", bucket.alias("bucket"), padded_to.cast("long").alias("padded_to"),
         F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(chunks)).alias("chunk"),

@@ -4,7 +4,8 @@ A passage of ``window`` words repeats only if its lightest short phrase does,
 by a fixed random order of phrases. So documents first exchange these phrases
 alone. Those in several documents are compiled into Aho-Corasick automata,
 one for each shard of documents that has them, which locate every occurrence
-in the whole texts. The windows around them are then compared in full.
+in the whole texts. The windows around them are then compared by a 64-bit hash
+of all their words.
 """
 
 from __future__ import annotations

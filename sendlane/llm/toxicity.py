@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SENTENCE_END = re.compile(r"[.!?\n]+(?:\s|$)|\n+")
 SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){2,}[^\W\d_](?!\S)")
 EDGE = "^"  # stands before the first letter of a word
 LONGEST = 24
+PIECES = 512  # pieces of words, of up to LONGEST letters, that are compared at a time; bounds the memory
 PORTION = 250  # texts split into words at a time
 SHARPNESS = 3  # similarities are raised to this power, which separates full matches from chance ones
 RELATED = 0.05
@@ -110,7 +112,8 @@ class ToxicityModel:
 
     def similarities(self, words: list[str]) -> np.ndarray:
         """How much of each landmark's own subsequences each word contains, up to 1."""
-        return np.minimum(subsequence_kernel(letters(words), self._marks) / self._self, 1) ** SHARPNESS
+        found = [subsequence_kernel(letters(words[at : at + PIECES]), self._marks) for at in range(0, len(words), PIECES)]
+        return np.minimum(np.concatenate(found) / self._self, 1) ** SHARPNESS
 
     def _learn(self, words: set[str]) -> None:
         """Remember the similarities of new words; None for those unlike every landmark.
@@ -120,13 +123,12 @@ class ToxicityModel:
         if len(self._known) > 300_000:
             self._known.clear()
         new = sorted(words.difference(self._known), key=len)
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            self._known.update(dict.fromkeys(some))
-            pieces = [
-                (word, reading[i : i + LONGEST])
-                for word in some for reading in readings(word) for i in range(0, max(len(reading) - LONGEST // 2, 1), LONGEST // 2)
-            ]
+        self._known.update(dict.fromkeys(new))
+        all_pieces = (
+            (word, reading[i : i + LONGEST])
+            for word in new for reading in readings(word) for i in range(0, max(len(reading) - LONGEST // 2, 1), LONGEST // 2)
+        )
+        while pieces := list(islice(all_pieces, 8 * PIECES)):
             shared = self._bags(letters([piece for _, piece in pieces])).astype(np.float32) @ self._mark_letters.T.astype(np.float32)
             close = np.flatnonzero((shared >= 0.67 * self._mark_letters.sum(axis=1)).any(axis=1))
             if len(close):

@@ -1,6 +1,7 @@
 """Held-out accuracy on labelled tables and defined results for odd texts."""
 
 import os
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ def test_languages_of_held_out_documents(spark, larger):
 
 def test_languages_of_odd_texts(spark, table):
     labelled = table([(1, "the house and the dog"), (2, "das haus und der hund")]).drop("lang").selectExpr("*", "if(doc_id = 1, 'en', 'de') lang")
-    texts = [(1, None), (2, ""), (3, "12 34 !"), (4, "the dog"), (5, "der hund " * 20_000)]
+    texts = [(1, None), (2, ""), (3, "12 34 ! ½ ² ①"), (4, "the dog"), (5, "der hund " * 20_000)]
     found = language_id.identify(table(texts, extra="lang_pred"), language_id.fit(labelled)).sort("doc_id").collect()
     assert [r.lang_pred for r in found] == ["und", "und", "und", "en", "de"]
     assert all(0 <= r.score <= 1 for r in found)
@@ -40,6 +41,27 @@ def test_kernel_tolerates_gaps_and_insertions():
     assert exact == 1 and doubled == 1 and 0 < inserted < 1 and other == 0
 
 
+def test_kernel_equals_counting_subsequences():
+    def plain(a, b, length=3, decay=0.5):
+        def spans(word):
+            return [("".join(word[i] for i in places), places[-1] - places[0] + 1) for places in combinations(range(len(word)), length)]
+
+        return sum(decay ** (m + n) for x, m in spans(a) for y, n in spans(b) if x == y)
+
+    words = ["rascal", "ras-cal", "scala", "ab", "aaaaa"]  # all with the mark that stands before a word
+    codes = toxicity.letters(words)
+    expected = [[plain("^" + a, "^" + b) for b in words] for a in words]
+    assert np.allclose(toxicity.subsequence_kernel(codes, codes), expected)
+
+
+def test_many_word_pieces_score_like_few(monkeypatch):
+    model = toxicity.ToxicityModel(["^rascal", "^knave"], np.ones(2), np.ones(2))
+    texts = ["a rascal " + "x" * 5000 + " ras-cal", *(f"knave{i} rasc{i}al" for i in range(50))]
+    expected = model.scores(texts)
+    monkeypatch.setattr(toxicity, "PIECES", 3)
+    assert toxicity.ToxicityModel(["^rascal", "^knave"], np.ones(2), np.ones(2)).scores(texts) == pytest.approx(expected)
+
+
 def test_rare_insults_get_a_landmark_beside_many_common_ones():
     # Insults and sentences are made up for this test.
     common = ["rascal", "knave", "villain", "scoundrel"]

@@ -41,6 +41,12 @@ def test_near_duplicates_share_a_class(table, prose):
     assert near_duplicates(table([])).count() == 0
 
 
+def test_repeated_rows_add_no_links(table, prose):
+    text = " ".join(prose("a", 30))
+    found = near_duplicates(table([(1, text), (1, text), (2, text + " end")])).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(1, 1, 1), (1, 1, 1), (2, 1, 1)]
+
+
 def test_every_link_of_a_large_group_is_counted(table, prose):
     base = prose("a", 200)
     texts = [base] + [[*base[:i], f"new{n}", *base[i + 1 :]] for n in range(3) for i in range(0, 200, 2)]

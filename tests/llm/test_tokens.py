@@ -27,6 +27,13 @@ def test_ids_and_counts_equal_the_library(library):
         assert encoder.count(text) == len(expected)
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 500_000 + "b", "x" * 300_000])
+def test_long_runs_encode_like_the_library(library, text):
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert byte_bpe(read_tokenizer()).encode(text).tolist() == expected
+    assert byte_bpe(read_tokenizer()).count(text) == len(expected)
+
+
 def test_counts_of_odd_documents(table, library):
     rows = count_tokens(table(enumerate(TEXTS), extra="n_tokens")).sort("doc_id").collect()
     expected = [len(library.encode(t or "", add_special_tokens=False).ids) for t in TEXTS]
