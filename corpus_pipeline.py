@@ -27,7 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate class. Documents without an id stay."""
+    """Keep the first document of every near-duplicate class, once if it was delivered repeatedly.
+
+    Documents without an id stay.
+    """
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(again)
     copies = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
     return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
