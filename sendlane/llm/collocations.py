@@ -21,7 +21,7 @@ from sendlane.llm.batches import in_shards, in_workers, stored
 
 BREAK = b"."
 BREAKS = bytes(BREAK[0] if byte in b".,;:!?\n\x0b\x0c\r" else byte for byte in range(256))
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 ROWS = 100_000  # that a shard hands over at a time
 SALTS = 16  # copies of the word counts, so that phrases with a frequent word are looked up by many tasks
 SCORE_SCALE = 1_000_000
@@ -93,7 +93,9 @@ def frequent_phrases(texts: DataFrame, min_count: int, lengths: range) -> DataFr
     In other languages the reported phrases are counted in a second pass.
     """
     pieces = texts.groupBy("lang", F.spark_partition_id().alias("piece")).agg(F.sum(F.octet_length("text")).alias("bytes"))
-    few_shards = F.when(F.sum("bytes") < min_count * F.max("bytes"), F.sum("bytes"))
+    shards = F.greatest(F.sum("bytes").over(Window.partitionBy("piece")) / SHARD_BYTES, F.lit(1))
+    pieces = pieces.withColumn("in_shard", F.col("bytes") / shards)
+    few_shards = F.when(F.sum("bytes") < min_count * F.max("in_shard"), F.sum("bytes"))
     sizes = stored(pieces.groupBy("lang").agg(few_shards.alias("bytes")), "language_sizes")
     sized = texts.join(sizes, "lang")
 

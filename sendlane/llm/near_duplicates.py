@@ -219,8 +219,8 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, length: int = 5, r
     described = stored(describe(documents, length, prefix_length(least, recall)).withColumn("row", F.monotonically_increasing_id()), "described")
     first = described.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = stored(described.select("doc_id", "row", "same").join(first, "same", "left").select("doc_id", "row", "first"), "copies")
-    once = copies.where("doc_id = first").groupBy("doc_id").agg(F.min("row").alias("row"))
-    classes = described.join(once.select("row"), "row", "left_semi")
+    once = copies.where("doc_id = first").groupBy("doc_id").agg(F.min("row").alias("once"))
+    classes = described.join(once, "doc_id").where("row = once").drop("row", "once")
 
     places = classes.select("doc_id", F.explode("keys").alias("key"))
     leaders = places.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
