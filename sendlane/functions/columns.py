@@ -18,6 +18,11 @@ def after_first(col: Column, sep: str) -> Column:
     return F.substr(col, F.instr(col, sep) + F.lit(1))
 
 
+def decimal_text(value: Column) -> Column:
+    """A double as text with two decimals, rounded by its exact binary value."""
+    return F.regexp_replace(F.format_number(value, 2), ",", "")
+
+
 def two_decimals(value: Column) -> Column:
     """Round a double to two decimals by its exact binary value.
 
@@ -26,7 +31,7 @@ def two_decimals(value: Column) -> Column:
     ``format_number`` rounds the exact binary value half-even; ``round`` and
     ``bround`` round the shortest decimal form and differ on such values.
     """
-    return F.regexp_replace(F.format_number(value, 2), ",", "").cast("double")
+    return decimal_text(value).cast("double")
 
 
 def ms_to_report_seconds(ms: Column) -> Column:

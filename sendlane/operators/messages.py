@@ -65,9 +65,10 @@ def encode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return messages.select(*keep, value.alias("value"))
 
 
-def decode_messages(records: DataFrame, now_ms: int) -> DataFrame:
+def decode_messages(records: DataFrame, now_ms: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode topic records into message fields with a validity flag and a
-    reject reason.  An absent ``createdAt`` takes ``now_ms``."""
+    reject reason.  An absent ``createdAt`` takes ``now_ms``.  ``keep`` names
+    extra input columns to carry along."""
     staged = records.withColumn("__parsed", msg.parse_value(F.col("value"))).withColumn(
         "__decoded", msg.decode_record(F.col("value"), F.lit(now_ms).cast("bigint"), F.col("__parsed")))
     d = msg.decoded_fields(F.col("__decoded"))
@@ -81,6 +82,7 @@ def decode_messages(records: DataFrame, now_ms: int) -> DataFrame:
         d.body.alias("body"),
         d.created_ms.alias("created_ms"),
         d.reject_reason.alias("reject_reason"),
+        *keep,
     ).withColumn("valid", F.col("reject_reason").isNull())
 
 

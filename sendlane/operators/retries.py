@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sendlane.operators.messages import decode_messages
+from sendlane.operators.ordering import number_rows
+
 HISTORY_COLUMNS = ["message_id", "flavour", "topic", "attempt", "status", "sent_ms"]
 
 
@@ -76,3 +79,34 @@ def delivery_status(history: DataFrame, max_attempts: int) -> DataFrame:
         (F.count_if(F.col("status") == 200) > 0).alias("delivered"),
     )
     return per.withColumn("exhausted", ~F.col("delivered") & (F.col("attempts_made") >= max_attempts))
+
+
+def undelivered_messages(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Valid topic messages that no attempt has delivered.
+
+    Records with equal topic, key and value are copies of one message, which
+    is delivered if one of them is. Returns ``topic, key, value`` with the
+    number of its ``records`` and of the ``attempts`` to send them.
+    """
+    valid = decode_messages(records, now_ms=0, keep=("key", "value")).where("valid").select("message_id", "topic", "key", "value")
+    tried = attempts.where("flavour = 'topic'").groupBy("message_id").agg(
+        F.count("*").alias("attempts"), F.count_if(F.col("status") == 200).alias("sent"))
+    copies = valid.join(tried, "message_id", "left").groupBy("topic", "key", "value").agg(
+        F.count("*").alias("records"), F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"),
+        F.coalesce(F.sum("sent"), F.lit(0)).alias("sent"))
+    return copies.where("sent = 0").drop("sent")
+
+
+def as_new_records(messages: DataFrame, records: DataFrame, now_ms: int) -> DataFrame:
+    """Topic records for messages that are published again.
+
+    A message with a key goes to the partition of that key, others to any.
+    Their offsets follow the largest one of the topic's ``records``.
+    """
+    topics = records.groupBy("topic").agg(F.max("offset").alias("last"), (F.max("partition") + 1).alias("partitions"))
+    numbered = number_rows(messages, [F.col("topic"), F.col("key"), F.col("value")], name="number")
+    route = F.xxhash64(F.coalesce("key", "value"))
+    return numbered.join(topics, "topic").select(
+        "topic", F.pmod(route, F.col("partitions")).cast("int").alias("partition"),
+        (F.col("last") + F.col("number")).cast("bigint").alias("offset"), "key", "value",
+        F.timestamp_millis(F.lit(now_ms)).alias("timestamp"))

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from sendlane.operators import delivery as dlv
 from sendlane.operators import messages as msg
-from sendlane.operators.retries import delivery_status, due_messages, retry_rounds as resend_rounds
+from sendlane.operators.retries import as_new_records, delivery_status, due_messages, undelivered_messages
+from sendlane.operators.retries import retry_rounds as resend_rounds
 from sendlane.plans.messages import REPORT_CLOCK_MS
-from sendlane.session import new_run_dir
+from sendlane.session import new_run_dir, stored
 from sendlane.sources import delivery_log
 from sendlane.sources import messages as src
-from sendlane.sources.tables import load
+from sendlane.sources import reports
+from sendlane.sources.tables import load, read_written
 from sendlane.streaming import delivery as stream_delivery
 from sendlane.streaming import intake
 from sendlane.streaming import reports as stream_reports
@@ -39,6 +41,13 @@ QUEUE_LANES = [
     stream_delivery.Lane("low", LOW_TOPIC, partitions=5, max_rows=5000, max_in_flight=10),
 ]
 
+OUTCOMES = """
+    attempt_id bigint, flavour string, message_id string, topic string, consumer string, batch_id bigint, attempt int, sender string,
+    recipient string, subject string, created_ms bigint, sent_ms bigint, status int, error string, lane string
+"""
+CONSUMER_REPORT, SUBJECT_REPORT = (reports.SCHEMAS[kind] for kind in ("consumer", "subject"))
+NO_LIMIT = 2**31 - 1
+
 TOPIC_RECORDS_SQL = f"""
 SELECT topic || '-' || partition || '-' || "offset" AS message_id, topic, key, value, partition, "offset",
        timestamp
@@ -144,8 +153,8 @@ def deliver(spark: SparkSession, data_dir: str, max_in_flight: int = 50, out_dir
         "attempt_id", "message_id", "status", "error", "sent_ms", "outcome", "replay_status")
 
 
-def _topic_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/outcomes")
+def _outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_written(spark, f"{out_dir}/outcomes", OUTCOMES)
 
 
 def delivery_stream(
@@ -169,7 +178,7 @@ def delivery_stream(
     query = stream_delivery.delivery_stream(
         stream, lane, transport, out_dir, f"{out_dir}/checkpoints/{lane.name}", now_ms)
     query.awaitTermination()
-    return _topic_outcomes(spark, out_dir)
+    return _outcomes(spark, out_dir)
 
 
 def run_lanes(
@@ -204,8 +213,8 @@ def run_lanes(
     ]
     stream_delivery.await_all(queries)
     columns = [*stream_delivery.ATTEMPT_COLUMNS, "lane"]
-    return _topic_outcomes(spark, topic_dir).select(*columns).unionByName(
-        spark.read.parquet(f"{queue_dir}/outcomes").select(*columns))
+    return _outcomes(spark, topic_dir).select(*columns).unionByName(
+        _outcomes(spark, queue_dir).select(*columns))
 
 
 def topic_delivery_job(
@@ -232,7 +241,7 @@ def topic_delivery_job(
         spark, lambda lane: src.read_messages(spark, "topic", location, lane.topic, lane.max_rows, rows_per_file=file_rows), lanes,
         transport, out_dir, now_ms, on_outcomes=log_batch)
     stream_delivery.await_all(queries)
-    return _topic_outcomes(spark, out_dir).select(*stream_delivery.ATTEMPT_COLUMNS, "lane")
+    return _outcomes(spark, out_dir).select(*stream_delivery.ATTEMPT_COLUMNS, "lane")
 
 
 def queue_delivery_job(
@@ -257,7 +266,7 @@ def queue_delivery_job(
         for lane in lanes
     ]
     stream_delivery.await_all(queries)
-    attempts = spark.read.parquet(f"{out_dir}/outcomes")
+    attempts = _outcomes(spark, out_dir)
     status = delivery_status(attempts, max_attempts).select("message_id", "delivered", "exhausted")
     return attempts.select(*[c for c in stream_delivery.ATTEMPT_COLUMNS if c != "batch_id"], "batch_id", "lane").join(
         status, "message_id")
@@ -271,7 +280,8 @@ def retry_rounds(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Resend the undelivered queue messages of the attempts table until each
-    succeeds or reaches ``max_attempts``; per message, the final status."""
+    succeeds or reaches ``max_attempts``; per message, the final status.
+    Messages that had used up their attempts before are flagged too."""
     out_dir = out_dir or new_run_dir(spark, "retry-rounds")
     records = load(spark, data_dir, "queue_records").withColumnRenamed("queue", "topic").withColumnRenamed(
         "enqueued_at", "timestamp").withColumn("key", F.lit(None).cast("string"))
@@ -284,12 +294,11 @@ def retry_rounds(
         sent = dlv.send_attempts(routed, transport, lane.max_in_flight)
         return stream_delivery.as_attempts(sent, "queue", None, lane.name)
 
-    due = due_messages(content, history, max_attempts).select("message_id")
-    due.write.mode("overwrite").parquet(f"{out_dir}/due")
+    open_messages = stored(due_messages(content, history, NO_LIMIT).select("message_id"), "undelivered")
     new = resend_rounds(content, history, send, max_attempts, f"{out_dir}/rounds")
     combined = history.select(*stream_delivery.ATTEMPT_COLUMNS).unionByName(
         new.select(*stream_delivery.ATTEMPT_COLUMNS))
-    return delivery_status(combined.join(spark.read.parquet(f"{out_dir}/due"), "message_id"), max_attempts)
+    return delivery_status(combined.join(open_messages, "message_id"), max_attempts)
 
 
 def message_intake_job(
@@ -306,9 +315,8 @@ def message_intake_job(
     stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
         "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
     intake.message_intake(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
-    kept = spark.read.parquet(f"{out_dir}/messages").select(*intake.INTAKE_COLUMNS)
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine").select(*intake.INTAKE_COLUMNS)
-    return kept.unionByName(quarantined)
+    return read_written(spark, f"{out_dir}/messages", intake.INTAKE_TABLE).unionByName(
+        read_written(spark, f"{out_dir}/quarantine", intake.INTAKE_TABLE))
 
 
 def intake_stream_counts(
@@ -321,8 +329,7 @@ def intake_stream_counts(
     stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
         "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
     intake.intake_counts(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
-    return spark.read.parquet(f"{out_dir}/counts").select(
-        "topic", F.col("records").cast("bigint"), F.col("valid").cast("bigint"), F.col("rejected").cast("bigint"))
+    return read_written(spark, f"{out_dir}/counts", "topic string, records bigint, valid bigint, rejected bigint")
 
 
 def report_stream_job(
@@ -337,7 +344,38 @@ def report_stream_job(
     stream = spark.readStream.schema("log_file string, line_no bigint, line string").option(
         "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(lines)
     stream_reports.report_stream(stream, report_id, out_dir, f"{out_dir}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out_dir}/current_report")
+    return read_written(spark, f"{out_dir}/current_report", CONSUMER_REPORT)
+
+
+def subject_report_stream_job(
+    spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 20000, out_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the subject report current while the queue log streams in; the
+    final report equals the batch report of the same lines."""
+    out_dir = out_dir or new_run_dir(spark, "subject-report-stream")
+    lines = f"{out_dir}/log_lines"
+    load(spark, data_dir, "queue_log").write.option("maxRecordsPerFile", max_rows).parquet(lines)
+    stream = spark.readStream.schema("log_file string, line_no bigint, line string").option(
+        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(lines)
+    stream_reports.subject_report_stream(stream, report_id, out_dir, f"{out_dir}/checkpoint").awaitTermination()
+    return read_written(spark, f"{out_dir}/current_report", SUBJECT_REPORT)
+
+
+def topic_redelivery_job(
+    spark: SparkSession, data_dir: str, topics: str | None = None, kind: str = "topic", now_ms: int = REPORT_CLOCK_MS,
+) -> DataFrame:
+    """Publish every valid topic message that was never delivered to its topic
+    again, once and unchanged, and return these messages.
+
+    ``topics`` is the topic folder, or with ``kind="kafka"`` the bootstrap
+    servers. Once the new copies are delivered, a further run leaves their
+    messages out.
+    """
+    records = load(spark, data_dir, "topic_records")
+    missing = stored(undelivered_messages(records, load(spark, data_dir, "attempts")), "undelivered")
+    src.publish_messages(as_new_records(missing, records, now_ms), topics or f"{new_run_dir(spark, 'redelivery')}/topics", kind)
+    return missing
 
 
 def render_delivery_log(spark: SparkSession, data_dir: str, zone: str = "UTC", out_dir: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sendlane.operators.messages import record_message_id
+from sendlane.sources.tables import exists
 
 TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -112,6 +113,7 @@ def read_messages(
     by :func:`publish_messages`, or ``"kafka"`` for a broker (``location`` is
     the bootstrap servers).  Each micro-batch holds at most ``max_rows``:
     as many files as fit, if they have up to ``rows_per_file`` records.
+    A topic or queue without records gives an empty stream.
     """
     if source == "kafka":
         reader = (
@@ -137,5 +139,8 @@ def read_messages(
         raw = reader.schema(schema).parquet(location)
     else:
         data_schema = T.StructType([f for f in schema.fields if f.name != column])
-        raw = reader.schema(data_schema).parquet(f"{location.rstrip('/')}/{column}={name}").withColumn(column, F.lit(name))
+        folder = f"{location.rstrip('/')}/{column}={name}"
+        if not exists(spark, folder):
+            spark.createDataFrame([], data_schema).write.mode("append").parquet(folder)
+        raw = reader.schema(data_schema).parquet(folder).withColumn(column, F.lit(name))
     return _typed_topic(raw) if source == "topic" else _typed_queue(raw)

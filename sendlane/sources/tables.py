@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = (
     "topic_records",
@@ -24,3 +26,19 @@ def table_path(base_dir: str, name: str) -> str:
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``; later projections and filters are pushed into the Parquet scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    try:
+        spark.read.schema("x int").parquet(path)
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The columns of ``schema`` of a table that a job has written; no rows if it had nothing to write."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

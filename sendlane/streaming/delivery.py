@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sendlane.functions.messages import decode_record, decoded_fields, form_encode, parse_value
 from sendlane.operators import messages as msg
 from sendlane.operators.delivery import send_attempts
+from sendlane.sources.tables import read_written
 
 
 @dataclass(frozen=True)
@@ -229,7 +230,7 @@ def queue_batch_handler(lane: Lane, transport, out_dir: str, max_attempts: int):
             # Overwrites the whole batch, so a replay leaves no round of the abandoned try.
             first = send(content.withColumn("attempt", F.lit(1))).withColumn("round", F.lit(0))
             first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("round").parquet(base)
-            history = spark.read.parquet(f"{base}/round=0")
+            history = read_written(spark, f"{base}/round=0", first.drop("round").schema)
             retry_rounds(content, history, send, max_attempts, base, start_round=1)
         finally:
             content.unpersist()

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from sendlane.functions.messages import decode_record, decoded_fields, parse_value
 from sendlane.operators.messages import record_message_id
 
-INTAKE_COLUMNS = [
-    "message_id", "topic", "partition", "offset", "to", "subject", "body", "created_ms", "reject_reason",
-]
+INTAKE_TABLE = """
+    message_id string, topic string, partition int, offset bigint, to string, subject string, body string, created_ms bigint,
+    reject_reason string
+"""
 
 
 def decode_records(records: DataFrame, now_ms: int) -> DataFrame:

@@ -1,29 +1,43 @@
-"""Keeping the consumer report of a growing topic log current.
-
-The stream keeps, per (topic, consumer), the delivery count, the exact
-latency sum, the maximum and the error lines in Spark's checkpointed state
-store (one row per group, no watermark needed: groups are consumers, not
-free text).  After each micro-batch the full state is turned into the
-report (rounding and run totals exactly as in the batch report) and written
-over the previous version, so readers always see a complete report and a
-restart neither loses nor double-counts lines.
+"""Keeping the reports of growing logs current.
+
+A stream keeps the report's groups (counts, exact sums, maxima, error lines
+and announcements) in Spark's checkpointed state store, without a watermark:
+groups are consumers or subjects, not free text. After each micro-batch the
+groups are written over those of the batch before, and the report that follows
+from them over the previous report. So storage stays as it is over many
+batches, and a restart neither loses nor repeats lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from sendlane.operators.reports import consumer_rows, topic_groups
+from sendlane.operators.reports import consumer_rows, subject_details, subject_groups, subject_rows, topic_groups
 
 
-def report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the incremental report query over a stream of log lines."""
-    groups = topic_groups(lines.select("line"))
+def keep_current(groups: DataFrame, report: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint_dir: str, available_now: bool):
+    """Write ``report`` of a streaming aggregation to ``out_dir/current_report`` after each batch."""
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        consumer_rows(state, report_id).write.mode("overwrite").parquet(f"{out_dir}/current_report")
+        state.write.mode("overwrite").parquet(f"{out_dir}/groups")
+        report(state.sparkSession.read.parquet(f"{out_dir}/groups")).write.mode("overwrite").parquet(f"{out_dir}/current_report")
 
-    writer = groups.writeStream.outputMode("complete").foreachBatch(handle).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    writer = groups.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the consumer report of a stream of topic log lines."""
+    return keep_current(topic_groups(lines.select("line")), lambda groups: consumer_rows(groups, report_id), out_dir, checkpoint_dir, available_now)
+
+
+def subject_report_stream(lines: DataFrame, report_id: int, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the subject report of a stream of queue log lines.
+
+    The last announcement by file and line number counts for the whole log,
+    also if it arrives before others.
+    """
+    return keep_current(
+        subject_details(lines), lambda details: subject_rows(subject_groups(details), report_id), out_dir, checkpoint_dir, available_now)

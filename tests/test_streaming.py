@@ -235,3 +235,91 @@ def test_a_malformed_reply_is_a_network_error(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", reply)
     assert HttpTransport("http://mail.example", "key")({"form": "a=b"}) == (None, "nonsense")
+
+
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_stream_subject_report_equals_batch_report(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    streamed = D.subject_report_stream_job(spark, data_dir, max_rows=3000, out_dir=str(tmp_path / "s"), files_per_batch=2)
+    assert_same_rows(streamed, data_dir, R.SUBJECT_REPORT_SQL)
+
+
+def test_subject_report_stream_in_reverse_order_with_a_restart(spark, sf_medium, tmp_path):
+    from sendlane.streaming.reports import subject_report_stream
+
+    lines = spark.read.parquet(f"{sf_medium}/queue_log.parquet")
+    staged, out_dir, checkpoint = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ck")
+    middle = lines.selectExpr("max(line_no) div 2").first()[0]
+    for part in (lines.where(f"line_no > {middle}"), lines.where(f"line_no <= {middle}")):
+        part.write.mode("append").parquet(staged)
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(staged)
+        subject_report_stream(stream, 0, out_dir, checkpoint).awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{out_dir}/current_report"), sf_medium, R.SUBJECT_REPORT_SQL)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, sf_small, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in ("topic_records", "queue_records", "attempts", "topic_log", "queue_log"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    D.message_intake_job, D.intake_stream_counts, D.read_messages, D.report_stream_job, D.subject_report_stream_job, D.topic_redelivery_job])
+def test_empty_tables_give_no_rows(spark, empty_tables, job):
+    assert job(spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("job", [D.delivery_stream, D.topic_delivery_job, D.queue_delivery_job, D.run_lanes, D.retry_rounds])
+def test_nothing_to_deliver(spark, empty_tables, flaky, job):
+    assert job(spark, empty_tables, flaky()).collect() == []
+
+
+def test_an_empty_lane_stops_no_other(spark, sf_small, flaky, tmp_path):
+    lanes = [Lane("none", "no-such-topic", 2, max_rows=500), Lane("high", "high-priority-mails", 2, max_rows=500)]
+    out = D.topic_delivery_job(spark, sf_small, flaky(), lanes=lanes, out_dir=str(tmp_path / "lanes"))
+    valid = M.decode_messages(spark, sf_small).where("valid AND topic = 'high-priority-mails'")
+    assert out.count() == valid.count() > 0
+
+
+def test_retry_rounds_report_every_message_without_a_success(spark, sf_medium, flaky, tmp_path):
+    # Without the second attempts, some messages have used up their only one.
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(f"{sf_medium}/queue_records.parquet").write.parquet(f"{folder}/queue_records.parquet")
+    spark.read.parquet(f"{sf_medium}/attempts.parquet").where("attempt = 1").write.parquet(f"{folder}/attempts.parquet")
+    made, delivered = {}, set()
+    for r in spark.read.parquet(f"{folder}/attempts.parquet").where("flavour = 'queue'").collect():
+        made[r.message_id] = max(made.get(r.message_id, 0), r.attempt)
+        delivered |= {r.message_id} if r.status == 200 else set()
+    queued = {r.message_id for r in spark.read.parquet(f"{sf_medium}/queue_records.parquet").collect()}
+    found = {r.message_id: r for r in D.retry_rounds(spark, folder, flaky(1.0), max_attempts=1, out_dir=str(tmp_path / "r")).collect()}
+    assert set(found) == queued - delivered
+    assert any(made.get(i, 0) >= 1 for i in found)
+    assert all(r.exhausted and not r.delivered and r.attempts_made == max(made.get(i, 0), 1) for i, r in found.items())
+
+
+def test_redelivery_publishes_what_was_never_delivered(spark, sf_medium, tmp_path):
+    topics, folder = str(tmp_path / "topics"), str(tmp_path / "after")
+    found = D.topic_redelivery_job(spark, sf_medium, topics=topics).collect()
+    records, attempts = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("topic_records", "attempts"))
+    valid = {r.message_id for r in M.decode_messages(spark, sf_medium).where("valid").collect()}
+    tries = {}
+    for r in attempts.where("flavour = 'topic'").collect():
+        tries.setdefault(r.message_id, []).append(r.status)
+    messages = {}
+    for r in records.collect():
+        message_id = f"{r.topic}-{r.partition}-{r.offset}"
+        if message_id in valid:
+            messages.setdefault((r.topic, r.key, r.value), []).append(tries.get(message_id, []))
+    expected = {key: (len(copies), sum(map(len, copies))) for key, copies in messages.items() if not any(200 in statuses for statuses in copies)}
+    assert {(r.topic, r.key, r.value): (r.records, r.attempts) for r in found} == expected and len(found) == len(expected) > 0
+
+    published = src.read_published(spark, topics)
+    assert sorted((r.topic, r.key or "", r.value) for r in published.collect()) == sorted((t, k or "", v) for t, k, v in expected)
+    assert published.join(records, ["topic", "partition", "offset"], "left_semi").isEmpty()
+    # Once the new copies are delivered, nothing is left to publish.
+    records.unionByName(published).write.parquet(f"{folder}/topic_records.parquet")
+    sent = published.selectExpr("concat_ws('-', topic, partition, offset) message_id", "'topic' flavour", "200 status")
+    attempts.unionByName(sent, allowMissingColumns=True).write.parquet(f"{folder}/attempts.parquet")
+    assert D.topic_redelivery_job(spark, folder).isEmpty()
