@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: Arrow batches of documents, stored tables, held-out documents."""
+"""Helpers the corpus operators share: Arrow batches of documents, held-out documents."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import sendlane
-from sendlane.session import new_run_dir
 
 ARCHIVE = "sendlane-workers.zip"
 PORTION = 1000  # rows that Python code works on at a time, which bounds its memory
@@ -51,14 +50,6 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
     return in_workers(df, run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back, so that later steps neither repeat nor lose its work."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def held_out(doc_id: str = "doc_id") -> Column:
     """Documents kept out of every model's training: a quarter, by the CRC-32 of the id's decimal text."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

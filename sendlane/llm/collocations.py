@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendlane.llm.batches import in_shards, in_workers, stored
+from sendlane.llm.batches import in_shards, in_workers
+from sendlane.session import stored
 
 BREAK = b"."
 BREAKS = bytes(BREAK[0] if byte in b".,;:!?\n\x0b\x0c\r" else byte for byte in range(256))
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 ROWS = 100_000  # that a shard hands over at a time
 SALTS = 16  # copies of the word counts, so that phrases with a frequent word are looked up by many tasks
 SCORE_SCALE = 1_000_000

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendlane.llm.batches import held_out, stored
+from sendlane.llm.batches import held_out
 from sendlane.llm.collocations import collocations
 from sendlane.llm.decontamination import find_benchmark
 from sendlane.llm.language_id import language_predictions
@@ -18,7 +18,7 @@ from sendlane.llm.token_counts import count_tokens
 from sendlane.llm.token_files import digest_token_files, write_token_files
 from sendlane.llm.top_k import nearest
 from sendlane.llm.toxicity import fit_on_labels, score
-from sendlane.session import new_run_dir
+from sendlane.session import new_run_dir, stored
 from sendlane.sources.tables import table_path
 
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendlane.llm.batches import ship_package, stored
+from sendlane.llm.batches import ship_package
+from sendlane.session import stored
 
 
 def whole_components(embedding: str, scale: int = 1024) -> Column:
