@@ -20,6 +20,9 @@ BASE_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sendlane") -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect."""
     builder = (
@@ -61,7 +64,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back, so that later steps neither repeat nor lose its work."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once to the shared folder and read it back, so that later steps neither repeat nor lose its work.
+
+    Its shuffle files are deleted right after the write.
+    """
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
