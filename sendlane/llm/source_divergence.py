@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendlane.llm.batches import in_shards, in_workers, ship_package, stored
+from sendlane.llm.batches import in_shards, in_workers, ship_package
+from sendlane.session import stored
 
 SCALE = 1_000_000_000
 CELLS = 1 << 21  # terms times sources that are compared at a time
