@@ -33,8 +33,11 @@ def number_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[BREAK]
-    words = BREAK.join(texts).lower().translate(BREAKS).replace(BREAK, b" . ").split()
-    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), pa.array(list(numbers), pa.binary())
+    found = []
+    for text in texts:
+        words = text.lower().translate(BREAKS).replace(BREAK, b" . ").split()
+        found.append(np.fromiter(map(numbers.__getitem__, [*words, BREAK]), np.int64, len(words) + 1))
+    return np.concatenate(found), pa.array(list(numbers), pa.binary())
 
 
 def count_phrases(texts: list[bytes], lengths: range) -> Iterator[tuple[pa.Array, np.ndarray]]:
