@@ -107,7 +107,8 @@ def frequent_phrases(texts: DataFrame, min_count: int, lengths: range) -> DataFr
         return mined.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
     enough = (F.col("n") >= min_count) | (F.col("phrase") == "")
-    found = total(mine(sized, min_count, lengths)).join(sizes, "lang")
+    # A shard's phrases are distinct, so they go to their tasks without another aggregation before.
+    found = total(mine(sized, min_count, lengths).repartition("lang", "phrase")).join(sizes, "lang")
     found = stored(found.where(F.col("bytes").isNotNull() | enough), "locally_frequent")
     candidates = found.where("bytes is not null").select("lang", "phrase")
     again = mine(sized.where("bytes is not null").withColumn("bytes", F.lit(None).cast("long")), min_count, lengths)
