@@ -49,3 +49,16 @@ CONCURRENCY_ANNOUNCEMENT = rf"(?isU)Starting{WS}+(High|Low)Consumers.*?Concurren
 # the queue analysis lines containing "error" in any case.
 TOPIC_ERROR_TOKEN = "ERROR"
 QUEUE_ERROR_TOKEN = "error"
+
+# Start of a topic consumer:
+#   Started Consumer <consumer> | Topic: <topic> | Batch: <n> | Wait: <ms>ms
+# Groups: 1 consumer, 2 topic, 3 batch size.
+CONSUMER_START_MARKER = "Started Consumer"
+CONSUMER_START = rf"(?U){CONSUMER_START_MARKER}([^|]*)\|{WS}*Topic:([^|]*)\|{WS}*Batch:{WS}*([0-9]+){WS}*\|{WS}*Wait:"
+
+# A request that the provider answered with a failure:  Failed: <rcpt> | Status: <status>
+HTTP_FAILURE_MARKER = "Failed:"
+HTTP_FAILURE = rf"(?U){HTTP_FAILURE_MARKER}[^|]*\|{WS}*Status:{WS}*([0-9]+)"
+
+# A request without an answer.
+NETWORK_FAILURE = "Error sending to"

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendlane.functions.priority import report_priority
+from sendlane.functions.priority import report_priority, subject_class
 
 RUN_KEYS = ["experiment", "report_id"]
+SETTINGS = ("partitions", "consumers", "threads", "batch", "poll_wait_ms")
 
 
 def with_arms(report: DataFrame, arms: DataFrame) -> DataFrame:
@@ -167,3 +168,57 @@ def load_scaling(report: DataFrame, arms: DataFrame, scenarios: DataFrame) -> Da
     w = Window.partitionBy("config", "priority").orderBy(F.col("num_mails").asc_nulls_last())
     smallest = F.first("avg_s").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return per_load.withColumn("ratio_avg", F.try_divide(F.col("avg_s"), smallest))
+
+
+def compare_brokers(consumer_reports: DataFrame, subject_reports: DataFrame, arms: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Topic system against queue system under the same load, by priority.
+
+    Consumer reports come from topics, subject reports from queues. Means are
+    weighted by mails. Rows are first reduced to one for each run, so runs are
+    counted without a distinct count. Rows without a priority, an arm or a
+    scenario of that priority are left out.
+    """
+    figures = ("avg_s", "max_s", "total_mails")
+    rows = consumer_reports.select(
+        F.lit("topic").alias("system"), report_priority(F.col("topic")).alias("priority"), *RUN_KEYS, *figures
+    ).unionByName(subject_reports.select(
+        F.lit("queue").alias("system"), F.lower(subject_class(F.col("subject"))).alias("priority"), *RUN_KEYS, *figures
+    ))
+    runs = rows.where("priority is not null").groupBy("system", "priority", *RUN_KEYS).agg(
+        F.sum(F.col("avg_s") * F.col("total_mails")).alias("mail_seconds"), F.sum("total_mails").alias("mails"), F.max("max_s").alias("max_s")
+    )
+    loads = scenarios.select("scenario", "priority", "num_mails").distinct()
+
+    def of(system: str) -> list:
+        own = F.col("system") == system
+        mean = F.try_divide(F.sum(F.when(own, F.col("mail_seconds"))), F.sum(F.when(own, F.col("mails"))))
+        return [F.count_if(own).alias(f"{system}_runs"), mean.alias(f"{system}_avg_s"), F.max(F.when(own, F.col("max_s"))).alias(f"{system}_max_s")]
+
+    return (
+        with_arms(runs, arms).join(loads, ["scenario", "priority"])
+        .groupBy("priority", F.col("num_mails").cast("bigint").alias("num_mails")).agg(*of("topic"), *of("queue"))
+        .withColumn("ratio_avg", F.try_divide("topic_avg_s", "queue_avg_s"))
+    )
+
+
+def sweep_settings(report: DataFrame, arms: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Latency by the value of each tuning setting, for every priority and load,
+    and how far it lies above the best value of that setting."""
+    runs = report.select(report_priority(F.col("topic")).alias("priority"), *RUN_KEYS, "avg_s", "max_s").where("priority is not null")
+    runs = runs.groupBy("priority", *RUN_KEYS).agg(
+        F.count("*").alias("rows"), F.sum("avg_s").alias("avg_s"), F.sum("max_s").alias("max_s")
+    )
+    settings = F.inline(F.array(*(
+        F.struct(F.lit(name).alias("setting"), F.col(name).cast("bigint").alias("value")) for name in SETTINGS
+    )))
+    values = scenarios.select("scenario", "priority", F.col("num_mails").cast("bigint").alias("num_mails"), settings)
+    means = (
+        with_arms(runs, arms).join(values.where("value is not null").distinct(), ["scenario", "priority"])
+        .groupBy("priority", "num_mails", "setting", "value").agg(
+            F.count("*").alias("runs"),
+            (F.sum("avg_s") / F.sum("rows")).alias("mean_avg_s"),
+            (F.sum("max_s") / F.sum("rows")).alias("mean_max_s"),
+        )
+    )
+    best = F.min("mean_avg_s").over(Window.partitionBy("priority", "num_mails", "setting"))
+    return means.withColumn("pct_over_best", F.try_divide(100 * (F.col("mean_avg_s") - best), best))

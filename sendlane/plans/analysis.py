@@ -174,6 +174,39 @@ SELECT experiment, report_id, topic, consumers, total_mails,
 FROM r
 """
 
+_PRIORITIES = """
+topic_rows AS (SELECT *, CASE WHEN starts_with(lower(topic), 'high') THEN 'high'
+                              WHEN starts_with(lower(topic), 'low') THEN 'low' END AS priority FROM consumer_reports),
+subject_rows AS (SELECT *, CASE WHEN contains(upper(subject), 'VIP') THEN 'high'
+                                WHEN contains(upper(subject), 'STANDARD') THEN 'low' END AS priority FROM subject_reports),
+a AS (SELECT DISTINCT experiment, report_id, scenario FROM arms)
+"""
+
+BROKER_COMPARISON_SQL = f"""
+WITH {_PRIORITIES},
+r AS (SELECT 'topic' AS system, experiment, report_id, priority, avg_s, max_s, total_mails FROM topic_rows
+      UNION ALL SELECT 'queue', experiment, report_id, priority, avg_s, max_s, total_mails FROM subject_rows),
+l AS (SELECT DISTINCT scenario, priority, num_mails FROM scenarios),
+g AS (SELECT priority, num_mails, system, count(DISTINCT (experiment, report_id)) AS runs,
+             CASE WHEN sum(total_mails) <> 0 THEN sum(avg_s * total_mails) / sum(total_mails) END AS avg_s, max(max_s) AS max_s
+      FROM r JOIN a USING (experiment, report_id) JOIN l USING (scenario, priority) GROUP BY ALL)
+SELECT priority, num_mails, coalesce(t.runs, 0) AS topic_runs, t.avg_s AS topic_avg_s, t.max_s AS topic_max_s,
+       coalesce(q.runs, 0) AS queue_runs, q.avg_s AS queue_avg_s, q.max_s AS queue_max_s,
+       CASE WHEN q.avg_s <> 0 THEN t.avg_s / q.avg_s END AS ratio_avg
+FROM (SELECT * FROM g WHERE system = 'topic') t FULL JOIN (SELECT * FROM g WHERE system = 'queue') q USING (priority, num_mails)
+"""
+
+SETTING_SWEEP_SQL = f"""
+WITH {_PRIORITIES},
+s AS (SELECT DISTINCT scenario, priority, num_mails, setting, value::BIGINT AS value
+      FROM (UNPIVOT scenarios ON partitions, consumers, threads, batch, poll_wait_ms INTO NAME setting VALUE value)),
+g AS (SELECT priority, num_mails, setting, value, count(DISTINCT (experiment, report_id)) AS runs,
+             avg(avg_s) AS mean_avg_s, avg(max_s) AS mean_max_s
+      FROM topic_rows JOIN a USING (experiment, report_id) JOIN s USING (scenario, priority) GROUP BY ALL),
+b AS (SELECT *, min(mean_avg_s) OVER (PARTITION BY priority, num_mails, setting) AS best FROM g)
+SELECT * EXCLUDE (best), CASE WHEN best <> 0 THEN 100 * (mean_avg_s - best) / best END AS pct_over_best FROM b
+"""
+
 
 def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.topic_summary(load(spark, data_dir, "consumer_reports"))
@@ -237,3 +270,13 @@ def load_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.consumer_skew(load(spark, data_dir, "consumer_reports"))
+
+
+def broker_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic system against queue system under the same load, over all archived experiments."""
+    return exp.compare_brokers(*(load(spark, data_dir, name) for name in ("consumer_reports", "subject_reports", "arms", "scenarios")))
+
+
+def setting_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value of each tuning setting gave the lowest latency under each load."""
+    return exp.sweep_settings(*(load(spark, data_dir, name) for name in ("consumer_reports", "arms", "scenarios")))

@@ -112,6 +112,20 @@ SELECT flavour, topic, date_trunc('hour', make_timestamp(coalesce(sent_ms, creat
 FROM attempts GROUP BY ALL
 """
 
+# SQL can't tell invalid records: those without attempts are all "waiting" here.
+MESSAGE_TRACE_SQL = """
+WITH r AS (SELECT 'topic' AS flavour, topic || '-' || partition || '-' || "offset" AS message_id, topic, epoch_ms(timestamp) AS appended_ms
+           FROM topic_records
+           UNION ALL SELECT 'queue', message_id, queue, epoch_ms(enqueued_at) FROM queue_records),
+s AS (SELECT flavour, message_id, count(*) AS attempts, count(*) FILTER (WHERE status = 200) AS deliveries,
+             min(created_ms) AS created_ms, min(sent_ms) FILTER (WHERE status = 200) AS delivered_ms
+      FROM attempts GROUP BY ALL)
+SELECT flavour, message_id, topic, CASE WHEN deliveries > 0 THEN 'delivered' WHEN attempts > 0 THEN 'failed' ELSE 'waiting' END AS state,
+       coalesce(attempts, 0) AS attempts, coalesce(deliveries, 0) AS deliveries, created_ms, appended_ms, delivered_ms,
+       appended_ms - created_ms AS before_broker_ms, delivered_ms - appended_ms AS after_broker_ms
+FROM r LEFT JOIN s USING (flavour, message_id)
+"""
+
 
 def decode_messages(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS) -> DataFrame:
     """Every topic record decoded, with a validity flag."""
@@ -195,3 +209,8 @@ def log_attempt_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.hourly_delivery_profile(load(spark, data_dir, "attempts"))
+
+
+def message_trace_job(spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS) -> DataFrame:
+    """What became of every message, and whether it was held up before or after the broker took it."""
+    return att.trace_messages(*(load(spark, data_dir, name) for name in ("topic_records", "queue_records", "attempts")), now_ms)

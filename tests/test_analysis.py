@@ -22,6 +22,8 @@ CASES = [
     (A.check_capacity, A.CAPACITY_CHECK_SQL),
     (A.load_scaling, A.LOAD_SCALING_SQL),
     (A.consumer_skew_report, A.CONSUMER_SKEW_SQL),
+    (A.broker_comparison_job, A.BROKER_COMPARISON_SQL),
+    (A.setting_sweep_job, A.SETTING_SWEEP_SQL),
 ]
 
 
@@ -106,3 +108,15 @@ def test_capacity_budget(spark):
         "scenario string, flavour string, priority string, partitions int, consumers int, threads int, batch int")
     row = exp.check_capacity(scenarios).first()
     assert (row.socket_load, row.aligned, row.within_limit, row.ok) == (650, True, True, True)
+
+
+def test_brokers_are_compared_under_the_same_load_only(spark):
+    report = "experiment string, report_id long, {} string, avg_s double, max_s double, total_mails long"
+    topics = spark.createDataFrame([("e", 1, "High-a", 1.0, 3.0, 1), ("e", 1, "high-b", 4.0, 5.0, 2), ("e", 2, "low", 9.0, 9.0, 0),
+                                    ("e", 1, "digest", 7.0, 7.0, 7), ("e", 9, "high", 8.0, 8.0, 8)], report.format("topic"))
+    queues = spark.createDataFrame([("e", 3, "Standard vip", 2.0, 2.5, 5)], report.format("subject"))
+    arms = spark.createDataFrame([("e", 1, 0, "s"), ("e", 1, 0, "s"), ("e", 2, 0, "s"), ("e", 3, 1, "s")],
+                                 "experiment string, report_id long, arm int, scenario string")
+    scenarios = spark.createDataFrame([("s", "high", 100), ("s", "low", 900)], "scenario string, priority string, num_mails int")
+    found = {tuple(r) for r in exp.compare_brokers(topics, queues, arms, scenarios).collect()}
+    assert found == {("high", 100, 1, 3.0, 5.0, 1, 2.0, 2.5, 1.5), ("low", 900, 1, None, 9.0, 0, None, None, None)}

@@ -170,6 +170,16 @@ def test_matches_sql(spark, request, folder, fn, sql):
 
 
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_trace_matches_sql_but_for_rejects(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    traced = M.message_trace_job(spark, data_dir)
+    rejected = set(M.decode_messages(spark, data_dir).where("not valid").toPandas()["message_id"])
+    unsent = {r.message_id: r.state for r in traced.where("flavour = 'topic' and attempts = 0").collect()}
+    assert unsent and all(state == ("rejected" if key in rejected else "waiting") for key, state in unsent.items())
+    assert_same_rows(traced.replace("rejected", "waiting", "state"), data_dir, M.MESSAGE_TRACE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_reconcile_against_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = {(r.flavour, r.topic): r for r in M.reconcile(spark, data_dir).collect()}
