@@ -22,9 +22,11 @@ from sendlane.sources import delivery_log
 from sendlane.sources import messages as src
 from sendlane.sources import reports
 from sendlane.sources.tables import load, read_written
+from sendlane.sources.tables import stream as stream_table
 from sendlane.streaming import delivery as stream_delivery
 from sendlane.streaming import intake
 from sendlane.streaming import reports as stream_reports
+from sendlane.streaming import retries as stream_retries
 
 HIGH_TOPIC = "high-priority-mails"
 LOW_TOPIC = "low-priority-mails"
@@ -301,6 +303,24 @@ def retry_rounds(
     return delivery_status(combined.join(open_messages, "message_id"), max_attempts)
 
 
+def delayed_retry_job(
+    spark: SparkSession, data_dir: str, transport, rule: stream_retries.RetryRule = stream_retries.RetryRule(),
+    out_dir: str | None = None, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Send the queue records as they stream in and retry failures after a
+    delay, so that a short outage uses up no message's attempts; per message,
+    its attempts and whether it was delivered.
+
+    The table's files are read in place. Called again with the same
+    ``out_dir``, the job goes on where it stopped.
+    """
+    out_dir = out_dir or new_run_dir(spark, "delayed-retry")
+    stream = stream_table(spark, data_dir, "queue_records", src.QUEUE_RECORD_SCHEMA, files_per_batch)
+    stream_retries.delayed_retry_stream(stream, transport, out_dir, rule).awaitTermination()
+    stream_retries.finish_waiting(spark, transport, out_dir, rule)
+    return stream_retries.settled(spark, out_dir)
+
+
 def message_intake_job(
     spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
     out_dir: str | None = None, files_per_batch: int | None = None,

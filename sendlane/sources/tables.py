@@ -28,6 +28,13 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream(spark: SparkSession, base_dir: str, name: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` from where they are, by default one for each core at a time."""
+    # Spark takes a plain path for a folder; a pattern can also be a single file.
+    pattern = table_path(base_dir, f"{name[:-1]}[{name[-1]}]")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(pattern)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     try:
