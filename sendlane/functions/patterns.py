@@ -1,7 +1,4 @@
-"""Regular expressions for the two consumer-log formats (Java regex syntax).
-
-Patterns search anywhere in a line (``find`` semantics), like the line scans
-the reports are defined by.  ``WS`` is the set of characters Python's
+"""Labels, markers and small patterns of the two consumer-log formats (Java regex syntax).  ``WS`` is the set of characters Python's
 ``str.isspace`` accepts, so trimming and optional white space behave the same
 for tabs, carriage returns and the Unicode spaces.
 """
@@ -18,16 +15,8 @@ WS_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Topic-flavour delivery line:
-#   Topic: <topic> | Consumer: <consumer> | Sent to: <rcpt> | Created: <ms> | Sent: <ms>
-# Groups: 1 topic, 2 consumer, 3 created, 4 sent.  Case-sensitive.
-TOPIC_DELIVERY = (
-    rf"(?U)Topic:{WS}*([^|]+){WS}*\|{WS}*"
-    rf"Consumer:{WS}*([^|]+){WS}*\|{WS}*"
-    rf"Sent to:{WS}*[^|]+{WS}*\|{WS}*"
-    rf"Created:{WS}*([0-9]+){WS}*\|{WS}*"
-    rf"Sent:{WS}*([0-9]+)"
-)
+# Labels of a topic delivery line's fields, which stand side by side between bars.
+TOPIC_DELIVERY_LABELS = ("Topic:", "Consumer:", "Sent to:", "Created:", "Sent:")
 
 # Literals every matching line contains (the queue ones in lower case); a
 # cheap pre-filter before the regex.  None of their letters has a non-ASCII
@@ -36,14 +25,12 @@ TOPIC_DELIVERY_MARKER = "Created:"
 QUEUE_DELIVERY_MARKER = "lag:"
 ANNOUNCEMENT_MARKER = "concurrency range:"
 
-# Queue-flavour delivery line, any case:
-#   ... | Subject: <subject> | HTTP: 200 OK | Lag: <n>ms
-# Groups: 1 subject, 2 lag digits.  A negative lag does not match.
-QUEUE_DELIVERY = rf"(?isU)Subject:{WS}*([^|]+){WS}*\|.*?Lag:{WS}*([0-9]+)ms"
-
-# Worker announcement, any case:  Starting HighConsumers. Concurrency range: 5-10
-# Groups: 1 class word as written, 2 range.
-CONCURRENCY_ANNOUNCEMENT = rf"(?isU)Starting{WS}+(High|Low)Consumers.*?Concurrency range:{WS}*([0-9-]+)"
+# What the parsers of queue lines cut at, in any case: the label of a subject
+# (which has at least one character), a lag, a worker class and its range.
+SUBJECT_LABEL = r"(?i)subject:(?=[^|])"
+LAG = rf"(?iU)lag:{WS}*([0-9]+)ms"
+STARTED_CLASS = rf"(?iU)starting{WS}+(high|low)consumers"
+RANGE = rf"(?iU)concurrency range:{WS}*([0-9-]+)"
 
 # Error rules: the topic analysis counts lines containing ERROR (case-sensitive),
 # the queue analysis lines containing "error" in any case.

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from sendlane.functions.columns import after_first, evaluate_once, strip_ws
 from sendlane.functions.patterns import (
     ANNOUNCEMENT_MARKER,
-    CONCURRENCY_ANNOUNCEMENT,
-    QUEUE_DELIVERY,
+    LAG,
     QUEUE_DELIVERY_MARKER,
     QUEUE_ERROR_TOKEN,
-    TOPIC_DELIVERY,
+    RANGE,
+    STARTED_CLASS,
+    SUBJECT_LABEL,
+    TOPIC_DELIVERY_LABELS,
     TOPIC_DELIVERY_MARKER,
     TOPIC_ERROR_TOKEN,
+    WS,
     WS_CHARS,
 )
 from sendlane.functions.priority import subject_class
@@ -30,40 +33,47 @@ CLASSES = ("High", "Low")
 UNKNOWN_RANGE = "Unknown"
 
 
-def topic_delivery_match(line: Column) -> Column:
-    """The matched delivery text of a line ('' or null when there is none),
-    computed once per line (see :func:`evaluate_once`)."""
-    return evaluate_once(F.when(line.contains(TOPIC_DELIVERY_MARKER), F.regexp_extract(line, TOPIC_DELIVERY, 0)))
+def topic_parts(line: Column) -> Column:
+    """What stands between the bars of a line that may be a delivery, cut once
+    per line (see :func:`evaluate_once`); null for any other line."""
+    return evaluate_once(F.when(line.contains(TOPIC_DELIVERY_MARKER), F.split(line, r"\|")))
 
 
-def topic_delivery_record(match: Column) -> Column:
-    """The fields of a matched topic delivery text as one struct (topic,
-    consumer, created_ms, sent_ms), computed once per line; null when the
-    line has no match.
+def topic_delivery_start(parts: Column) -> Column:
+    """The number of the part that a delivery starts with; null when there is none.
 
-    The matched text has exactly five ``|``-separated labelled parts
-    (captures cannot contain ``|``); each value is the part after its
-    label's colon, trimmed.  The two numbers are the text after the last
-    colon of the first four parts and of the whole match.
+    A delivery is the first five neighbouring parts with the labels in their
+    order: the first part contains its label, the others begin with theirs.
     """
-    def part(n: int) -> Column:
-        return F.substring_index(F.substring_index(match, "|", n), "|", -1)
-
-    return evaluate_once(F.when(match != "", F.struct(
-        strip_ws(after_first(F.substring_index(match, "|", 1), ":")).alias("topic"),
-        strip_ws(after_first(part(2), ":")).alias("consumer"),
-        _digits(F.substring_index(F.substring_index(match, "|", 4), ":", -1)).alias("created_ms"),
-        _digits(F.substring_index(match, ":", -1)).alias("sent_ms"),
+    topic, consumer, recipient, created, sent = TOPIC_DELIVERY_LABELS
+
+    def begins(i: Column) -> Column:
+        part = [F.get(parts, i + F.lit(n)) for n in range(5)]
+        return (
+            part[0].contains(topic) & ~part[0].endswith(topic)
+            & F.ltrim(part[1], F.lit(WS_CHARS)).startswith(consumer) & F.ltrim(part[2], F.lit(WS_CHARS)).startswith(recipient)
+            & part[3].rlike(rf"(?U)^{WS}*{created}{WS}*[0-9]+{WS}*\z") & part[4].rlike(rf"(?U)^{WS}*{sent}{WS}*[0-9]")
+        )
+
+    # Most lines have just these five parts, so they need no search, which is slower.
+    others = F.filter(F.sequence(F.lit(0), F.size(parts) - F.lit(5)), begins)
+    return evaluate_once(F.when(F.size(parts) == 5, F.when(begins(F.lit(0)), F.lit(0))).otherwise(F.get(others, F.lit(0))))
+
+
+def topic_delivery_record(parts: Column, start: Column) -> Column:
+    """Topic, consumer, created_ms and sent_ms of a delivery as one struct;
+    null when there is none. A number is null when it does not fit in 64 bits."""
+    label = TOPIC_DELIVERY_LABELS[0]
+    first, consumer, created, sent = (F.get(parts, start + F.lit(n)) for n in (0, 1, 3, 4))
+    digits = F.regexp_extract(sent, "[0-9]+", 0)
+    return evaluate_once(F.when(start.isNotNull(), F.struct(
+        strip_ws(F.substr(first, F.instr(first, label) + F.lit(len(label)))).alias("topic"),
+        strip_ws(after_first(consumer, ":")).alias("consumer"),
+        strip_ws(after_first(created, ":")).try_cast("bigint").alias("created_ms"),
+        digits.try_cast("bigint").alias("sent_ms"),
     )))
 
 
-def _digits(text: Column) -> Column:
-    """A run of digits padded with white space as a 64-bit number (null when
-    it does not fit).  The cast trims ASCII white space itself; full
-    trimming is only needed when another space character pads the digits."""
-    return F.coalesce(text.try_cast("bigint"), strip_ws(text).try_cast("bigint"))
-
-
 def topic_delivery_fields(record: Column) -> dict[str, Column]:
     """Columns of a staged delivery record; all null when the line is not a
     delivery.  A line whose creation or send time does not fit in 64 bits
@@ -73,11 +83,12 @@ def topic_delivery_fields(record: Column) -> dict[str, Column]:
 
 
 def stage_topic_records(lines: DataFrame, *keep: str | Column) -> DataFrame:
-    """``keep`` columns plus ``__record``: the regex runs in one projection,
-    the field cutting in the next, each once per line."""
-    staged = lines.select(*keep, topic_delivery_match(F.col("line")).alias("__match"))
-    names = [c for c in staged.columns if c != "__match"]
-    return staged.select(*names, topic_delivery_record(F.col("__match")).alias("__record"))
+    """``keep`` columns plus ``__record``: lines are cut, searched and
+    read in one projection each, once per line."""
+    staged = lines.select(*keep, topic_parts(F.col("line")).alias("__parts"))
+    names = [c for c in staged.columns if c != "__parts"]
+    found = staged.select("*", topic_delivery_start(F.col("__parts")).alias("__start"))
+    return found.select(*names, topic_delivery_record(F.col("__parts"), F.col("__start")).alias("__record"))
 
 
 def parse_topic_log(lines: DataFrame) -> DataFrame:
@@ -95,23 +106,18 @@ def parse_topic_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def queue_delivery_match(line: Column) -> Column:
-    """The matched queue delivery text of a line, computed once per line."""
-    return evaluate_once(F.when(F.lower(line).contains(QUEUE_DELIVERY_MARKER), F.regexp_extract(line, QUEUE_DELIVERY, 0)))
+def after_subject_label(line: Column) -> Column:
+    """The text after a queue line's subject label, cut once per line; null when there is none."""
+    return evaluate_once(F.when(F.lower(line).contains(QUEUE_DELIVERY_MARKER), F.get(F.split(line, SUBJECT_LABEL, 2), F.lit(1))))
 
 
-def queue_delivery_record(match: Column) -> Column:
-    """Subject and lag of a matched queue delivery text as one struct,
-    computed once per line; null when the line has no match.
-
-    The matched text starts with ``Subject:`` and ends with ``Lag: <n>ms``:
-    the subject is the text between the first colon and the first ``|``,
-    the lag the digits after the last colon.
-    """
-    tail = F.substring_index(match, ":", -1)
-    return evaluate_once(F.when(match != "", F.struct(
-        strip_ws(after_first(F.substring_index(match, "|", 1), ":")).alias("subject"),
-        strip_ws(F.substr(tail, F.lit(1), F.length(tail) - F.lit(2))).try_cast("bigint").alias("lag_ms"),
+def queue_delivery_record(text: Column) -> Column:
+    """Subject and lag of a queue delivery as one struct, computed once per
+    line: the subject ends at the first bar, and the lag comes after it.
+    Null when either is missing."""
+    return evaluate_once(F.when(text.contains("|"), F.struct(
+        strip_ws(F.substring_index(text, "|", 1)).alias("subject"),
+        F.regexp_extract(after_first(text, "|"), LAG, 1).try_cast("bigint").alias("lag_ms"),
     )))
 
 
@@ -124,33 +130,20 @@ def queue_delivery_fields(record: Column) -> dict[str, Column]:
 def parse_queue_log(lines: DataFrame) -> DataFrame:
     """Queue delivery lines with trimmed subject (case kept) and lag in ms."""
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    staged = lines.select(*keep, queue_delivery_match(F.col("line")).alias("__match"))
-    staged = staged.select(*keep, queue_delivery_record(F.col("__match")).alias("__record"))
+    staged = lines.select(*keep, after_subject_label(F.col("line")).alias("__text"))
+    staged = staged.select(*keep, queue_delivery_record(F.col("__text")).alias("__record"))
     f = queue_delivery_fields(F.col("__record"))
     parsed = staged.select(*keep, f["subject"].alias("subject"), f["lag_ms"].alias("lag_ms"))
     return parsed.where(F.col("lag_ms").isNotNull())
 
 
-def announcement_match(line: Column) -> Column:
-    """The matched announcement text of a line, computed once per line."""
-    return evaluate_once(
-        F.when(F.lower(line).contains(ANNOUNCEMENT_MARKER), F.regexp_extract(line, CONCURRENCY_ANNOUNCEMENT, 0)))
-
-
-def announcement_record(match: Column) -> Column:
-    """Class word (as written) and range of a matched announcement text as
-    one struct, computed once per line; null when the line has no match.
-
-    The matched text is ``Starting`` + white space + the class word +
-    ``Consumers`` ... ``Concurrency range:`` + range: the class word follows
-    the leading white space and the range follows the last colon.
-    """
-    word = F.ltrim(F.substr(match, F.lit(len("Starting") + 1)), F.lit(WS_CHARS))
-    cls = F.when(F.lower(word).startswith("high"), F.substr(word, F.lit(1), F.lit(4))).otherwise(
-        F.substr(word, F.lit(1), F.lit(3)))
-    return evaluate_once(F.when(match != "", F.struct(
-        cls.alias("class"),
-        strip_ws(F.substring_index(match, ":", -1)).alias("range"),
+def announcement_record(line: Column) -> Column:
+    """Class word (as written) and range of a worker announcement as one
+    struct, computed once per line: the range comes after the class. Null
+    when either is missing."""
+    found = F.regexp_extract(F.get(F.split(line, STARTED_CLASS, 2), F.lit(1)), RANGE, 1)
+    return evaluate_once(F.when(F.lower(line).contains(ANNOUNCEMENT_MARKER) & (found != ""), F.struct(
+        F.regexp_extract(line, STARTED_CLASS, 1).alias("class"), found.alias("range"),
     )))
 
 
@@ -165,8 +158,7 @@ def parse_concurrency(lines: DataFrame) -> DataFrame:
     ``class`` is the word as written in the line (``High``, ``high``, ...).
     """
     keep = [c for c in POSITION_COLUMNS if c in lines.columns]
-    staged = lines.select(*keep, announcement_match(F.col("line")).alias("__match"))
-    staged = staged.select(*keep, announcement_record(F.col("__match")).alias("__record"))
+    staged = lines.select(*keep, announcement_record(F.col("line")).alias("__record"))
     f = announcement_fields(F.col("__record"))
     return staged.select(*keep, f["class"].alias("class"), f["range"].alias("range")).where(
         F.col("class").isNotNull()
