@@ -10,8 +10,8 @@ once (a table per batch or round) instead of reusing the lazy DataFrame;
 
 A transport is a picklable callable ``transport(request: dict) ->
 (status, error)``: ``status`` is the HTTP status or ``None`` on a network
-error.  :class:`HttpTransport` talks to a real provider; the others answer
-in-process and serve tests and replays of recorded traffic.
+error.  :class:`HttpTransport` talks to a real provider.  One that answers
+without waiting can have ``answer_all``, which takes a list of requests.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,6 +36,8 @@ from pyspark.sql import types as T
 # need no copy of the package to run a delivery.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCHES_BEGUN = 2  # Arrow batches of a task that may wait for answers while the next one is sent
+
 OUTCOME_FIELDS = [
     T.StructField("status", T.IntegerType()),
     T.StructField("error", T.StringType()),
@@ -77,52 +80,40 @@ class HttpTransport:
             return None, str(getattr(exc, "reason", exc)) or type(exc).__name__
 
 
-class ReplayTransport:
-    """Answers with a response recorded on the request itself
-    (``replay_status`` / ``replay_error``); replays recorded traffic."""
-
-    def answer_all(self, requests: list[dict]) -> list[tuple[int | None, str | None]]:
-        return [self(r) for r in requests]
-
-    def __call__(self, request: dict) -> tuple[int | None, str | None]:
-        status = request.get("replay_status")
-        status = None if status is None or pd.isna(status) else int(status)
-        error = request.get("replay_error")
-        return status, (None if error is None or (isinstance(error, float) and pd.isna(error)) else error)
-
-
 def _send_partition(transport, max_in_flight: int):
-    # In-process transports answer a whole chunk at once; network transports
-    # are called from a thread pool with at most ``max_in_flight`` open.
     answer_all = getattr(transport, "answer_all", None)
 
-    def one(r):
-        status, error = transport(r)
+    def one(request: dict) -> tuple[int | None, str | None, int | None]:
+        status, error = transport(request)
         return status, error, (int(time.time() * 1000) if status is not None else None)
 
-    def answered(chunk):
-        now = int(time.time() * 1000)
-        return [(status, error, now if status is not None else None) for status, error in answer_all(chunk)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
+    def answered(pdf: pd.DataFrame, answers: list[tuple]) -> pd.DataFrame:
+        out = pdf.copy()
+        for at, (name, dtype) in enumerate((("status", "Int32"), ("error", "object"), ("sent_ms", "Int64"))):
+            out[name] = pd.array([answer[at] for answer in answers], dtype=dtype)
+        return out
+
+    def answer_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            now = int(time.time() * 1000)
+            answers = answer_all(pdf.to_dict("records"))
+            yield answered(pdf, [(status, error, now if status is not None else None) for status, error in answers])
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A request starts as soon as any other is answered, also while earlier batches still wait for a slow one.
+        pool, begun = ThreadPoolExecutor(max_workers=max_in_flight), deque()
+        try:
             for pdf in batches:
-                records = pdf.to_dict("records")
-                statuses, errors, sent = [], [], []
-                for start in range(0, len(records), max_in_flight):
-                    chunk = records[start:start + max_in_flight]
-                    results = answered(chunk) if answer_all is not None else pool.map(one, chunk)
-                    for status, error, at in results:
-                        statuses.append(status)
-                        errors.append(error)
-                        sent.append(at)
-                out = pdf.copy()
-                out["status"] = pd.array(statuses, dtype="Int32")
-                out["error"] = pd.array(errors, dtype="object")
-                out["sent_ms"] = pd.array(sent, dtype="Int64")
-                yield out
-
-    return run
+                begun.append((pdf, [pool.submit(one, request) for request in pdf.to_dict("records")]))
+                if len(begun) > BATCHES_BEGUN:
+                    first, answers = begun.popleft()
+                    yield answered(first, [answer.result() for answer in answers])
+            for pdf, answers in begun:
+                yield answered(pdf, [answer.result() for answer in answers])
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    return send if answer_all is None else answer_at_once
 
 
 def deliver(requests: DataFrame, transport, max_in_flight: int = 50) -> DataFrame:

@@ -20,7 +20,6 @@ from sendlane.plans.messages import REPORT_CLOCK_MS
 from sendlane.session import new_run_dir, stored
 from sendlane.sources import delivery_log
 from sendlane.sources import messages as src
-from sendlane.sources import reports
 from sendlane.sources.tables import load, read_written
 from sendlane.sources.tables import stream as stream_table
 from sendlane.streaming import delivery as stream_delivery
@@ -33,21 +32,20 @@ LOW_TOPIC = "low-priority-mails"
 
 # Default lanes: the high lane has more consumers and smaller batches.
 DEFAULT_LANES = [
-    stream_delivery.Lane("high", HIGH_TOPIC, partitions=6, max_rows=2000, max_in_flight=50),
-    stream_delivery.Lane("low", LOW_TOPIC, partitions=2, max_rows=10000, max_in_flight=200),
+    stream_delivery.Lane("high", HIGH_TOPIC, partitions=6, max_rows=10000, max_in_flight=300),
+    stream_delivery.Lane("low", LOW_TOPIC, partitions=2, max_rows=50000, max_in_flight=400),
 ]
-ALL_TOPICS = stream_delivery.Lane("all", None, partitions=8, max_rows=10000, max_in_flight=50)
+ALL_TOPICS = stream_delivery.Lane("all", None, partitions=8, max_rows=50000, max_in_flight=400)
 # Queue lanes: worker counts as the upper bounds of the concurrency ranges.
 QUEUE_LANES = [
-    stream_delivery.Lane("high", HIGH_TOPIC, partitions=10, max_rows=1000, max_in_flight=20),
-    stream_delivery.Lane("low", LOW_TOPIC, partitions=5, max_rows=5000, max_in_flight=10),
+    stream_delivery.Lane("high", HIGH_TOPIC, partitions=10, max_rows=10000, max_in_flight=200),
+    stream_delivery.Lane("low", LOW_TOPIC, partitions=5, max_rows=50000, max_in_flight=50),
 ]
 
 OUTCOMES = """
     attempt_id bigint, flavour string, message_id string, topic string, consumer string, batch_id bigint, attempt int, sender string,
     recipient string, subject string, created_ms bigint, sent_ms bigint, status int, error string, lane string
 """
-CONSUMER_REPORT, SUBJECT_REPORT = (reports.SCHEMAS[kind] for kind in ("consumer", "subject"))
 NO_LIMIT = 2**31 - 1
 
 TOPIC_RECORDS_SQL = f"""
@@ -142,17 +140,20 @@ def stream_schema_empty(spark: SparkSession) -> DataFrame:
             "timestamp timestamp")
 
 
-def deliver(spark: SparkSession, data_dir: str, max_in_flight: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Send every recorded attempt's request again through a replay of the
-    provider's recorded answers, and return the outcomes."""
+def deliver(
+    spark: SparkSession, data_dir: str, transport, tasks: int = 8, max_in_flight: int = 400, out_dir: str | None = None,
+) -> DataFrame:
+    """Send every recorded attempt's request again, with at most
+    ``max_in_flight`` open at a time over all ``tasks``, and return the
+    outcomes beside the recorded status."""
     out_dir = out_dir or new_run_dir(spark, "deliver")
-    attempts = load(spark, data_dir, "attempts")
-    requests = msg.build_requests(attempts, keep=(
-        "message_id", F.col("status").alias("replay_status"), F.col("error").alias("replay_error")))
-    sent = dlv.send_attempts(requests, dlv.ReplayTransport(), max_in_flight)
+    lane = stream_delivery.Lane("again", None, tasks, max_rows=0, max_in_flight=max_in_flight)
+    requests = msg.build_requests(load(spark, data_dir, "attempts"), keep=(
+        "message_id", F.col("status").alias("recorded_status"), F.col("error").alias("recorded_error")))
+    sent = dlv.send_attempts(requests.repartition(tasks), transport, lane.share)
     sent.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     return spark.read.parquet(f"{out_dir}/outcomes").select(
-        "attempt_id", "message_id", "status", "error", "sent_ms", "outcome", "replay_status")
+        "attempt_id", "message_id", "status", "error", "sent_ms", "outcome", "recorded_status")
 
 
 def _outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -289,11 +290,11 @@ def retry_rounds(
         "enqueued_at", "timestamp").withColumn("key", F.lit(None).cast("string"))
     content = stream_delivery.queue_requests(records).drop("attempt")
     history = load(spark, data_dir, "attempts").where(F.col("flavour") == "queue")
-    lane = stream_delivery.Lane("retry", "queue", partitions=8, max_rows=0, max_in_flight=20)
+    lane = stream_delivery.Lane("retry", "queue", partitions=8, max_rows=0, max_in_flight=160)
 
     def send(requests: DataFrame) -> DataFrame:
         routed = stream_delivery.spread(stream_delivery.with_form(requests), lane.partitions)
-        sent = dlv.send_attempts(routed, transport, lane.max_in_flight)
+        sent = dlv.send_attempts(routed, transport, lane.share)
         return stream_delivery.as_attempts(sent, "queue", None, lane.name)
 
     open_messages = stored(due_messages(content, history, NO_LIMIT).select("message_id"), "undelivered")
@@ -322,64 +323,53 @@ def delayed_retry_job(
 
 
 def message_intake_job(
-    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
+    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS,
     out_dir: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the topic records, write valid messages and quarantine the rest
-    with a reason; returns both written tables as one.
+    with a reason; returns all written records.
 
-    Records are staged in files of ``max_rows``; each micro-batch reads up to
+    The table's files are read in place; each micro-batch reads up to
     ``files_per_batch`` files (default: one per core), in parallel."""
     out_dir = out_dir or new_run_dir(spark, "intake")
-    location = stage_topics(spark, data_dir, out_dir, max_rows)
-    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
-        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
+    stream = stream_table(spark, data_dir, "topic_records", src.TOPIC_RECORD_SCHEMA, files_per_batch)
     intake.message_intake(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
-    return read_written(spark, f"{out_dir}/messages", intake.INTAKE_TABLE).unionByName(
-        read_written(spark, f"{out_dir}/quarantine", intake.INTAKE_TABLE))
+    return read_written(spark, f"{out_dir}/records", intake.INTAKE_TABLE).drop("valid")
 
 
 def intake_stream_counts(
-    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS, max_rows: int = 20000,
+    spark: SparkSession, data_dir: str, now_ms: int = REPORT_CLOCK_MS,
     out_dir: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running valid/rejected counts per topic while the records stream in."""
     out_dir = out_dir or new_run_dir(spark, "intake-counts")
-    location = stage_topics(spark, data_dir, out_dir, max_rows)
-    stream = spark.readStream.schema(src.TOPIC_RECORD_SCHEMA).option(
-        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(location)
+    stream = stream_table(spark, data_dir, "topic_records", src.TOPIC_RECORD_SCHEMA, files_per_batch)
     intake.intake_counts(stream, out_dir, f"{out_dir}/checkpoint", now_ms).awaitTermination()
-    return read_written(spark, f"{out_dir}/counts", "topic string, records bigint, valid bigint, rejected bigint")
+    return intake.current_counts(spark, out_dir)
 
 
 def report_stream_job(
-    spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 20000, out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, report_id: int = 0, out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the consumer report current while the topic log streams in; the
     final report equals the batch report of the same lines."""
     out_dir = out_dir or new_run_dir(spark, "report-stream")
-    lines = f"{out_dir}/log_lines"
-    load(spark, data_dir, "topic_log").write.option("maxRecordsPerFile", max_rows).parquet(lines)
-    stream = spark.readStream.schema("log_file string, line_no bigint, line string").option(
-        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(lines)
+    stream = stream_table(spark, data_dir, "topic_log", "log_file string, line_no bigint, line string", files_per_batch)
     stream_reports.report_stream(stream, report_id, out_dir, f"{out_dir}/checkpoint").awaitTermination()
-    return read_written(spark, f"{out_dir}/current_report", CONSUMER_REPORT)
+    return stream_reports.current_report(spark, out_dir, "consumer")
 
 
 def subject_report_stream_job(
-    spark: SparkSession, data_dir: str, report_id: int = 0, max_rows: int = 20000, out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, report_id: int = 0, out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the subject report current while the queue log streams in; the
     final report equals the batch report of the same lines."""
     out_dir = out_dir or new_run_dir(spark, "subject-report-stream")
-    lines = f"{out_dir}/log_lines"
-    load(spark, data_dir, "queue_log").write.option("maxRecordsPerFile", max_rows).parquet(lines)
-    stream = spark.readStream.schema("log_file string, line_no bigint, line string").option(
-        "maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism).parquet(lines)
+    stream = stream_table(spark, data_dir, "queue_log", "log_file string, line_no bigint, line string", files_per_batch)
     stream_reports.subject_report_stream(stream, report_id, out_dir, f"{out_dir}/checkpoint").awaitTermination()
-    return read_written(spark, f"{out_dir}/current_report", SUBJECT_REPORT)
+    return stream_reports.current_report(spark, out_dir, "subject")
 
 
 def topic_redelivery_job(

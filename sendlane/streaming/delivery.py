@@ -30,7 +30,11 @@ from sendlane.sources.tables import read_written
 
 @dataclass(frozen=True)
 class Lane:
-    """One priority lane: which topic or queue it consumes and how."""
+    """One priority lane: which topic or queue it consumes and how.
+
+    ``max_in_flight`` limits the open requests of the whole lane; its
+    ``partitions`` consumers have equal shares.
+    """
 
     name: str
     topic: str | None  # None: every topic
@@ -38,6 +42,15 @@ class Lane:
     max_rows: int
     max_in_flight: int = 50
 
+    def __post_init__(self):
+        if self.max_in_flight < self.partitions:
+            raise ValueError(f"{self.partitions} consumers need at least as many open requests, not {self.max_in_flight}")
+
+    @property
+    def share(self) -> int:
+        """How many requests each consumer may have open."""
+        return self.max_in_flight // self.partitions
+
 
 ATTEMPT_COLUMNS = [
     "attempt_id", "flavour", "message_id", "topic", "consumer", "batch_id", "attempt", "sender",
@@ -119,7 +132,7 @@ def topic_batch_handler(
             requests, rejected = topic_requests(decoded)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/lane={lane.name}/batch_id={batch_id}")
             routed = spread(with_form(requests), lane.partitions)
-            sent = send_attempts(routed, transport, lane.max_in_flight)
+            sent = send_attempts(routed, transport, lane.share)
             target = f"{out_dir}/outcomes/lane={lane.name}/batch_id={batch_id}"
             as_attempts(sent, "topic", batch_id, lane.name).drop("batch_id").write.mode("overwrite").parquet(target)
         finally:
@@ -218,7 +231,7 @@ def queue_batch_handler(lane: Lane, transport, out_dir: str, max_attempts: int):
 
     def send(requests: DataFrame) -> DataFrame:
         routed = spread(with_form(requests), lane.partitions)
-        sent = send_attempts(routed, transport, lane.max_in_flight)
+        sent = send_attempts(routed, transport, lane.share)
         return as_attempts(sent, "queue", None, lane.name).drop("batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,8 @@
 """Streaming intake of topic records: validate, store, quarantine, count.
 
-``message_intake`` writes each micro-batch's valid messages and its rejects
-(with their reason) to ``messages/batch_id=<id>`` and
-``quarantine/batch_id=<id>``; replays overwrite their own folders, and a
+``message_intake`` writes each micro-batch in one pass to
+``records/batch_id=<id>``, split into ``valid=true`` and the quarantine
+``valid=false`` (with reasons); replays overwrite their own folders, and a
 batch with only bad records still completes, so the stream advances.
 ``intake_counts`` keeps per-topic running counts in the checkpointed state
 store, one row per topic, and rewrites the current totals after each batch.
@@ -10,11 +10,12 @@ store, one row per topic, and rewrites the current totals after each batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendlane.functions.messages import decode_record, decoded_fields, parse_value
 from sendlane.operators.messages import record_message_id
+from sendlane.sources.tables import read_current, write_version
 
 INTAKE_TABLE = """
     message_id string, topic string, partition int, offset bigint, to string, subject string, body string, created_ms bigint,
@@ -22,6 +23,14 @@ INTAKE_TABLE = """
 """
 
 
+COUNTS_TABLE = "topic string, records bigint, valid bigint, rejected bigint"
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts as of the last finished batch, also while the stream runs."""
+    return read_current(spark, f"{out_dir}/counts", COUNTS_TABLE)
+
+
 def decode_records(records: DataFrame, now_ms: int) -> DataFrame:
     """Typed records decoded into the intake layout (works on streams)."""
     staged = records.withColumn("__parsed", parse_value(F.col("value"))).withColumn(
@@ -40,17 +49,8 @@ def message_intake(records: DataFrame, out_dir: str, checkpoint_dir: str, now_ms
     decoded = decode_records(records, now_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both sides come from one decode of the batch.
-        batch.persist()
-        try:
-            batch.where(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(
-                f"{out_dir}/messages/batch_id={batch_id}"
-            )
-            batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        batch.withColumn("valid", F.col("reject_reason").isNull()).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("valid").parquet(f"{out_dir}/records/batch_id={batch_id}")
 
     writer = decoded.writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir
@@ -67,9 +67,8 @@ def intake_counts(records: DataFrame, out_dir: str, checkpoint_dir: str, now_ms:
     )
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        state.select(
-            "topic", "records", "valid", (F.col("records") - F.col("valid")).alias("rejected")
-        ).write.mode("overwrite").parquet(f"{out_dir}/counts")
+        totals = state.select("topic", "records", "valid", (F.col("records") - F.col("valid")).alias("rejected"))
+        write_version(totals, f"{out_dir}/counts", batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(handle).option(
         "checkpointLocation", checkpoint_dir

@@ -14,6 +14,13 @@ from sendlane.streaming.delivery import Lane
 from tests.oracle import assert_same_rows
 
 
+def in_files(spark, data_dir, table, rows, folder):
+    """A folder with one table, in files of up to ``rows`` rows, so that a stream takes several batches."""
+    lines = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    lines.write.option("maxRecordsPerFile", rows).parquet(f"{folder}/tables/{table}.parquet")
+    return f"{folder}/tables"
+
+
 def test_read_messages_bounded_and_complete(spark, sf_medium, tmp_path):
     out = D.read_messages(spark, sf_medium, max_rows=100, out_dir=str(tmp_path / "r"))
     assert_same_rows(out, sf_medium, D.TOPIC_RECORDS_SQL)
@@ -58,14 +65,16 @@ def test_render_then_parse_gives_deliveries(spark, sf_medium):
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_stream_report_equals_batch_report(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    streamed = D.report_stream_job(spark, data_dir, max_rows=500, out_dir=str(tmp_path / "s"), files_per_batch=2)
+    files = in_files(spark, data_dir, "topic_log", 500, tmp_path)
+    streamed = D.report_stream_job(spark, files, out_dir=str(tmp_path / "s"), files_per_batch=2)
     assert_same_rows(streamed, data_dir, R.CONSUMER_REPORT_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_intake_stream_equals_batch(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    intake = {r.message_id: r for r in D.message_intake_job(spark, data_dir, max_rows=300, files_per_batch=2,
+    data_dir = in_files(spark, data_dir, "topic_records", 300, tmp_path)
+    intake = {r.message_id: r for r in D.message_intake_job(spark, data_dir, files_per_batch=2,
                                                              out_dir=str(tmp_path / "i")).collect()}
     batch = {r.message_id: r for r in M.decode_messages(spark, data_dir).collect()}
     assert set(intake) == set(batch)
@@ -73,7 +82,7 @@ def test_intake_stream_equals_batch(spark, request, folder, tmp_path):
         s = intake[mid]
         assert (s.reject_reason is None) == b.valid
         assert (s.to, s.subject, s.body, s.created_ms) == (b.to, b.subject, b.body, b.created_ms)
-    counts = {r.topic: r for r in D.intake_stream_counts(spark, data_dir, max_rows=300, files_per_batch=2,
+    counts = {r.topic: r for r in D.intake_stream_counts(spark, data_dir, files_per_batch=2,
                                                          out_dir=str(tmp_path / "c")).collect()}
     for topic, c in counts.items():
         mine = [b for b in batch.values() if b.topic == topic]
@@ -110,9 +119,14 @@ def test_lanes_keep_a_key_on_one_consumer(spark, sf_medium, flaky, tmp_path):
     assert {int(c) for lane, c in consumers if lane == "low"} <= set(range(2))
 
 
-def test_replayed_responses_are_recorded(spark, sf_small, tmp_path):
-    out = D.deliver(spark, sf_small, max_in_flight=4, out_dir=str(tmp_path / "x")).collect()
-    assert all(r.status == r.replay_status for r in out)
+def test_answers_are_recorded(spark, sf_small, tmp_path):
+    def answer(request):
+        status = request["recorded_status"]
+        return (int(status) if status == status and status is not None else None), None
+
+    out = D.deliver(spark, sf_small, answer, tasks=2, max_in_flight=8, out_dir=str(tmp_path / "x")).collect()
+    assert len(out) == spark.read.parquet(f"{sf_small}/attempts.parquet").count()
+    assert all(r.status == r.recorded_status for r in out)
     assert all((r.sent_ms is None) == (r.status is None) for r in out)
 
 
@@ -161,7 +175,7 @@ def test_topic_delivery_job_logs_every_outcome(spark, sf_small, flaky, tmp_path)
 
 
 def test_report_stream_resumes_without_double_counting(spark, sf_medium, tmp_path):
-    from sendlane.streaming.reports import report_stream
+    from sendlane.streaming.reports import current_report, report_stream
 
     lines = spark.read.parquet(f"{sf_medium}/topic_log.parquet")
     staged, out_dir, checkpoint = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ck")
@@ -175,11 +189,11 @@ def test_report_stream_resumes_without_double_counting(spark, sf_medium, tmp_pat
     run()
     second.write.option("maxRecordsPerFile", 500).mode("append").parquet(staged)
     run()
-    assert_same_rows(spark.read.parquet(f"{out_dir}/current_report"), sf_medium, R.CONSUMER_REPORT_SQL)
+    assert_same_rows(current_report(spark, out_dir, "consumer"), sf_medium, R.CONSUMER_REPORT_SQL)
 
 
 def test_intake_counts_resume_without_loss_or_repeats(spark, sf_medium, tmp_path):
-    from sendlane.streaming.intake import intake_counts
+    from sendlane.streaming.intake import current_counts, intake_counts
 
     records = spark.read.parquet(f"{sf_medium}/topic_records.parquet")
     staged, out_dir, checkpoint = str(tmp_path / "recs"), str(tmp_path / "out"), str(tmp_path / "ck")
@@ -193,7 +207,7 @@ def test_intake_counts_resume_without_loss_or_repeats(spark, sf_medium, tmp_path
     run()
     src.publish_messages(second, staged, "topic", 400)
     run()
-    got = {r.topic: (r.records, r.valid, r.rejected) for r in spark.read.parquet(f"{out_dir}/counts").collect()}
+    got = {r.topic: (r.records, r.valid, r.rejected) for r in current_counts(spark, out_dir).collect()}
     batch = M.decode_messages(spark, sf_medium).groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("valid").alias("v")).collect()
     assert got == {r.topic: (r.n, r.v, r.n - r.v) for r in batch}
@@ -240,12 +254,13 @@ def test_a_malformed_reply_is_a_network_error(monkeypatch):
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_stream_subject_report_equals_batch_report(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
-    streamed = D.subject_report_stream_job(spark, data_dir, max_rows=3000, out_dir=str(tmp_path / "s"), files_per_batch=2)
+    files = in_files(spark, data_dir, "queue_log", 3000, tmp_path)
+    streamed = D.subject_report_stream_job(spark, files, out_dir=str(tmp_path / "s"), files_per_batch=2)
     assert_same_rows(streamed, data_dir, R.SUBJECT_REPORT_SQL)
 
 
 def test_subject_report_stream_in_reverse_order_with_a_restart(spark, sf_medium, tmp_path):
-    from sendlane.streaming.reports import subject_report_stream
+    from sendlane.streaming.reports import current_report, subject_report_stream
 
     lines = spark.read.parquet(f"{sf_medium}/queue_log.parquet")
     staged, out_dir, checkpoint = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ck")
@@ -254,7 +269,7 @@ def test_subject_report_stream_in_reverse_order_with_a_restart(spark, sf_medium,
         part.write.mode("append").parquet(staged)
         stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 2).parquet(staged)
         subject_report_stream(stream, 0, out_dir, checkpoint).awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{out_dir}/current_report"), sf_medium, R.SUBJECT_REPORT_SQL)
+    assert_same_rows(current_report(spark, out_dir, "subject"), sf_medium, R.SUBJECT_REPORT_SQL)
 
 
 @pytest.fixture(scope="module")
@@ -323,3 +338,47 @@ def test_redelivery_publishes_what_was_never_delivered(spark, sf_medium, tmp_pat
     sent = published.selectExpr("concat_ws('-', topic, partition, offset) message_id", "'topic' flavour", "200 status")
     attempts.unionByName(sent, allowMissingColumns=True).write.parquet(f"{folder}/attempts.parquet")
     assert D.topic_redelivery_job(spark, folder).isEmpty()
+
+
+def test_a_slow_request_holds_up_no_other(spark):
+    from sendlane.operators.delivery import deliver
+
+    open_now = []
+
+    def answer(request):
+        import time
+
+        open_now.append(1)
+        n = len(open_now)
+        time.sleep(2 if request["id"] == 0 else 0.01)
+        open_now.pop()
+        return 503, str(n)
+
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20")
+    try:
+        out = {r.id: r for r in deliver(spark.range(60).coalesce(1), answer, max_in_flight=4).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert len(out) == 60 and max(int(r.error) for r in out.values()) == 4
+    assert all(r.sent_ms < out[0].sent_ms for i, r in out.items() if i)
+
+
+def test_consumers_share_the_open_requests_of_a_lane():
+    assert Lane("high", None, partitions=4, max_rows=10, max_in_flight=11).share == 2
+    with pytest.raises(ValueError):
+        Lane("high", None, partitions=4, max_rows=10, max_in_flight=3)
+
+
+def test_readers_see_the_last_complete_version(spark, tmp_path):
+    from sendlane.sources.tables import VERSIONS, read_current, write_version
+
+    path = str(tmp_path / "table")
+    assert read_current(spark, path, "id long").collect() == []
+    for number in range(VERSIONS + 2):
+        write_version(spark.range(number, number + 2), path, number)
+        assert sorted(r.id for r in read_current(spark, path, "id long").collect()) == [number, number + 1]
+    # A version that was begun but not finished has no marker yet.
+    (tmp_path / "table" / str(number % VERSIONS) / "_SUCCESS").unlink()
+    assert sorted(r.id for r in read_current(spark, path, "id long").collect()) == [number - 1, number]
