@@ -6,7 +6,8 @@ Two transports are supported:
   with ``startingOffsets=earliest`` and ``maxOffsetsPerTrigger``; needs the
   Spark Kafka connector on the classpath and a reachable broker.
 * **File-backed topics and queues** – a folder partitioned by topic (or
-  queue) name, each file holding at most ``max_rows`` records.  A stream
+  queue) name, each file holding at most ``max_rows`` records, and nearly all
+  of them just as many, however the records were stored before.  A stream
   reads as many files per micro-batch as fit in its ``max_rows``, and the
   checkpoint records which files were consumed, like committed offsets.
 
@@ -41,6 +42,8 @@ QUEUE_RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+FILES_PER_TASK = 16  # files of ``max_rows`` that one task writes; only its last one may hold fewer
+
 TYPED_COLUMNS = ["message_id", "topic", "key", "value", "partition", "offset", "timestamp"]
 
 
@@ -50,6 +53,7 @@ def publish_messages(
     kind: str = "topic",
     max_rows: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    readers: int | None = None,
 ) -> None:
     """Append records to a topic or queue.
 
@@ -57,6 +61,8 @@ def publish_messages(
     ``kind="queue"`` one partitioned by ``queue``; ``kind="kafka"`` sends
     ``topic, key, value`` to a broker (``target`` is the bootstrap servers).
     ``max_rows`` caps the records per file, which bounds stream batches.
+    With ``readers``, the records are dealt evenly to as many such folders,
+    ``reader=0`` and on, for streams that share the work.
     """
     if kind == "kafka":
         writer = records.select("topic", "key", "value").write.format("kafka").option(
@@ -67,12 +73,27 @@ def publish_messages(
         writer.save()
         return
     column = {"topic": "topic", "queue": "queue"}[kind]
-    writer = records.write.mode("append").partitionBy(column)
+    folders, order = [column], "offset" if kind == "topic" else "message_id"
+    if readers:
+        records, folders = records.withColumn("reader", F.pmod(F.xxhash64(order), F.lit(readers))), ["reader", column]
+    if max_rows:
+        records = for_full_files(records, [*folders, order], max_rows)
+    writer = records.write.mode("append").partitionBy(*folders)
     if max_rows:
         writer = writer.option("maxRecordsPerFile", int(max_rows))
     writer.parquet(target)
 
 
+def for_full_files(records: DataFrame, order: list[str], max_rows: int) -> DataFrame:
+    """Deal records to tasks in ``order``, which starts with their folder, enough to each task to fill many files.
+
+    Otherwise every task would end each folder with a small file, and a stream
+    takes as long for a batch of a few records as for a full one.
+    """
+    tasks = -(-records.count() // (FILES_PER_TASK * max_rows))
+    return records.repartitionByRange(max(1, tasks), *order)
+
+
 def read_published(spark: SparkSession, target: str, kind: str = "topic") -> DataFrame:
     """Batch read of a file-backed topic or queue folder, names kept as text."""
     schema = TOPIC_RECORD_SCHEMA if kind == "topic" else QUEUE_RECORD_SCHEMA

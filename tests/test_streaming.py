@@ -382,3 +382,11 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     # A version that was begun but not finished has no marker yet.
     (tmp_path / "table" / str(number % VERSIONS) / "_SUCCESS").unlink()
     assert sorted(r.id for r in read_current(spark, path, "id long").collect()) == [number - 1, number]
+
+
+def test_published_files_are_full_however_the_records_were_stored(spark, sf_medium, tmp_path):
+    records = spark.read.parquet(f"{sf_medium}/topic_records.parquet").repartition(40)
+    src.publish_messages(records, str(tmp_path / "topics"), "topic", max_rows=500)
+    files = src.read_published(spark, str(tmp_path / "topics")).groupBy("topic", F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == records.count() and max(r["count"] for r in files) <= 500
+    assert len(files) <= records.count() / 500 + 6
