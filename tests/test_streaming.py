@@ -390,3 +390,11 @@ def test_published_files_are_full_however_the_records_were_stored(spark, sf_medi
     files = src.read_published(spark, str(tmp_path / "topics")).groupBy("topic", F.input_file_name()).count().collect()
     assert sum(r["count"] for r in files) == records.count() and max(r["count"] for r in files) <= 500
     assert len(files) <= records.count() / 500 + 6
+
+
+def test_streams_share_the_records_of_a_topic(spark, sf_medium, tmp_path):
+    out = D.read_messages(spark, sf_medium, max_rows=50, out_dir=str(tmp_path / "r"), readers=3)
+    assert_same_rows(out, sf_medium, D.TOPIC_RECORDS_SQL)
+    sizes = {r.batch_id: r["count"] for r in spark.read.parquet(str(tmp_path / "r" / "received")).groupBy("batch_id").count().collect()}
+    assert {batch_id % 3 for batch_id in sizes} == {0, 1, 2} and max(sizes.values()) <= 50
+    assert len(list((tmp_path / "r" / "checkpoints").iterdir())) == 3
