@@ -1,7 +1,7 @@
 """Sending requests to the mail provider (retries: :mod:`sendlane.operators.retries`).
 
 ``deliver`` is the one place where Python runs on executors: a
-``mapInPandas`` task sends its partition's requests with at most
+``mapInArrow`` task sends its partition's requests with at most
 ``max_in_flight`` outstanding at a time (a thread pool per task) and returns
 one outcome row per request.  The authorisation header is built once per
 task and never stored.  Sends are side effects, so callers write the result
@@ -26,7 +26,7 @@ from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,29 +87,27 @@ def _send_partition(transport, max_in_flight: int):
         status, error = transport(request)
         return status, error, (int(time.time() * 1000) if status is not None else None)
 
-    def answered(pdf: pd.DataFrame, answers: list[tuple]) -> pd.DataFrame:
-        out = pdf.copy()
-        for at, (name, dtype) in enumerate((("status", "Int32"), ("error", "object"), ("sent_ms", "Int64"))):
-            out[name] = pd.array([answer[at] for answer in answers], dtype=dtype)
-        return out
+    def answered(batch: pa.RecordBatch, answers: list[tuple]) -> pa.RecordBatch:
+        added = [pa.array([answer[at] for answer in answers], kind) for at, kind in enumerate((pa.int32(), pa.string(), pa.int64()))]
+        return pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "status", "error", "sent_ms"])
 
-    def answer_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def answer_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             now = int(time.time() * 1000)
-            answers = answer_all(pdf.to_dict("records"))
-            yield answered(pdf, [(status, error, now if status is not None else None) for status, error in answers])
+            answers = answer_all(batch.to_pylist())
+            yield answered(batch, [(status, error, now if status is not None else None) for status, error in answers])
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A request starts as soon as any other is answered, also while earlier batches still wait for a slow one.
         pool, begun = ThreadPoolExecutor(max_workers=max_in_flight), deque()
         try:
-            for pdf in batches:
-                begun.append((pdf, [pool.submit(one, request) for request in pdf.to_dict("records")]))
+            for batch in batches:
+                begun.append((batch, [pool.submit(one, request) for request in batch.to_pylist()]))
                 if len(begun) > BATCHES_BEGUN:
                     first, answers = begun.popleft()
                     yield answered(first, [answer.result() for answer in answers])
-            for pdf, answers in begun:
-                yield answered(pdf, [answer.result() for answer in answers])
+            for batch, answers in begun:
+                yield answered(batch, [answer.result() for answer in answers])
         finally:
             pool.shutdown(cancel_futures=True)
 
@@ -122,7 +120,7 @@ def deliver(requests: DataFrame, transport, max_in_flight: int = 50) -> DataFram
     per task are outstanding; total sockets are tasks × ``max_in_flight``."""
     base = [f for f in requests.schema.fields if f.name not in {"status", "error", "sent_ms"}]
     schema = T.StructType(base + OUTCOME_FIELDS)
-    return requests.select(*[f.name for f in base]).mapInPandas(_send_partition(transport, max_in_flight), schema)
+    return requests.select(*[f.name for f in base]).mapInArrow(_send_partition(transport, max_in_flight), schema)
 
 
 def send_attempts(requests: DataFrame, transport, max_in_flight: int = 50) -> DataFrame:

@@ -398,3 +398,13 @@ def test_streams_share_the_records_of_a_topic(spark, sf_medium, tmp_path):
     sizes = {r.batch_id: r["count"] for r in spark.read.parquet(str(tmp_path / "r" / "received")).groupBy("batch_id").count().collect()}
     assert {batch_id % 3 for batch_id in sizes} == {0, 1, 2} and max(sizes.values()) <= 50
     assert len(list((tmp_path / "r" / "checkpoints").iterdir())) == 3
+
+
+def test_requests_reach_a_transport_with_their_own_types(spark):
+    from sendlane.operators.delivery import deliver
+
+    def answer(request):
+        return (200, None) if request["n"] is None or type(request["n"]) is int else (500, type(request["n"]).__name__)
+
+    requests = spark.createDataFrame([(1, "a"), (None, "b")], "n long, form string").coalesce(1)
+    assert {(r.n, r.status, r.error) for r in deliver(requests, answer).collect()} == {(1, 200, None), (None, 200, None)}
