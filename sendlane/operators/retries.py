@@ -46,7 +46,7 @@ def retry_rounds(
             if due.isEmpty():
                 break
             path = f"{work_dir}/round={round_no}"
-            send(due.join(content, "message_id")).write.mode("overwrite").parquet(path)
+            send(due.join(content.hint("merge"), "message_id")).write.mode("overwrite").parquet(path)
         finally:
             due.unpersist()
         written.append(path)
@@ -64,8 +64,9 @@ def due_messages(content: DataFrame, history: DataFrame, max_attempts: int) -> D
         F.max("attempt").alias("__made"), F.count_if(F.col("status") == 200).alias("__ok")
     )
     made = F.coalesce(F.col("__made"), F.lit(0))
+    # Merged, since a broadcast would pass the messages of every batch and round through the driver.
     return (
-        content.select("message_id").join(summary, "message_id", "left")
+        content.select("message_id").join(summary.hint("merge"), "message_id", "left")
         .where((F.coalesce(F.col("__ok"), F.lit(0)) == 0) & (made < max_attempts))
         .select("message_id", (made + 1).cast("int").alias("attempt"))
     )

@@ -408,3 +408,13 @@ def test_requests_reach_a_transport_with_their_own_types(spark):
 
     requests = spark.createDataFrame([(1, "a"), (None, "b")], "n long, form string").coalesce(1)
     assert {(r.n, r.status, r.error) for r in deliver(requests, answer).collect()} == {(1, 200, None), (None, 200, None)}
+
+
+def test_retries_pass_no_messages_through_the_driver(spark):
+    from sendlane.operators.retries import due_messages
+
+    content = spark.createDataFrame([("a",), ("b",)], "message_id string")
+    history = spark.createDataFrame([("a", 1, 200), ("b", 1, 503)], "message_id string, attempt int, status int")
+    due = due_messages(content, history, 3)
+    assert [tuple(r) for r in due.collect()] == [("b", 2)]
+    assert "Broadcast" not in due._jdf.queryExecution().executedPlan().toString()
