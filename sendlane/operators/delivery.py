@@ -83,6 +83,15 @@ class HttpTransport:
 def _send_partition(transport, max_in_flight: int):
     answer_all = getattr(transport, "answer_all", None)
 
+    def values(column: pa.Array) -> list:
+        # Much faster than to_pylist, with the same values for these types.
+        if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
+
+    def as_requests(batch: pa.RecordBatch) -> list[dict]:
+        return [dict(zip(batch.schema.names, row)) for row in zip(*map(values, batch.columns))]
+
     def one(request: dict) -> tuple[int | None, str | None, int | None]:
         status, error = transport(request)
         return status, error, (int(time.time() * 1000) if status is not None else None)
@@ -94,7 +103,7 @@ def _send_partition(transport, max_in_flight: int):
     def answer_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             now = int(time.time() * 1000)
-            answers = answer_all(batch.to_pylist())
+            answers = answer_all(as_requests(batch))
             yield answered(batch, [(status, error, now if status is not None else None) for status, error in answers])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +111,7 @@ def _send_partition(transport, max_in_flight: int):
         pool, begun = ThreadPoolExecutor(max_workers=max_in_flight), deque()
         try:
             for batch in batches:
-                begun.append((batch, [pool.submit(one, request) for request in batch.to_pylist()]))
+                begun.append((batch, [pool.submit(one, request) for request in as_requests(batch)]))
                 if len(begun) > BATCHES_BEGUN:
                     first, answers = begun.popleft()
                     yield answered(first, [answer.result() for answer in answers])

@@ -10,6 +10,8 @@ grows beyond one round.  The loop runs at most ``max_attempts`` rounds.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def retry_rounds(
     max_attempts: int,
     work_dir: str,
     start_round: int = 0,
+    turn: AbstractContextManager = nullcontext(),
 ) -> DataFrame:
     """Resend until every message succeeded or reached ``max_attempts``.
 
@@ -34,7 +37,8 @@ def retry_rounds(
     ``created_ms``); ``history`` holds the attempts so far.  ``send`` maps a
     DataFrame of requests (content plus ``attempt``) to attempt rows in the
     history layout plus the content columns.  Rounds are written to
-    ``work_dir/round=<n>`` from ``start_round`` on.  Returns the new attempts.
+    ``work_dir/round=<n>`` from ``start_round`` on.  ``turn`` is held while a
+    round is sent.  Returns the new attempts.
     """
     spark = content.sparkSession
     hist = history.select(*HISTORY_COLUMNS)
@@ -46,7 +50,8 @@ def retry_rounds(
             if due.isEmpty():
                 break
             path = f"{work_dir}/round={round_no}"
-            send(due.join(content.hint("merge"), "message_id")).write.mode("overwrite").parquet(path)
+            with turn:
+                send(due.join(content.hint("merge"), "message_id")).write.mode("overwrite").parquet(path)
         finally:
             due.unpersist()
         written.append(path)

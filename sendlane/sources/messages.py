@@ -54,6 +54,7 @@ def publish_messages(
     max_rows: int | None = None,
     kafka_options: dict[str, str] | None = None,
     readers: int | None = None,
+    keep_keys: bool = False,
 ) -> None:
     """Append records to a topic or queue.
 
@@ -62,7 +63,8 @@ def publish_messages(
     ``topic, key, value`` to a broker (``target`` is the bootstrap servers).
     ``max_rows`` caps the records per file, which bounds stream batches.
     With ``readers``, the records are dealt evenly to as many such folders,
-    ``reader=0`` and on, for streams that share the work.
+    ``reader=0`` and on, for streams that share the work; ``keep_keys`` deals
+    topic records by key, so that one stream gets all records of a key.
     """
     if kind == "kafka":
         writer = records.select("topic", "key", "value").write.format("kafka").option(
@@ -75,7 +77,8 @@ def publish_messages(
     column = {"topic": "topic", "queue": "queue"}[kind]
     folders, order = [column], "offset" if kind == "topic" else "message_id"
     if readers:
-        records, folders = records.withColumn("reader", F.pmod(F.xxhash64(order), F.lit(readers))), ["reader", column]
+        dealt = F.coalesce("key", F.col(order).cast("string")) if keep_keys and kind == "topic" else F.col(order)
+        records, folders = records.withColumn("reader", F.pmod(F.xxhash64(dealt), F.lit(readers))), ["reader", column]
     if max_rows:
         records = for_full_files(records, [*folders, order], max_rows)
     writer = records.write.mode("append").partitionBy(*folders)
@@ -157,6 +160,8 @@ def read_messages(
     schema = TOPIC_RECORD_SCHEMA if source == "topic" else QUEUE_RECORD_SCHEMA
     reader = spark.readStream.option("maxFilesPerTrigger", max(1, max_rows // (rows_per_file or max_rows)))
     if name is None:
+        if not exists(spark, location):
+            spark.createDataFrame([], schema).write.mode("append").partitionBy(column).parquet(location)
         raw = reader.schema(schema).parquet(location)
     else:
         data_schema = T.StructType([f for f in schema.fields if f.name != column])

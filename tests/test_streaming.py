@@ -418,3 +418,37 @@ def test_retries_pass_no_messages_through_the_driver(spark):
     due = due_messages(content, history, 3)
     assert [tuple(r) for r in due.collect()] == [("b", 2)]
     assert "Broadcast" not in due._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streams_share_a_lane_and_take_turns_at_its_consumers(spark, sf_medium, tmp_path):
+    open_now, open_most = str(tmp_path / "open"), str(tmp_path / "most")
+
+    class Counting:
+        """Notes how many tasks send at the same time."""
+
+        def answer_all(self, requests):
+            import os
+            import time
+            import uuid
+
+            mine = f"{open_now}/{uuid.uuid4().hex}"
+            for folder in (open_now, open_most):
+                os.makedirs(folder, exist_ok=True)
+            open(mine, "w").close()
+            time.sleep(0.05)
+            open(f"{open_most}/{len(os.listdir(open_now))}", "w").close()
+            os.remove(mine)
+            return [(200, None)] * len(requests)
+
+    lane = Lane("low", "low-priority-mails", partitions=2, max_rows=1000)
+    out = D.topic_delivery_job(spark, sf_medium, Counting(), lanes=[lane], out_dir=str(tmp_path / "shared")).persist()
+    valid = M.decode_messages(spark, sf_medium).where("valid AND topic = 'low-priority-mails'")
+    assert sorted(r.message_id for r in out.collect()) == sorted(r.message_id for r in valid.collect())
+    sizes = {r.batch_id: r["count"] for r in out.groupBy("batch_id").count().collect()}
+    assert {batch_id % 3 for batch_id in sizes} == {0, 1, 2} and max(sizes.values()) <= 1000
+    assert max(int(f.name) for f in (tmp_path / "most").iterdir()) <= lane.partitions
+    # A key stays with one stream and one consumer over all batches.
+    keys = spark.read.parquet(f"{sf_medium}/topic_records.parquet").selectExpr("concat_ws('-', topic, partition, offset) message_id", "key")
+    places = out.join(keys, "message_id").where("key IS NOT NULL").groupBy("key").agg(
+        F.count_distinct("consumer", F.col("batch_id") % 3).alias("n"))
+    assert places.where("n > 1").isEmpty()
